@@ -1,0 +1,238 @@
+"""Graph algorithms on a table of distinct, non-null `source` and `target` edges.
+
+Each loop runs until its result is final, with no cap on depth, and stages its state after every pass. Neighbours
+are only ever combined by aggregates and joins, never gathered into one row, so a hub does not end up in one task.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shardmill.operators.joins import lookup, union_all
+from shardmill.scratch import stage, stage_and_count, stage_and_measure
+
+# Edges followed between two writes of a search's state.
+HOPS_PER_PASS = 4
+
+_CONTRACTION_RADIUS = 3
+# A matrix is squared only while the product has at most this many terms per edge of the graph.
+_MAX_FILL = 8
+
+
+def nodes_of(edges: DataFrame) -> DataFrame:
+    """Every `node` with its numbers of `incoming` and `outgoing` edges."""
+    ends = edges.unpivot([], ["source", "target"], "end", "node")
+    return ends.groupBy("node").agg(
+        F.count_if(F.col("end") == "target").alias("incoming"), F.count_if(F.col("end") == "source").alias("outgoing")
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` with an edge to another, and an arbitrary node of its `component`. Direction is ignored.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge under the lowest-hashing node near
+    them, and what is left is hashed anew. The graph shrinks by a constant factor in each pass, even if it is a chain.
+    """
+    graph, remaining = stage_and_count(_both_ways(edges))
+    merges = []
+    while remaining:
+        merges.append(stage(_nearby_leaders(graph, seed=len(merges))))
+        graph, remaining = stage_and_count(_both_ways(_relabel(graph, merges[-1], "component")))
+    components = merges.pop() if merges else graph.toDF("node", "component")
+    for earlier in reversed(merges):
+        later = components.toDF("component", "merged")
+        components = earlier.join(later, "component", "left").select(
+            "node", F.coalesce("merged", "component").alias("component")
+        )
+    return components
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    pairs = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
+    return edges.where(F.col("source") != F.col("target")).select(pairs).distinct()
+
+
+def _relabel(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
+    """The edges between the given nodes, with each end replaced by its node's `label`."""
+    for end in ("source", "target"):
+        labels = nodes.select(F.col("node").alias(end), label)
+        edges = edges.join(labels, end).drop(end).withColumnRenamed(label, end)
+    return edges
+
+
+def _nearby_leaders(graph: DataFrame, seed: int) -> DataFrame:
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+
+    best = graph.groupBy("source").agg(F.min(F.least(ticket("source"), ticket("target"))).alias("best"))
+    for _ in range(_CONTRACTION_RADIUS - 1):
+        offers = graph.join(best.hint("rebalance"), "source").select(F.explode(F.array("source", "target")), "best")
+        best = offers.toDF("source", "best").groupBy("source").agg(F.min("best").alias("best"))
+    return best.select(F.col("source").alias("node"), F.col("best.node").alias("component"))
+
+
+def _follow(frontier: DataFrame, hop: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of the next `HOPS_PER_PASS` hops together."""
+    waves = [frontier]
+    for _ in range(HOPS_PER_PASS):
+        waves.append(hop(waves[-1]))
+    return union_all(waves[1:])
+
+
+def shortest_distances(seeds: DataFrame, edges: DataFrame, admit: Column | None = None) -> DataFrame:
+    """Breadth-first search from many places at once: the `depth` at which each `origin` first reaches each `node`.
+
+    `seeds` holds the `origin` and `node` pairs at depth 0. Its other columns travel along, and the smallest values
+    win among paths of equal length. `admit`, a condition on `origin` and `target`, restricts the edges followed.
+    """
+    carried = seeds.drop("origin", "node").columns
+    edges = edges.select("source", "target").where(F.col("target").isNotNull())
+
+    def nearest(paths: DataFrame) -> DataFrame:
+        pairs = paths.groupBy("origin", "node")
+        if not carried:
+            return pairs.agg(F.min("depth").alias("depth"))
+        return pairs.agg(F.min(F.struct("depth", *carried)).alias("best")).select("origin", "node", "best.*")
+
+    def hop(paths: DataFrame) -> DataFrame:
+        extended = paths.join(edges, F.col("node") == F.col("source")).where(F.lit(True) if admit is None else admit)
+        return nearest(extended.withColumns({"node": F.col("target"), "depth": F.col("depth") + 1}))
+
+    reached, depth = [stage(nearest(seeds.withColumn("depth", F.lit(0))))], 0
+    while True:
+        paths = _follow(reached[-1].where(F.col("depth") == depth), hop)
+        new = nearest(union_all([*reached, paths])).where(F.col("depth") > depth)
+        new, measured = stage_and_measure(new, deepest=F.max("depth"))
+        reached.append(new)
+        depth += HOPS_PER_PASS
+        if measured["deepest"] != depth:
+            return union_all(reached)
+
+
+def cycles(edges: DataFrame) -> DataFrame:
+    """Each `node` that can reach itself, an arbitrary node of its strongly connected `ring`, and its `shortest_loop`.
+
+    Nodes are ranked by degree, then by hash, and each searches forwards and backwards through lower-ranked nodes
+    only. A cycle is thus found from its highest node, and a whole ring from the ring's highest node. As no search
+    passes through a bigger hub, and a chain of n nodes takes about n log n steps, this avoids listing who reaches whom.
+    """
+    is_loop = F.col("source") == F.col("target")
+    rank = F.struct((F.col("incoming") + F.col("outgoing")).alias("degree"), F.xxhash64("node").alias("hash"), "node")
+    inner = nodes_of(edges).where((F.col("incoming") > 0) & (F.col("outgoing") > 0)).select("node", rank.alias("rank"))
+
+    def directed(forwards: bool, start: str, end: str) -> Column:
+        ends = (F.struct(F.lit(forwards).alias("forwards"), F.col(name).alias("rank")) for name in (start, end))
+        return F.struct(*(value.alias(name) for value, name in zip(ends, ("source", "target"), strict=True)))
+
+    ranked = _relabel(edges.where(~is_loop).select("source", "target"), inner.hint("rebalance"), "rank")
+    ways = stage(ranked.select(F.inline(F.array(directed(True, "source", "target"), directed(False, "target", "source")))))
+    seeds = ways.where(F.col("target") < F.col("source")).selectExpr("source AS origin", "source AS node")
+    there_and_back = (
+        shortest_distances(seeds, ways, admit=F.col("target") < F.col("origin"))
+        .where(F.col("depth") > 0)
+        .groupBy(F.col("origin.rank").alias("top"), "node.rank.node")
+        .agg(F.count("*").alias("directions"), F.sum("depth").cast("int").alias("length"))
+        .where(F.col("directions") == 2)
+        .select(F.explode(F.array("node", "top.node")).alias("node"), "top", "length")
+    )
+    loops = edges.where(is_loop).select(F.col("source").alias("node"), F.lit(1).alias("length"))
+    return (
+        union_all([there_and_back, loops])
+        .groupBy("node")
+        .agg(F.coalesce(F.max("top")["node"], "node").alias("ring"), F.min("length").alias("shortest_loop"))
+    )
+
+
+def path_totals(edges: DataFrame) -> DataFrame:
+    """Over the paths from `origin` to `node` that visit no node twice: their number (`paths`), the sum of the products
+    of their edges' `weight`, and the length of the shortest (`depth`).
+
+    Paths are counted, not listed. One that leaves a ring cannot come back to it, so a path needs to remember only
+    its nodes within the current ring, and paths that agree on those are merged. Outside rings the work is therefore
+    polynomial, however many paths there are.
+    """
+    edges = edges.where(F.col("source") != F.col("target"))
+    rings = stage(cycles(edges).select("node", "ring"))
+    for end in ("source", "target"):
+        edges = edges.join(rings.toDF(end, f"{end}_ring"), end, "left")
+    in_ring = (F.col("source_ring") == F.col("target_ring")).alias("in_ring")
+    edges = stage(edges.select("source", "target", F.col("weight").alias("factor"), in_ring))
+    edges = edges.where(F.col("target").isNotNull())
+    nowhere = F.array().cast(f"array<{edges.schema['source'].dataType.simpleString()}>")
+
+    def hop(paths: DataFrame) -> DataFrame:
+        behind = F.when(F.col("in_ring"), F.sort_array(F.array_append("behind", F.col("node")))).otherwise(nowhere)
+        return (
+            paths.join(edges, F.col("node") == F.col("source"))
+            .where(~F.array_contains("behind", F.col("target")))
+            .groupBy("origin", F.col("target").alias("node"), behind.alias("behind"), (F.col("depth") + 1).alias("depth"))
+            .agg(F.sum(F.col("weight") * F.col("factor")).alias("weight"), F.sum("paths").alias("paths"))
+        )
+
+    first_hop = edges.select(
+        F.col("source").alias("origin"),
+        F.col("target").alias("node"),
+        F.when(F.col("in_ring"), F.array("source")).otherwise(nowhere).alias("behind"),
+        F.lit(1).alias("depth"),
+        F.col("factor").alias("weight"),
+        F.lit(1).cast("bigint").alias("paths"),
+    )
+    found, depth = [first_hop], 1
+    while True:
+        longer = _follow(found[-1].where(F.col("depth") == depth), hop)
+        longer, measured = stage_and_measure(longer, deepest=F.max("depth"))
+        found.append(longer)
+        depth += HOPS_PER_PASS
+        if measured["deepest"] != depth:
+            totals = F.sum("weight").alias("weight"), F.sum("paths").alias("paths"), F.min("depth").alias("depth")
+            return union_all(found).groupBy("origin", "node").agg(*totals)
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """Each `node` with its unscaled `score`: 1 - damping, plus damping times its share of its sources' scores.
+
+    The scores are the sum of the series b + Mb + M²b + …, where b is 1 - damping everywhere. Once a term is below
+    `tolerance` times b everywhere, the rest of the series is below `tolerance` times each score. Rings make that
+    take some sixty terms, so M is squared, doubling the terms added per pass, for as long as its square stays sparse.
+    """
+    base = 1 - damping
+    nodes = nodes_of(edges)
+    shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "outgoing").alias("weight"))
+    matrix, edge_count = stage_and_count(lookup(edges.select("source", "target"), shares, "source"))
+
+    # A block holds, per node, the sum of some consecutive terms and the last of them.
+    block = stage(nodes.select("node", F.lit(base).alias("terms"), F.lit(base).alias("last")))
+    blocks = [block]
+    while True:
+        following, measured = stage_and_measure(
+            _multiply(matrix, block), largest=F.max("last"), square_size=F.sum("paths_through")
+        )
+        blocks.append(following.where(F.col("terms") > 0).drop("paths_through"))
+        if (measured["largest"] or 0) <= tolerance * base:
+            return union_all(blocks).groupBy("node").agg(F.sum("terms").alias("score"))
+        if measured["square_size"] <= _MAX_FILL * edge_count:
+            matrix, block = stage(_square(matrix)), union_all([block.drop("last"), blocks[-1]])
+        else:
+            block = blocks[-1]
+
+
+def _multiply(matrix: DataFrame, block: DataFrame) -> DataFrame:
+    """The next block of terms, and per node the number of products that squaring the matrix would form there."""
+    flows = matrix.join(block, F.col("source") == F.col("node")).select(
+        F.col("target").alias("node"), *((F.col(name) * F.col("weight")).alias(name) for name in ("terms", "last"))
+    )
+    ends = matrix.unpivot([], ["source", "target"], "end", "node")
+    paths_through = F.count_if(F.col("end") == "source").cast("double") * F.count_if(F.col("end") == "target")
+    return (
+        union_all([flows, ends])
+        .groupBy("node")
+        .agg(F.sum("terms").alias("terms"), F.sum("last").alias("last"), paths_through.alias("paths_through"))
+    )
+
+
+def _square(matrix: DataFrame) -> DataFrame:
+    first = matrix.selectExpr("source", "target AS node", "weight AS first")
+    second = matrix.selectExpr("source AS node", "target", "weight AS second")
+    products = first.join(second, "node")
+    return products.groupBy("source", "target").agg(F.sum(F.col("first") * F.col("second")).alias("weight"))
