@@ -1,5 +1,7 @@
 """Dates that do not depend on the session's time zone or ANSI mode."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ from shardmill.functions.text import as_column
 _SECONDS_PER_DAY = 86_400
 
 
+def date_literal(day: date) -> Column:
+    """Any day as a constant. `lit` goes through the JVM's legacy calendar and fails before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def readable_date(text: Column | str) -> Column:
     """The date if the whole text is year-month-day and that day exists, else null.
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardmill.functions.dates import readable_date
+from shardmill.functions.dates import date_literal, readable_date
 from shardmill.functions.text import integer_text
 from shardmill.operators.reshape import flatten_structs
 from shardmill.schema import (
@@ -52,7 +52,7 @@ def fill_strings(frame: DataFrame, columns: Sequence[str], value: str = MISSING_
 
 def fill_dates(frame: DataFrame, columns: Sequence[str], value: date = MISSING_DATE) -> DataFrame:
     """Replace nulls in those of `columns` that hold dates."""
-    default = F.lit(value.isoformat()).cast("date")
+    default = date_literal(value)
     dates = [name for name, data_type in frame.dtypes if name in columns and data_type == "date"]
     return frame.withColumns({name: F.coalesce(quoted(name), default) for name in dates})
 

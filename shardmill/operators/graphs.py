@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmill.operators.joins import lookup, union_all
-from shardmill.scratch import stage, stage_and_count, stage_and_measure
+from shardmill.scratch import stage
 
 # Edges followed between two writes of a search's state.
 HOPS_PER_PASS = 4
@@ -34,11 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge under the lowest-hashing node near
     them, and what is left is hashed anew. The graph shrinks by a constant factor in each pass, even if it is a chain.
     """
-    graph, remaining = stage_and_count(_both_ways(edges))
-    merges = []
-    while remaining:
+    graph, merges = stage(_both_ways(edges)), []
+    while not graph.isEmpty():
         merges.append(stage(_nearby_leaders(graph, seed=len(merges))))
-        graph, remaining = stage_and_count(_both_ways(_relabel(graph, merges[-1], "component")))
+        graph = stage(_both_ways(_relabel(graph, merges[-1], "component")))
     components = merges.pop() if merges else graph.toDF("node", "component")
     for earlier in reversed(merges):
         later = components.toDF("component", "merged")
@@ -100,14 +99,10 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, admit: Column | None
         return nearest(extended.withColumns({"node": F.col("target"), "depth": F.col("depth") + 1}))
 
     reached, depth = [stage(nearest(seeds.withColumn("depth", F.lit(0))))], 0
-    while True:
-        paths = _follow(reached[-1].where(F.col("depth") == depth), hop)
-        new = nearest(union_all([*reached, paths])).where(F.col("depth") > depth)
-        new, measured = stage_and_measure(new, deepest=F.max("depth"))
-        reached.append(new)
+    while not (frontier := reached[-1].where(F.col("depth") == depth)).isEmpty():
+        reached.append(stage(nearest(union_all([*reached, _follow(frontier, hop)])).where(F.col("depth") > depth)))
         depth += HOPS_PER_PASS
-        if measured["deepest"] != depth:
-            return union_all(reached)
+    return union_all(reached)
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -179,14 +174,11 @@ def path_totals(edges: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("paths"),
     )
     found, depth = [first_hop], 1
-    while True:
-        longer = _follow(found[-1].where(F.col("depth") == depth), hop)
-        longer, measured = stage_and_measure(longer, deepest=F.max("depth"))
-        found.append(longer)
+    while not (frontier := found[-1].where(F.col("depth") == depth)).isEmpty():
+        found.append(stage(_follow(frontier, hop)))
         depth += HOPS_PER_PASS
-        if measured["deepest"] != depth:
-            totals = F.sum("weight").alias("weight"), F.sum("paths").alias("paths"), F.min("depth").alias("depth")
-            return union_all(found).groupBy("origin", "node").agg(*totals)
+    totals = F.sum("weight").alias("weight"), F.sum("paths").alias("paths"), F.min("depth").alias("depth")
+    return union_all(found).groupBy("origin", "node").agg(*totals)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -199,19 +191,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     base = 1 - damping
     nodes = nodes_of(edges)
     shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "outgoing").alias("weight"))
-    matrix, edge_count = stage_and_count(lookup(edges.select("source", "target"), shares, "source"))
+    matrix = stage(lookup(edges.select("source", "target"), shares, "source"))
+    max_square_size = _MAX_FILL * matrix.count()
 
     # A block holds, per node, the sum of some consecutive terms and the last of them.
     block = stage(nodes.select("node", F.lit(base).alias("terms"), F.lit(base).alias("last")))
     blocks = [block]
     while True:
-        following, measured = stage_and_measure(
-            _multiply(matrix, block), largest=F.max("last"), square_size=F.sum("paths_through")
-        )
+        following = stage(_multiply(matrix, block))
+        largest_term, square_size = following.agg(F.max("last"), F.sum("paths_through")).first()
         blocks.append(following.where(F.col("terms") > 0).drop("paths_through"))
-        if (measured["largest"] or 0) <= tolerance * base:
+        if (largest_term or 0) <= tolerance * base:
             return union_all(blocks).groupBy("node").agg(F.sum("terms").alias("score"))
-        if measured["square_size"] <= _MAX_FILL * edge_count:
+        if square_size <= max_square_size:
             matrix, block = stage(_square(matrix)), union_all([block.drop("last"), blocks[-1]])
         else:
             block = blocks[-1]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.clean import curate
 from shardmill.operators.records import is_rejected, is_valid, parse_records
-from shardmill.plans.ingest.landing import FILE_KEY, SHARD_KEY, acquire_shards, list_landed, requested_shards
+from shardmill.plans.ingest.landing import FILE_KEY, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.plans.ingest.lines import quarantine
 from shardmill.scratch import new_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
@@ -50,13 +50,13 @@ def ingest_curated(archives: DataFrame, output: str, by: Sequence[str] = BY_DATE
     return CuratedIngest(rows, ledger)
 
 
-def resume_curated(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
-    """Fetch the shards that are not landed yet, curate all of them again, and return their ledger.
+def curate_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
+    """Fetch, land, unzip, curate and write the shards, and return their ledger.
 
-    `landed` is as for `acquire_shards`; by default the raw zone under `root` is listed. Each shard has its own
-    CSV folder, so a run replaces the shards it was asked for and no others.
+    Shards in `landed` are not fetched again, but they are curated again; see `acquire_shards`. Each shard has its
+    own CSV folder, so a run replaces the shards it was asked for and no others.
     """
-    archives = acquire_shards(shards, publisher, root, list_landed(shards, root) if landed is None else landed)
+    archives = acquire_shards(shards, publisher, root, landed)
     return ingest_curated(archives, root, by=["snapshot_date", "feed_id", "shard"]).ledger
 
 
@@ -74,5 +74,5 @@ def resume_curated_ingest(spark: SparkSession, data_dir: str, output: str | None
     # The listing has no bytes, but a landed file is a copy of the publisher's answer of the same name.
     bodies = with_content(listed.withColumn("file_name", F.substring_index("object_key", "/", -1)), answers)
     landed = listed.join(bodies, list(FILE_KEY), "left")
-    ledger = resume_curated(shards, RecordedPublisher(answers), output or new_folder(spark, "resumed"), landed)
+    ledger = curate_shards(shards, RecordedPublisher(answers), output or new_folder(spark, "resumed"), landed)
     return ledger.select(*SHARD_KEY, "action", "curated_rows", "rejected_lines")

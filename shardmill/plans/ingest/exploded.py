@@ -94,7 +94,7 @@ def ingest_exploded(
     return ExplodedIngest(read_processed(archives.sparkSession, output, rows.schema), ledger)
 
 
-def ingest_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
+def explode_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
     """The daily job: fetch, land, unzip, explode and write the shards, and return the outcome of each.
 
     Shards in `landed` are not fetched again; see `acquire_shards`. Each shard has its own folder within its day, so
@@ -127,6 +127,6 @@ def ingest_requested_snapshots(spark: SparkSession, data_dir: str, output: str |
     """Run the daily job over all requested shards, and report each as done, failed or unavailable."""
     shards = requested_shards(read_table(spark, data_dir, "ingest_requests"))
     publisher = RecordedPublisher(read_table(spark, data_dir, "shard_archives"))
-    outcomes = ingest_shards(shards, publisher, output or new_folder(spark, "requested"))
+    outcomes = explode_shards(shards, publisher, output or new_folder(spark, "requested"))
     raw_key = F.when(F.col("status") != "unavailable", zone_key("snapshot_date", "file_name"))
     return outcomes.select(*SHARD_KEY, "status", raw_key.alias("raw_key"), "record_count", "row_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.functions.control import address_key, has_nature, is_active, share_floor
-from shardmill.functions.dates import readable_date
+from shardmill.functions.dates import date_literal, readable_date
 from shardmill.functions.text import folded
 from shardmill.operators.joins import lookup
 from shardmill.operators.snapshots import entries, flat_records, next_snapshot, snapshot_dates
@@ -61,12 +61,12 @@ def forecast_cessations(records: DataFrame, as_of: date) -> DataFrame:
 
     An earlier active entry is an example if the snapshot after it still lists it, active or not.
     """
-    known = stage(_describe(records.where(F.col("snapshot_date") <= as_of)))
+    known = stage(_describe(records.where(F.col("snapshot_date") <= date_literal(as_of))))
     active = stage(_with_features(known.where("active")))
     outcomes = known.select("snapshot_date", "link", (~F.col("active")).alias("label"))
     examples = active.withColumn("snapshot_date", next_snapshot(snapshot_dates(known)))
     probability = fit_probability(stage(examples.join(outcomes, ["snapshot_date", "link"])), _PRIOR_STRENGTH)
-    return active.where(F.col("snapshot_date") == as_of).select(
+    return active.where(F.col("snapshot_date") == date_literal(as_of)).select(
         "link", "company_number", probability.alias("cease_probability")
     )
 

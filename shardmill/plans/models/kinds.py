@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators.snapshots import latest_records
-from shardmill.scratch import stage_and_measure
+from shardmill.scratch import stage
 from shardmill.sources.tables import read_records
 
 NAMED_KINDS = ("individual", "corporate", "legal")
@@ -35,9 +35,8 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     Each distinct name counts once and each kind weighs the same, so neither a prolific controller nor the great
     majority of individuals drowns out the rest.
     """
-    examples, counts = stage_and_measure(
-        examples.select("name", "kind").distinct(), **{kind: F.count_if(F.col("kind") == kind) for kind in NAMED_KINDS}
-    )
+    examples = stage(examples.where(F.col("kind").isin(*NAMED_KINDS)).select("name", "kind").distinct())
+    counts = examples.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in NAMED_KINDS)).first().asDict()
     kinds = [kind for kind in NAMED_KINDS if counts[kind]]
     if len(kinds) < 2:
         return names.withColumn("predicted_kind", F.lit((kinds or NAMED_KINDS)[0]))

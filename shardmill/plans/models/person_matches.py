@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardmill.functions.dates import date_literal
 from shardmill.functions.text import compact, folded
 from shardmill.operators.snapshots import flat_records
 from shardmill.plans.models.logistic import feature_array, fit_probability
@@ -49,7 +50,7 @@ def score_pairs(pairs: DataFrame, records: DataFrame, training_ends: date = TRAI
         .join(people.toDF("right_record_id", "right"), "right_record_id")
         .select(
             "pair_id",
-            F.when(F.col("reviewed_on") < training_ends, F.col("same_person")).alias("label"),
+            F.when(F.col("reviewed_on") < date_literal(training_ends), F.col("same_person")).alias("label"),
             feature_array(_comparisons(F.col("left"), F.col("right"))),
         )
     )

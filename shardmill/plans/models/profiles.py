@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardmill.functions.control import is_active
 from shardmill.operators.snapshots import latest_entries
-from shardmill.scratch import stage, stage_and_count
+from shardmill.scratch import stage
 from shardmill.sources.tables import read_records
 
 FEATURES = ("log_entries", "active_share", "individual_share", "corporate_share", "appoint_share")
@@ -41,8 +41,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 8, starts: int = 2) ->
     """
     vector = array_to_vector(F.array(*FEATURES))
     profiles = stage(profiles)
-    points, distinct = stage_and_count(profiles.groupBy(*FEATURES).agg(F.count("*").alias("companies")))
-    if distinct < 2:
+    points = stage(profiles.groupBy(*FEATURES).agg(F.count("*").alias("companies")))
+    if points.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = points.withColumn("features", vector)
     models = (

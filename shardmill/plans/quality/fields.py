@@ -49,7 +49,7 @@ def find_drift(lines: DataFrame) -> DataFrame:
     is_later = F.col("snapshot_date").isin(dates[1:])
     return (
         field_paths(objects, ["snapshot_date"], enter_lists=False)
-        .withColumn("json_type", F.explode(F.array_distinct(json_types)))
+        .withColumn("json_type", F.explode(F.array_except(json_types, F.lit(["null"]))))
         .select("path", "json_type", F.inline(F.array(now, before)))
         .where(F.col("snapshot_date").isNotNull())
         .groupBy("snapshot_date", "path", "json_type")

@@ -13,6 +13,7 @@ _ROWS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -21,7 +22,9 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, by: Sequence[str] = BY_DATE) -> None:
     """Write one folder per value of `by`, replacing those folders. Empty text is written as an empty field."""
-    partition_writer(frame, by).options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    # A first field that starts with the comment sign is quoted. With a comma for that sign, it would be anyway.
+    writer = partition_writer(frame, by).options(**_DIALECT, emptyValue="", comment=",")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,8 +1,9 @@
 """Where archives come from: the publisher's download site, or a table of its recorded answers."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -49,12 +50,6 @@ def with_content(files: DataFrame, answers: DataFrame) -> DataFrame:
     return matched.groupBy(*files.columns).agg(F.max_by("content", "preference").alias("content"))
 
 
-class _DownloadError(Exception):
-    def __init__(self, message: str, worth_retrying: bool):
-        super().__init__(message)
-        self.worth_retrying = worth_retrying
-
-
 @dataclass(frozen=True)
 class WebPublisher:
     """Downloads each shard's `url`, streaming it straight to storage over at most `connections` connections.
@@ -69,35 +64,43 @@ class WebPublisher:
     open_url: Callable = urlopen
 
     def fetch(self, shards: DataFrame, root: str) -> DataFrame:
-        return transfer_files(shards.repartition(self.connections), root, "url", self._download)
-
-    def _download(self, url: str, save: Save) -> Receipt:
-        attempt = 1
-        while True:
-            try:
-                return save(self._chunks(url))
-            except _DownloadError as error:
-                if attempt >= self.attempts or not error.worth_retrying:
-                    return {"error": str(error)}
-            time.sleep(self.backoff_seconds * attempt)
-            attempt += 1
-
-    def _chunks(self, url: str) -> Iterator[bytes]:
-        received = 0
-        try:
-            with self.open_url(url, timeout=self.timeout_seconds) as response:
-                # Answers to file and FTP addresses have no status.
-                if response.status not in (HTTP_OK, None):
-                    raise _DownloadError(f"HTTP {response.status}", worth_retrying=False)
-                while chunk := response.read(_CHUNK_BYTES):
-                    received += len(chunk)
-                    yield chunk
-                announced = int(response.headers.get("Content-Length", received))
-        except HTTPError as error:
-            raise _DownloadError(f"HTTP {error.code}", error.code in _RETRIED_STATUSES) from error
-        except (OSError, HTTPException) as error:
-            raise _DownloadError(str(error), worth_retrying=True) from error
-        except ValueError as error:
-            raise _DownloadError(str(error), worth_retrying=False) from error
-        if received != announced:
-            raise _DownloadError(f"received {received} of {announced} bytes", worth_retrying=True)
+        pauses = [self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)]
+        download = partial(_download, partial(self.open_url, timeout=self.timeout_seconds), pauses)
+        return transfer_files(shards.repartition(self.connections), root, "url", download)
+
+
+class _DownloadError(Exception):
+    def __init__(self, message: str, worth_retrying: bool):
+        super().__init__(message)
+        self.worth_retrying = worth_retrying
+
+
+def _download(open_url: Callable, pauses: Sequence[float], url: str, save: Save) -> Receipt:
+    try:
+        return save(_chunks(open_url, url))
+    except _DownloadError as error:
+        if not (pauses and error.worth_retrying):
+            return {"error": str(error)}
+    time.sleep(pauses[0])
+    return _download(open_url, pauses[1:], url, save)
+
+
+def _chunks(open_url: Callable, url: str) -> Iterator[bytes]:
+    received = 0
+    try:
+        with open_url(url) as response:
+            # Answers to file and FTP addresses have no status.
+            if response.status not in (HTTP_OK, None):
+                raise _DownloadError(f"HTTP {response.status}", worth_retrying=False)
+            while chunk := response.read(_CHUNK_BYTES):
+                received += len(chunk)
+                yield chunk
+            announced = int(response.headers.get("Content-Length", received))
+    except HTTPError as error:
+        raise _DownloadError(f"HTTP {error.code}", error.code in _RETRIED_STATUSES) from error
+    except (OSError, HTTPException) as error:
+        raise _DownloadError(str(error), worth_retrying=True) from error
+    except ValueError as error:
+        raise _DownloadError(str(error), worth_retrying=False) from error
+    if received != announced:
+        raise _DownloadError(f"received {received} of {announced} bytes", worth_retrying=True)
