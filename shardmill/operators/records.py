@@ -1,20 +1,21 @@
 """The strict reader: JSON lines to typed records, with a verdict on every line.
 
 `from_json` cannot do this job. It turns numbers and objects into text, and lets repeated keys and trailing text
-pass. Here each line is parsed once into a variant, which keeps the JSON type of every value, and the checks and
-casts are generated from the record schema.
+pass. Here a line is parsed into a variant, which keeps the JSON type of every value, and the checks and casts are
+generated from the record schema. Lines in the publisher's usual layout take the shortcut in `layout` instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType, VariantType
 
 from shardmill.functions.dates import readable_date
 from shardmill.functions.text import trim_line
+from shardmill.operators.layout import usual_layout
 from shardmill.operators.reshape import pin
-from shardmill.schema import COLUMN_NAMES, STRICT_RECORD, leaf_fields, quoted, walk_fields
+from shardmill.schema import COLUMN_NAMES, PUBLISHED_RECORD, STRICT_RECORD, leaf_fields, quoted, walk_fields
 
 VALID = "valid"
 BLANK = "blank"
@@ -61,9 +62,9 @@ def with_document(lines: DataFrame, text: Column) -> DataFrame:
     Trailing text is caught by a hash behind the value, as in `is_json_object`.
     """
     seal = F.xxhash64(text)
-    sealed = pin(lines, "_sealed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return pin(sealed, "document", F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))).drop("_sealed")
+    intact = F.try_variant_get("document", "$[1]", "bigint") == seal
+    sealed = lines.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
+    return sealed.withColumn("document", F.when(intact, F.try_variant_get("document", "$[0]", "variant")))
 
 
 def parse_records(
@@ -79,33 +80,19 @@ def parse_records(
     - `bad_dates`: the names of the date fields that hold unreadable text.
     - `line_text`: the trimmed text of a rejected line, and null for the others.
     """
-    documents = with_document(trim_lines(lines), F.col("line_text"))
-    leaves = pin(documents, "_leaves", F.col("document").try_cast(_with_variant_leaves(schema)))
-
-    columns = {names.get(field.name, field.name): (path, field.dataType) for path, field in leaf_fields(schema)}
-    dates = sorted(name for name, (_, data_type) in columns.items() if isinstance(data_type, DateType))
-    values = leaves.selectExpr(
-        "*",
-        *(
-            f"try_cast({quoted('_leaves', *path)} AS {'string' if name in dates else data_type.simpleString()})"
-            f" AS {quoted(name)}"
-            for name, (path, data_type) in columns.items()
-        ),
+    columns = {names.get(field.name, field.name): field.dataType for _, field in leaf_fields(schema)}
+    dates = sorted(name for name, data_type in columns.items() if isinstance(data_type, DateType))
+    values = _read_values(trim_lines(lines), schema, list(columns))
+    dated = values.withColumn("_days", F.array(*(readable_date(quoted(name)) for name in dates)))
+
+    days = {name: F.col("_days")[index] for index, name in enumerate(dates)}
+    unreadable = (F.when(F.col(quoted(name)).isNotNull() & day.isNull(), name) for name, day in days.items())
+    judged = (
+        dated.withColumns(days | {"bad_dates": F.concat_ws(",", *unreadable)})
+        .withColumn("verdict", F.coalesce("verdict", F.when(F.col("bad_dates") != "", "bad_date").otherwise(VALID)))
+        .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
     )
-
-    days = {name: readable_date(quoted(name)) for name in dates}
-    unreadable = [F.when(F.col(quoted(name)).isNotNull() & day.isNull(), name) for name, day in days.items()]
-    bad_dates = F.concat_ws(",", *unreadable)
-    verdict = (
-        F.when(F.coalesce("line_text", F.lit("")) == "", BLANK)
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.expr(_any_wrong_type(schema)), "wrong_type")
-        .when(F.expr(_any_missing(schema)), "missing_required")
-        .when(bad_dates != "", "bad_date")
-        .otherwise(VALID)
-    )
-    described = {"bad_dates": bad_dates, "line_text": F.when(is_rejected(), F.col("line_text"))}
-    return pin(values, "verdict", verdict).withColumns(days | described).drop("document", "_leaves")
+    return pin(judged.drop("_days"), *columns, "verdict", "bad_dates", "line_text")
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
@@ -118,10 +105,37 @@ def rejected_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
     return parsed.where(is_rejected()).select(*origin, F.col("verdict").alias("reason"), "line_text")
 
 
-def _with_variant_leaves(data_type: DataType) -> DataType:
+def _read_values(lines: DataFrame, schema: StructType, columns: Sequence[str]) -> DataFrame:
+    """Add the leaves as `columns`, with dates still as text, and a `verdict` if there is any fault but a bad date."""
+    text, layout = F.col("line_text"), usual_layout(schema, PUBLISHED_RECORD)
+    dates_as_text = _map_leaves(schema, lambda leaf: StringType() if isinstance(leaf, DateType) else leaf)
+    captured, in_layout = lines.withColumn("_captures", layout.capture(text)), F.col("_captures").isNotNull()
+    documents = with_document(captured, F.when(~in_layout, text)).withColumns(
+        {
+            "_leaves": F.col("document").try_cast(_map_leaves(schema, lambda _: VariantType())),
+            "_values": F.col("document").try_cast(dates_as_text),
+        }
+    )
+    verdict = (
+        F.when(in_layout, None)
+        .when(F.coalesce(text, F.lit("")) == "", BLANK)
+        .when(F.col("document").isNull(), "malformed")
+        .when(F.expr(_any_wrong_type(schema)), "wrong_type")
+        .when(F.expr(_any_missing(schema)), "missing_required")
+    )
+    values = (
+        f"coalesce({layout.value('_captures', path, field.dataType)}, {quoted('_values', *path)}) AS {quoted(name)}"
+        for name, (path, field) in zip(columns, leaf_fields(dates_as_text), strict=True)
+    )
+    return documents.withColumn("verdict", verdict).selectExpr(*map(quoted, lines.columns), "verdict", *values)
+
+
+def _map_leaves(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:
     if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in data_type])
-    return ArrayType(VariantType()) if isinstance(data_type, ArrayType) else VariantType()
+        return StructType([StructField(field.name, _map_leaves(field.dataType, change)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_map_leaves(data_type.elementType, change))
+    return change(data_type)
 
 
 def _json_type(path: Sequence[str]) -> str:

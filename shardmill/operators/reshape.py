@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,12 +14,13 @@ class NameClashError(ValueError):
     """Two fields would become columns of the same name."""
 
 
-def pin(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often later steps use it.
+def pin(frame: DataFrame, *columns: str) -> DataFrame:
+    """Have costly columns computed once per row, however often later steps use them. They move to the end.
 
     Catalyst copies an expression into every filter that mentions it, but it does not look inside a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    others = (quoted(name) for name in frame.columns if name not in columns)
+    return frame.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
 
 
 def project_paths(frame: DataFrame, paths: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.discovery import SCALAR_TYPES, field_paths
 from shardmill.operators.records import trim_lines, with_document
+from shardmill.operators.reshape import pin
 from shardmill.operators.snapshots import next_snapshot, snapshot_dates
 from shardmill.plans.ingest.exploded import accept_lines
 from shardmill.sources.tables import read_downloads, read_lines
@@ -40,7 +41,8 @@ def find_drift(lines: DataFrame) -> DataFrame:
     """Per date, path and JSON type: the lines that hold it on that date and on the one before."""
     dates = snapshot_dates(lines)
     text = F.col("line_text")
-    objects = with_document(trim_lines(lines), text).where(F.col("document").isNotNull() & text.startswith("{"))
+    checked = with_document(trim_lines(lines), text).withColumn("is_json", F.col("document").isNotNull())
+    objects = pin(checked, "is_json").where(F.col("is_json") & text.startswith("{"))
     json_types = F.transform("json_types", lambda name: F.when(name.isin("bigint", "double"), "number").otherwise(name))
 
     # Each count goes to its own date and, as the previous count, to the next, where the field may have vanished.

@@ -19,7 +19,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def nested_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace `line_text` by the fields of its JSON object. Text fields take any value; other misfits are null."""
     origin = lines.drop("line_text").columns
-    return pin(lines, "_record", F.from_json("line_text", schema, STRICT_JSON)).select(*origin, "_record.*")
+    parsed = lines.withColumn("_record", F.from_json("line_text", schema, STRICT_JSON))
+    return pin(parsed, "_record").select(*origin, "_record.*")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

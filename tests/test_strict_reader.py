@@ -6,10 +6,14 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.clean import curate
+from shardmill.operators.layout import usual_layout
 from shardmill.operators.records import drop_blank_lines, parse_records, valid_records
+from shardmill.schema import PUBLISHED_RECORD, STRICT_RECORD
+from shardmill.sources.tables import read_lines
 from tests.support import plain_python as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import line, lines_frame
@@ -75,6 +79,13 @@ SOUND_LINE = line(
 )
 
 
+USUAL_LINE = (
+    '{"company_number":"00000001","data":{"address":{"premises":"1","region":"Café"},"ceased":true,'
+    '"date_of_birth":{"month":7,"year":1975},"exemptions":[{"exempt_from":"x"}],"kind":null,'
+    '"natures_of_control":["votes","a,b"],"notified_on":"2020-2-29"}}'
+)
+
+
 def verdicts_of(spark, texts):
     return [row.verdict for row in parse_records(lines_frame(spark, texts)).orderBy("line_id").collect()]
 
@@ -103,6 +114,12 @@ def test_defaults_fill_only_what_is_missing(spark):
     assert (row["birth_month"], row["birth_year"]) == (13, 0)
 
 
+def test_nearly_all_published_lines_take_the_shortcut(spark, test_data):
+    captures = usual_layout(STRICT_RECORD, PUBLISHED_RECORD).capture(F.col("raw_line"))
+    assert lines_frame(spark, [USUAL_LINE]).select(captures).first()[0] is not None
+    assert read_lines(spark, str(test_data / "sf0.01")).select(F.count(captures) / F.count("*")).first()[0] > 0.9
+
+
 def test_any_schema_can_be_enforced(spark):
     schema = StructType.fromDDL("id bigint NOT NULL, box struct<`a.b`: string NOT NULL, sizes: array<int>>")
     documents = [{"id": 2**40, "box": {"a.b": "x", "sizes": [1]}}, {"id": 1}, {"id": 1, "box": {}}, {"id": "1"}]
@@ -118,7 +135,7 @@ def test_types_without_a_strict_reading_are_refused(spark):
 
 @st.composite
 def damaged_lines(draw):
-    text = SOUND_LINE
+    text = draw(st.sampled_from([SOUND_LINE, USUAL_LINE]))
     for _ in range(draw(st.integers(0, 2))):
         start = draw(st.integers(0, len(text)))
         patch = draw(st.sampled_from([*'{}[]",:\\ \t0179.-e', "", "null", "true", '"":']))
