@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shardmill.catalog import jobs
 from shardmill.plans.ingest.curated import curate_shards
 from shardmill.plans.ingest.exploded import explode_shards
-from shardmill.plans.ingest.landing import list_landed, make_requests, requested_shards
+from shardmill.plans.ingest.landing import PER_FEED, PER_SHARD, list_landed, make_requests, requested_shards
 from shardmill.schema import SHARDS_PER_SNAPSHOT
 from shardmill.scratch import scratch_scope, stage
 from shardmill.session import build_session
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--total", type=int, default=SHARDS_PER_SNAPSHOT, help="the number of shards in a snapshot")
     ingest.add_argument("--feed", type=int, default=1, help="the id under which the feed is stored")
     ingest.add_argument("--resume", action="store_true", help="do not fetch archives that are landed already")
+    ingest.add_argument("--per-shard", action="store_true", help="give each shard its own folder; use always or never")
     return parser
 
 
@@ -63,7 +64,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     requests = make_requests(spark, options.base_url, options.date or [None], options.shards, options.feed)
     shards = requested_shards(requests, options.total)
     landed = list_landed(shards, options.root) if options.resume else None
-    ledger = stage(_INGESTS[options.table](shards, WebPublisher(), options.root, landed))
+    folders = PER_SHARD if options.per_shard else PER_FEED
+    ledger = stage(_INGESTS[options.table](shards, WebPublisher(), options.root, landed, folders))
     ledger.orderBy(F.isnull("problem"), "snapshot_date", "shard").show(_ROWS_SHOWN, truncate=False)
     return 0 if ledger.where(F.col("problem").isNotNull()).isEmpty() else 1
 

@@ -9,11 +9,23 @@ from shardmill.schema import ARCHIVE_NAME_FORMAT, RAW_ZONE, SHARDS_PER_SNAPSHOT
 # The folder levels of a zone, with the date pattern of each.
 DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
+_DATE_AND_SHARD = r"-([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]+)of[0-9]+\.zip\z"
+
 
 def archive_name(day: Column | str, shard: Column | str, total: int = SHARDS_PER_SNAPSHOT) -> Column:
     return F.format_string(ARCHIVE_NAME_FORMAT, as_column(day).cast("string"), shard, F.lit(total))
 
 
+def archive_date(file_name: Column | str) -> Column:
+    """The snapshot date in an archive's name; null for any other name."""
+    return F.regexp_extract(file_name, _DATE_AND_SHARD, 1).try_cast("date")
+
+
+def archive_shard(file_name: Column | str) -> Column:
+    """The shard number in an archive's name; null for any other name."""
+    return F.regexp_extract(file_name, _DATE_AND_SHARD, 2).try_cast("int")
+
+
 def with_extension(file_name: Column | str, extension: str) -> Column:
     """An archive's name with `extension` in place of `.zip`."""
     return F.regexp_replace(file_name, r"\.zip\z", extension)

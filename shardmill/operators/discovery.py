@@ -5,12 +5,13 @@ Spark first reduces the lines to their distinct shapes; only those are walked in
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -30,6 +31,7 @@ SCALAR_TYPES = ("boolean", "bigint", "double", "string")
 # The keys that lead to a value. None is the step into a list.
 Keys = tuple[str | None, ...]
 
+_TEXTS = pa.list_(pa.string())
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "double", type(None): "null"}
 
 
@@ -39,13 +41,8 @@ def field_paths(lines: DataFrame, by: Sequence[str], enter_lists: bool) -> DataF
     `path` joins keys with dots and marks lists with `[]`, `json_types` lists the types found there, and `lines`
     counts the group's lines of that shape.
     """
-
-    @F.pandas_udf("array<struct<path:string,json_types:array<string>>>")
-    def paths_of(shapes: pd.Series) -> pd.Series:
-        return shapes.map({shape: _types_by_path(shape, enter_lists) for shape in shapes.unique()}.get)
-
-    shapes = lines.groupBy(*by, json_shape("line_text").alias("shape")).agg(F.count("*").alias("lines"))
-    return shapes.select(*by, "lines", F.inline(paths_of("shape")))
+    paths = _per_shape(lambda shape: _types_by_path(shape, enter_lists), path=pa.string(), json_types=_TEXTS)
+    return _count_shapes(lines, by).select(*by, "lines", F.inline(paths))
 
 
 def discover_schema(lines: DataFrame, declared: StructType | None = None, max_fields: int = MAX_FIELDS) -> StructType:
@@ -55,18 +52,31 @@ def discover_schema(lines: DataFrame, declared: StructType | None = None, max_fi
     Where lines disagree about another field, a list wins over an object, an object over a plain value, and text
     over numbers and flags.
     """
-
-    @F.pandas_udf("array<struct<keys:array<string>,json_type:string>>")
-    def fields_of(shapes: pd.Series) -> pd.Series:
-        return shapes.map(lambda shape: [(list(keys), json_type) for keys, json_type in set(_walk(shape, True))])
-
-    shapes = lines.select(json_shape("line_text").alias("shape")).distinct()
-    fields = shapes.select(F.inline(fields_of("shape"))).distinct().take(max_fields + 1)
+    typed_keys = _per_shape(lambda shape: list(set(_walk(shape, enter_lists=True))), keys=_TEXTS, json_type=pa.string())
+    fields = _count_shapes(lines, by=[]).select(F.inline(typed_keys)).distinct().take(max_fields + 1)
     if len(fields) > max_fields:
         raise ValueError(f"The lines hold more than {max_fields} different fields; declare a schema for them.")
     return _struct_type([(tuple(row["keys"]), row["json_type"]) for row in fields], declared or StructType())
 
 
+def _count_shapes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    shapes = lines.groupBy(*by, json_shape("line_text").alias("shape")).agg(F.count("*").alias("lines"))
+    # Shapes compress so well that Spark, going by bytes, would leave them all to one task.
+    return shapes.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+
+def _per_shape(describe: Callable[[str], list[tuple]], **fields: pa.DataType) -> Column:
+    """What `describe` makes of `shape`, as an array of structs with the given fields."""
+    result_type = pa.list_(pa.struct(fields))
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def describe_shapes(shapes: pa.Array) -> pa.Array:
+        distinct = shapes.dictionary_encode()
+        return pa.array(map(describe, distinct.dictionary.to_pylist()), result_type).take(distinct.indices)
+
+    return describe_shapes("shape")
+
+
 def _type_name(value: Any) -> str:
     return _TYPE_NAMES.get(type(value)) or ("bigint" if -(2**63) <= value < 2**63 else "double")
 

@@ -7,7 +7,7 @@ from shardmill.functions.text import fingerprint
 from shardmill.operators.reshape import flatten_structs, list_columns
 from shardmill.operators.snapshots import flat_records, successive_entries
 from shardmill.schema import quoted
-from shardmill.scratch import new_folder
+from shardmill.scratch import new_folder, stage
 from shardmill.sources.partitioned import read_partitions, write_partitions
 from shardmill.sources.tables import read_records
 
@@ -15,19 +15,22 @@ from shardmill.sources.tables import read_records
 def deduplicate(records: DataFrame) -> DataFrame:
     """The last-loaded record of each entry and date, whole, with its number of `copies` and their `etag_count`.
 
-    Records without a link cannot be told to be copies and all stay.
+    Records without a link cannot be told to be copies and all stay. The repeated entries are found from four columns
+    alone, and while they are few, Spark broadcasts them and the whole records are never shuffled.
     """
-    link = F.col("data.links.self")
-    # Wrapped in a struct, a missing etag counts as a value.
-    etag = F.struct("data.etag")
+    linked = records.withColumn("link", F.col("data.links.self"))
+    repeated = (
+        linked.where(F.col("link").isNotNull())
+        .groupBy("snapshot_date", "link", "data.etag")
+        .agg(F.max("record_id").alias("kept_id"), F.count("*").alias("copies"))
+        .groupBy("snapshot_date", "link")
+        .agg(F.max("kept_id").alias("kept_id"), F.sum("copies").alias("copies"), F.count("*").alias("etag_count"))
+        .where(F.col("copies") > 1)
+    )
     return (
-        records.groupBy("snapshot_date", link, F.when(link.isNull(), F.col("record_id")))
-        .agg(
-            F.max_by(F.struct(*records.columns), "record_id").alias("kept"),
-            F.count("*").alias("copies"),
-            F.count_distinct(etag).alias("etag_count"),
-        )
-        .select("kept.*", "copies", "etag_count")
+        linked.join(stage(repeated), ["snapshot_date", "link"], "left")
+        .where(F.isnull("kept_id") | (F.col("kept_id") == F.col("record_id")))
+        .select(*records.columns, *(F.coalesce(name, F.lit(1)).alias(name) for name in ("copies", "etag_count")))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.clean import curate
 from shardmill.operators.records import is_rejected, is_valid, parse_records
-from shardmill.plans.ingest.landing import FILE_KEY, SHARD_KEY, acquire_shards, requested_shards
+from shardmill.plans.ingest.landing import FILE_KEY, PER_FEED, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.plans.ingest.lines import quarantine
 from shardmill.scratch import new_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
@@ -50,14 +50,20 @@ def ingest_curated(archives: DataFrame, output: str, by: Sequence[str] = BY_DATE
     return CuratedIngest(rows, ledger)
 
 
-def curate_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
+def curate_shards(
+    shards: DataFrame,
+    publisher: Publisher,
+    root: str,
+    landed: DataFrame | None = None,
+    folders: Sequence[str] = PER_FEED,
+) -> DataFrame:
     """Fetch, land, unzip, curate and write the shards, and return their ledger.
 
-    Shards in `landed` are not fetched again, but they are curated again; see `acquire_shards`. Each shard has its
-    own CSV folder, so a run replaces the shards it was asked for and no others.
+    Shards in `landed` are not fetched again, but they are curated again. The rows of shards that earlier runs
+    ingested stay; see `acquire_shards`.
     """
-    archives = acquire_shards(shards, publisher, root, landed)
-    return ingest_curated(archives, root, by=["snapshot_date", "feed_id", "shard"]).ledger
+    archives = acquire_shards(shards, publisher, root, landed, folders)
+    return ingest_curated(archives, root, [*BY_DATE, *folders]).ledger.where(F.col("action").isNotNull())
 
 
 def ingest_curated_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,12 +17,13 @@ from shardmill.operators.clean import typed_records
 from shardmill.operators.discovery import discover_schema
 from shardmill.operators.records import trim_lines
 from shardmill.operators.reshape import explode_arrays
-from shardmill.plans.ingest.landing import SHARD_KEY, acquire_shards, requested_shards
+from shardmill.operators.snapshots import snapshot_dates
+from shardmill.plans.ingest.landing import PER_FEED, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.schema import INTEGER_FIELDS, PUBLISHED_RECORD
 from shardmill.scratch import new_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
 from shardmill.sources.json_lines import nested_records
-from shardmill.sources.partitioned import BY_DATE, read_processed, replace_rows, write_processed
+from shardmill.sources.partitioned import BY_DATE, on_days, read_processed, replace_rows, write_processed
 from shardmill.sources.publisher import Publisher, RecordedPublisher
 from shardmill.sources.tables import read_downloads, read_table
 
@@ -94,20 +95,27 @@ def ingest_exploded(
     return ExplodedIngest(read_processed(archives.sparkSession, output, rows.schema), ledger)
 
 
-def explode_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
+def explode_shards(
+    shards: DataFrame,
+    publisher: Publisher,
+    root: str,
+    landed: DataFrame | None = None,
+    folders: Sequence[str] = PER_FEED,
+) -> DataFrame:
     """The daily job: fetch, land, unzip, explode and write the shards, and return the outcome of each.
 
-    Shards in `landed` are not fetched again; see `acquire_shards`. Each shard has its own folder within its day, so
-    a run replaces the shards it was asked for and no others.
+    Shards in `landed` are not fetched again. The rows of shards that earlier runs ingested stay; see
+    `acquire_shards`.
     """
-    archives = acquire_shards(shards, publisher, root, landed).drop("action")
-    rows, ledger = ingest_exploded(archives, root, within_day=["feed_id", "shard"])
-    return with_outcome(ledger, rows, SHARD_KEY)
+    archives = acquire_shards(shards, publisher, root, landed, folders)
+    rows, ledger = ingest_exploded(archives.drop("action"), root, within_day=folders)
+    requested = archives.where(F.col("action").isNotNull()).select(*SHARD_KEY, "action")
+    return with_outcome(ledger, rows, SHARD_KEY).join(requested, list(SHARD_KEY))
 
 
 def with_outcome(ledger: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each archive's `status` and, if it is done, the `row_count` that the processed zone holds for it."""
-    written = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    written = on_days(rows, snapshot_dates(ledger)).groupBy(*key).agg(F.count("*").alias("row_count"))
     row_count = F.when(F.col("problem").isNull(), F.coalesce("row_count", F.lit(0)))
     return ledger.join(written, list(key), "left").withColumns({"status": _status(), "row_count": row_count})
 

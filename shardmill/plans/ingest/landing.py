@@ -1,6 +1,6 @@
 """Which shards are wanted, which are still missing, and getting those into the raw zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from itertools import product
 
@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.functions.dates import utc_date
-from shardmill.functions.naming import archive_name, day_prefix, with_extension, zone_key
+from shardmill.functions.naming import archive_date, archive_name, archive_shard, day_prefix, with_extension, zone_key
 from shardmill.operators.joins import union_all
 from shardmill.schema import SHARDS_PER_SNAPSHOT
 from shardmill.scratch import new_folder, stage
 from shardmill.sources.publisher import Publisher, is_served
 from shardmill.sources.raw_zone import land_files, list_files
 from shardmill.sources.tables import STREAM_SCHEMAS, read_table
+from shardmill.storage import exists
 
 SHARD_KEY = ("feed_id", "snapshot_date", "shard")
 FILE_KEY = ("feed_id", "object_key")
 
+# The two ways to divide a day's output into folders, each of which a run replaces as a whole. Folders per feed keep
+# small shards from becoming small files. Folders per shard make it cheap to run a single large shard again.
+PER_FEED = ("feed_id",)
+PER_SHARD = ("feed_id", "shard")
+
 
 def make_requests(
     spark: SparkSession,
@@ -89,13 +95,46 @@ def list_landed(shards: DataFrame, root: str) -> DataFrame:
     return list_files(shards.select("feed_id", day_prefix("snapshot_date").alias("prefix")), root)
 
 
-def acquire_shards(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None = None) -> DataFrame:
-    """Fetch and land the shards, and return one archive row per shard for `sources.archives` to read.
+def acquire_shards(
+    shards: DataFrame,
+    publisher: Publisher,
+    root: str,
+    landed: DataFrame | None = None,
+    folders: Sequence[str] = PER_FEED,
+) -> DataFrame:
+    """Fetch and land the shards, and return the archives to ingest, as rows for `sources.archives`.
 
     `landed` lists files that need no fetching, once each, by `feed_id` and `object_key` and with their `path` or
-    `content`. The result's `action` is `reused`, `fetched` or `unavailable`.
+    `content`. A requested shard's `action` is `reused`, `fetched` or `unavailable`.
+
+    Rewriting an output folder must not lose what earlier runs put there. So a shard that cannot be fetched is reused
+    if it was landed before, and the other landed shards of the same `folders` come along with a null `action`.
     """
     shards = stage(shards.select(*SHARD_KEY, "file_name", "url", "object_key"))
+    if not exists(shards.sparkSession, root):
+        return _fetch_or_reuse(shards, publisher, root, landed)
+    earlier = _landed_archives(shards, root).join(shards, ["snapshot_date", *folders], "left_semi")
+    falls_back = (F.col("action") == "unavailable") & F.col("earlier_path").isNotNull()
+    return (
+        _fetch_or_reuse(shards, publisher, root, landed)
+        .join(earlier.withColumnRenamed("path", "earlier_path"), [*SHARD_KEY, "file_name"], "full")
+        .withColumn("action", F.when(falls_back, "reused").otherwise(F.col("action")))
+        .withColumn("path", F.coalesce("path", "earlier_path"))
+        .drop("earlier_path")
+    )
+
+
+def _landed_archives(shards: DataFrame, root: str) -> DataFrame:
+    return (
+        list_landed(shards, root)
+        .withColumn("file_name", F.substring_index("object_key", "/", -1))
+        .withColumns({"snapshot_date": archive_date("file_name"), "shard": archive_shard("file_name")})
+        .where(F.col("object_key") == zone_key("snapshot_date", "file_name"))
+        .select(*SHARD_KEY, "file_name", "path")
+    )
+
+
+def _fetch_or_reuse(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None) -> DataFrame:
     pending, parts = shards, []
     if landed is not None:
         stored = landed.select(*FILE_KEY, *(name for name in ("path", "content") if name in landed.columns))

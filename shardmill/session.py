@@ -16,8 +16,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression makes wide plans several times slower to build.
+    # Wide and iterative plans start faster without a call site per expression or a class loader per session, and
+    # with room for the generated classes that every pass needs again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -10,7 +10,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, Literal
 
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from shardmill.functions.naming import archive_date
 from shardmill.storage import task_filesystem
 
 Members = Literal["first", "named", "all"]
 
 LINES_PER_CHUNK = 20_000
 
+_GATHERED_LINES = 1_000
+_TASKS_PER_CORE = 2
 _BLOCK_BYTES = 4 << 20
 _PAYLOAD = ("content", "path")
 
@@ -66,9 +69,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty `.zip` files at any depth below `folder`, dated by their names. No file is opened."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
     file_name = F.substring_index("path", "/", -1)
-    day = F.regexp_extract(file_name, r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-    return files.select(
-        F.col("path").alias("archive_uri"), day.alias("snapshot_date"), file_name.alias("file_name"), "path"
+    return files.select("path").withColumns(
+        {"archive_uri": F.col("path"), "snapshot_date": archive_date(file_name), "file_name": file_name}
     )
 
 
@@ -84,9 +86,16 @@ def unzip_lines(archives: DataFrame, members: Members) -> DataFrame:
     return _map_archives(archives, _LINE_FIELDS, lambda row: _line_batches(row, members))
 
 
-def spread_lines(lines: DataFrame, origin: list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Deal unzipped lines out in chunks. One task has to inflate an archive, but many can then parse it."""
-    return lines.repartition(*origin, F.floor(F.col("line_no") / lines_per_chunk))
+def spread_lines(lines: DataFrame, origin: Sequence[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Deal unzipped lines out in chunks. One task has to inflate an archive, but many can then parse it.
+
+    The opening lines of a feed's archives of one date stay together, so that small archives do not scatter the
+    output over many small files.
+    """
+    chunk = F.xxhash64(*origin, F.floor(F.col("line_no") / lines_per_chunk))
+    if {"feed_id", "snapshot_date", "shard"} <= set(origin):
+        chunk = F.when(F.col("line_no") > _GATHERED_LINES, chunk).otherwise(F.xxhash64("feed_id", "snapshot_date"))
+    return lines.repartition(chunk)
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -94,7 +103,9 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     return _map_archives(archives, _INSPECTION_FIELDS, _inspection)
 
 
-def _map_archives(archives: DataFrame, fields: pa.Schema, read) -> DataFrame:
+def _map_archives(
+    archives: DataFrame, fields: pa.Schema, read: Callable[[dict[str, Any]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
     """Call `read` on every archive and put the archive's origin in front of each row of the batches it yields."""
     origin = origin_columns(archives)
 
@@ -106,6 +117,9 @@ def _map_archives(archives: DataFrame, fields: pa.Schema, read) -> DataFrame:
                     repeated = [pa.repeat(row[name][0], result.num_rows) for name in origin]
                     yield pa.record_batch([*repeated, *result.columns], names=[*origin, *fields.names])
 
+    if "path" in archives.columns:
+        # A row that names a file is tiny, so Spark would give one task all of them, however large the files.
+        archives = archives.repartition(_TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism)
     schema = StructType([*archives.select(*origin).schema, *from_arrow_schema(fields)])
     return archives.mapInArrow(read_partition, schema)
 

@@ -1,6 +1,7 @@
 """Parquet tables kept by date. A write replaces the folders it has rows for and leaves the others alone."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def read_processed(spark: SparkSession, root: str, schema: StructType | None = N
     return read_partitions(spark, path, StructType(fields + [StructField(name, StringType()) for name in DAY_FOLDERS]))
 
 
+def on_days(zone: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The zone's rows of the given days. No other folder is read."""
+    return zone.where(F.concat_ws("-", *DAY_FOLDERS).isin([day.isoformat() for day in days]))
+
+
 def replace_rows(frame: DataFrame, path: str, scope: DataFrame) -> None:
     """Make `frame` the stored rows for `scope` in a table kept by `snapshot_date`, and keep all other rows.
 

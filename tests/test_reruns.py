@@ -13,7 +13,7 @@ from shardmill.plans.history.increments import load_increments
 from shardmill.plans.history.versions import build_history, history_table, merge_snapshot
 from shardmill.plans.ingest.curated import curate_shards, ingest_curated
 from shardmill.plans.ingest.exploded import explode_shards, ingest_exploded
-from shardmill.plans.ingest.landing import list_landed, make_requests, requested_shards
+from shardmill.plans.ingest.landing import PER_FEED, PER_SHARD, list_landed, make_requests, requested_shards
 from shardmill.schema import CURATED_COLUMNS
 from shardmill.sources.partitioned import read_processed
 from shardmill.sources.publisher import RecordedPublisher
@@ -73,17 +73,26 @@ def test_exploded_ingest_refuses_a_shared_leaf_name(spark, tmp_path):
         ingest_exploded(archives, str(tmp_path))
 
 
-def test_daily_job_can_be_run_shard_by_shard(spark, tmp_path):
+@pytest.mark.parametrize("folders", [PER_FEED, PER_SHARD])
+def test_daily_job_can_be_run_shard_by_shard(spark, tmp_path, folders):
     root = str(tmp_path)
     site = publisher(spark, answer(1, [line("1")]), answer(2, [line("2")]), answer(3, [line("3"), "no record"]))
     for numbers in ((1,), (2, 3, 4), (2, 3, 4)):
-        outcomes = explode_shards(shards(spark, *numbers), site, root)
+        outcomes = explode_shards(shards(spark, *numbers), site, root, folders=folders)
     assert dict(outcomes.select("shard", "status").collect()) == {2: "done", 3: "failed", 4: "unavailable"}
     assert sorted(row.company_number for row in read_processed(spark, root).collect()) == ["1", "2"]
     assert spark.read.parquet(f"{root}/exploded_ledger").count() == 4
     assert len(list(tmp_path.rglob("*.zip"))) == 3
 
 
+def test_a_shard_that_the_publisher_withdrew_keeps_its_rows(spark, tmp_path):
+    root, wanted = str(tmp_path), shards(spark, 1, 2)
+    curate_shards(wanted, publisher(spark, answer(1, [line("withdrawn")]), answer(2, [line("old")])), root)
+    ledger = curate_shards(wanted, publisher(spark, answer(2, [line("new")])), root)
+    assert dict(ledger.select("shard", "action").collect()) == {1: "reused", 2: "fetched"}
+    assert csv_companies(tmp_path) == ["new", "withdrawn"]
+
+
 def test_a_restart_reads_landed_archives_instead_of_fetching_them(spark, tmp_path):
     root, wanted = str(tmp_path), shards(spark, 1, 2)
     curate_shards(wanted, publisher(spark, answer(1, [line("landed")])), root)
