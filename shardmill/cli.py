@@ -78,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if options.command == "run" and options.output and "output" not in inspect.signature(jobs()[options.job]).parameters:
+    if options.command == "run" and options.output and "output" not in inspect.getfullargspec(jobs()[options.job]).args:
         parser.error(f"{options.job} stores no tables; use --save to keep its result")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):

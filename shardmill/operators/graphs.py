@@ -121,7 +121,8 @@ def cycles(edges: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for value, name in zip(ends, ("source", "target"), strict=True)))
 
     ranked = _relabel(edges.where(~is_loop).select("source", "target"), inner.hint("rebalance"), "rank")
-    ways = stage(ranked.select(F.inline(F.array(directed(True, "source", "target"), directed(False, "target", "source")))))
+    both_directions = F.array(directed(True, "source", "target"), directed(False, "target", "source"))
+    ways = stage(ranked.select(F.inline(both_directions)))
     seeds = ways.where(F.col("target") < F.col("source")).selectExpr("source AS origin", "source AS node")
     there_and_back = (
         shortest_distances(seeds, ways, admit=F.col("target") < F.col("origin"))
@@ -161,7 +162,8 @@ def path_totals(edges: DataFrame) -> DataFrame:
         return (
             paths.join(edges, F.col("node") == F.col("source"))
             .where(~F.array_contains("behind", F.col("target")))
-            .groupBy("origin", F.col("target").alias("node"), behind.alias("behind"), (F.col("depth") + 1).alias("depth"))
+            .withColumns({"node": F.col("target"), "behind": behind, "depth": F.col("depth") + 1})
+            .groupBy("origin", "node", "behind", "depth")
             .agg(F.sum(F.col("weight") * F.col("factor")).alias("weight"), F.sum("paths").alias("paths"))
         )
 

@@ -18,7 +18,7 @@ _MEMBERS_PER_TILE = 1_000
 
 
 def one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Edges that connect the `id`s whose `text`s, in one `block`, differ by one inserted, deleted or replaced character.
+    """Edges between `id`s of one `block` whose `text`s differ by one inserted, deleted or replaced character.
 
     Two such texts have the same head and tail around a gap of at most one character. All texts with that head and
     tail match each other, so each is linked to the first of them only. There is at most one per character of the
@@ -38,7 +38,7 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of `id`s, as `left` and `right`, whose distinct `tokens` have a Jaccard `similarity` of `threshold` or more.
+    """The `left` and `right` `id`s of all pairs whose distinct `tokens` reach a Jaccard `similarity` of `threshold`.
 
     This is prefix filtering with combined signatures (Xiao et al., 2008; Wang et al., 2016). With tokens ordered
     rarest first, the first k tokens that two similar sets share lie near the front of both. Sets are joined on such
@@ -72,7 +72,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         candidates.join(ordered.toDF("left", "left_tokens"), "left")
         .join(ordered.toDF("right", "right_tokens"), "right")
-        .select("left", "right", (shared / (F.size("left_tokens") + F.size("right_tokens") - shared)).alias("similarity"))
+        .withColumn("similarity", shared / (F.size("left_tokens") + F.size("right_tokens") - shared))
+        .select("left", "right", "similarity")
         .where(F.col("similarity") >= threshold)
     )
 
@@ -136,11 +137,12 @@ def pairs_sharing_groups(memberships: DataFrame) -> DataFrame:
             F.col("a.member").alias("left"),
             F.col("b.member").alias("right"),
             F.least("a.largest", "b.largest")["group"].alias("open_group"),
-            F.when(F.col("a.largest") < F.col("b.largest"), F.col("b.member")).otherwise(F.col("a.member")).alias("asked"),
+            F.expr("if(a.largest < b.largest, b.member, a.member)").alias("asked"),
         )
         .agg(F.count("*").alias("shared"), F.min("group").alias("first_group"))
     )
-    settled = met.join(memberships, (F.col("member") == F.col("asked")) & (F.col("group") == F.col("open_group")), "left")
+    is_in_open_group = (F.col("member") == F.col("asked")) & (F.col("group") == F.col("open_group"))
+    settled = met.join(memberships, is_in_open_group, "left")
     return settled.select(
         "left",
         "right",

@@ -51,7 +51,7 @@ def find_changes(records: DataFrame) -> DataFrame:
 
 
 def find_changed_fields(records: DataFrame) -> DataFrame:
-    """The old and new text of each field that changed. Natures of control compare as a set; other lists are left out."""
+    """The old and new text of each changed field. Natures of control compare as a set; other lists are left out."""
     natures = F.array_sort(F.array_distinct(F.array_compact("natures_of_control")))
     flat = flatten_structs(records).withColumn(
         "natures_of_control", F.when(F.size(natures) > 0, F.array_join(natures, ","))

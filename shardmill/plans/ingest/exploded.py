@@ -23,7 +23,7 @@ from shardmill.schema import INTEGER_FIELDS, PUBLISHED_RECORD
 from shardmill.scratch import new_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
 from shardmill.sources.json_lines import nested_records
-from shardmill.sources.partitioned import BY_DATE, on_days, read_processed, replace_rows, write_processed
+from shardmill.sources.partitioned import BY_DATE, read_processed, replace_rows, write_processed
 from shardmill.sources.publisher import Publisher, RecordedPublisher
 from shardmill.sources.tables import read_downloads, read_table
 
@@ -83,7 +83,7 @@ def ingest_exploded(
     within_day: Sequence[str] = (),
     integer_types: Mapping[str, str] = INTEGER_FIELDS,
 ) -> ExplodedIngest:
-    """Explode the named member of each archive into the processed zone, and return the zone and this run's ledger.
+    """Explode the named member of each archive into the processed zone, and return those days and their ledger.
 
     Without `schema`, the fields are discovered from all lines. One malformed line fails its archive, and the others
     go on. A rerun replaces the days it writes, or only their `within_day` divisions.
@@ -92,7 +92,7 @@ def ingest_exploded(
     rows = explode_lines(lines, discover_schema(lines, PUBLISHED_RECORD) if schema is None else schema, integer_types)
     write_processed(rows, output, within_day)
     replace_rows(ledger, f"{output}/exploded_ledger", ledger.select(*BY_DATE, *within_day))
-    return ExplodedIngest(read_processed(archives.sparkSession, output, rows.schema), ledger)
+    return ExplodedIngest(read_processed(archives.sparkSession, output, rows.schema, snapshot_dates(ledger)), ledger)
 
 
 def explode_shards(
@@ -115,7 +115,7 @@ def explode_shards(
 
 def with_outcome(ledger: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each archive's `status` and, if it is done, the `row_count` that the processed zone holds for it."""
-    written = on_days(rows, snapshot_dates(ledger)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    written = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     row_count = F.when(F.col("problem").isNull(), F.coalesce("row_count", F.lit(0)))
     return ledger.join(written, list(key), "left").withColumns({"status": _status(), "row_count": row_count})
 

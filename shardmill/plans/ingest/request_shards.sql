@@ -8,4 +8,5 @@ SELECT
     number::INTEGER AS shard,
     'psc-snapshot-' || snapshot_date || '_' || number || 'of31.zip' AS file_name,
     strftime(snapshot_date, 'raw/year=%Y/month=%m/day=%d/') || file_name AS raw_key
-FROM requests JOIN range(1, 32) AS shards (number) ON number BETWEEN coalesce(first_shard, 1) AND coalesce(last_shard, 31)
+FROM requests
+JOIN range(1, 32) AS shards (number) ON number BETWEEN coalesce(first_shard, 1) AND coalesce(last_shard, 31)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators.snapshots import latest_records
@@ -44,14 +44,15 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     label = (F.array_position(F.lit(kinds), F.col("kind")) - 1).cast("int")
     weight = F.lit([sum(counts.values()) / counts[kind] for kind in kinds])[label]
     training = _with_features(examples).select("features", label.alias("label"), weight.alias("weight"))
-    model = LogisticRegression(regParam=0.001, standardization=False, weightCol="weight", tol=1e-3).fit(training)
+    model = LogisticRegression(regParam=0.001, standardization=False, weightCol="weight", maxIter=30).fit(training)
     predicted = F.lit(kinds)[F.col("prediction").cast("int")]
     return model.transform(_with_features(names)).select(*names.columns, predicted.alias("predicted_kind"))
 
 
 def predict_kinds(records: DataFrame) -> DataFrame:
-    """Predict the kind of the latest records without one and, to show how well that works, of a fifth of all companies."""
-    named = latest_records(records).where((F.trim("name") != "") & (F.isnull("kind") | F.col("kind").isin(*NAMED_KINDS)))
+    """Predict the kind of the latest records without one and, as a check, of those of a fifth of the companies."""
+    has_name = F.trim("name") != ""
+    named = latest_records(records).where(has_name & (F.isnull("kind") | F.col("kind").isin(*NAMED_KINDS)))
     held_out = F.isnull("kind") | F.right("company_number", F.lit(1)).isin("0", "1").eqNullSafe(True)
     unseen = named.where(held_out).select("record_id", F.col("kind").alias("filed_kind"), "name")
     return classify_names(named.where(~held_out), unseen).drop("name")

@@ -20,7 +20,10 @@ _MAX_TYPOS = 2
 def _people(records: DataFrame) -> DataFrame:
     texts = ("surname", "forename", "middle_name", "nationality")
     person = F.struct(
-        *(folded(name).alias(name) for name in texts), compact("postal_code").alias("postal_code"), "birth_year", "birth_month"
+        *(folded(name).alias(name) for name in texts),
+        compact("postal_code").alias("postal_code"),
+        "birth_year",
+        "birth_month",
     )
     return flat_records(records).select("record_id", person.alias("person"))
 

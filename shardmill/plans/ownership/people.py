@@ -55,7 +55,7 @@ def find_networks(control: DataFrame) -> DataFrame:
 
 def find_co_controllers(control: DataFrame) -> DataFrame:
     """The pairs of people who control two or more of the same companies."""
-    pairs = pairs_sharing_groups(control.select(F.col("person_key").alias("member"), F.col("company_number").alias("group")))
+    pairs = pairs_sharing_groups(control.withColumnsRenamed({"person_key": "member", "company_number": "group"}))
     return pairs.toDF("person_a", "person_b", "shared_companies", "first_company")
 
 

@@ -32,7 +32,7 @@ def audit_raw_zone(answers: DataFrame, listing: DataFrame) -> DataFrame:
     """Every file that was served or is stored, as `ok`, `missing`, `stray` or `wrong_size`."""
     expected = (
         answers.where(is_served())
-        .select("*", zone_key("snapshot_date", "file_name").alias("object_key"), F.octet_length("content").alias("size"))
+        .withColumns({"object_key": zone_key("snapshot_date", "file_name"), "size": F.octet_length("content")})
         .groupBy(*FILE_KEY)
         .agg(F.max_by("size", F.struct("served_at", "archive_id")).cast("bigint").alias("expected_bytes"))
     )

@@ -46,14 +46,15 @@ def find_drift(lines: DataFrame) -> DataFrame:
     json_types = F.transform("json_types", lambda name: F.when(name.isin("bigint", "double"), "number").otherwise(name))
 
     # Each count goes to its own date and, as the previous count, to the next, where the field may have vanished.
-    now = F.struct("snapshot_date", F.col("lines").alias("now"), F.lit(0).alias("before"))
-    before = F.struct(next_snapshot(dates).alias("snapshot_date"), F.lit(0).alias("now"), F.col("lines").alias("before"))
+    own, following = F.col("snapshot_date"), next_snapshot(dates)
+    counts = F.stack(F.lit(2), own, "lines", F.lit(None), following, F.lit(None), "lines")
     is_later = F.col("snapshot_date").isin(dates[1:])
     return (
         field_paths(objects, ["snapshot_date"], enter_lists=False)
         .withColumn("json_type", F.explode(F.array_except(json_types, F.lit(["null"]))))
-        .select("path", "json_type", F.inline(F.array(now, before)))
+        .select("path", "json_type", counts.alias("snapshot_date", "now", "before"))
         .where(F.col("snapshot_date").isNotNull())
+        .fillna(0)
         .groupBy("snapshot_date", "path", "json_type")
         .agg(F.sum("now").alias("line_count"), F.when(is_later, F.sum("before")).alias("previous_count"))
         .withColumn(

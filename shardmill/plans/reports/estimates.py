@@ -32,17 +32,14 @@ def _merge_group() -> Column:
 
 def sketch_snapshots(records: DataFrame) -> DataFrame:
     """One row per date with its `record_count` and a HyperLogLog sketch for each of `DISTINCT_COUNTS`."""
-    values = (F.col("company_number"), F.col("link"), person_key(), compact("postal_code"))
+    values = zip(DISTINCT_COUNTS, ("company_number", "link", person_key(), compact("postal_code")), strict=True)
     return (
         flat_records(records)
         .withColumn("merge_group", _merge_group())
         .groupBy("snapshot_date", "merge_group")
-        .agg(
-            F.count("*").alias("record_count"),
-            *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in zip(DISTINCT_COUNTS, values, strict=True)),
-        )
+        .agg(F.count("*").alias("rows"), *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in values))
         .groupBy("snapshot_date")
-        .agg(F.sum("record_count").alias("record_count"), *(F.hll_union_agg(name).alias(name) for name in DISTINCT_COUNTS))
+        .agg(F.sum("rows").alias("record_count"), *(F.hll_union_agg(name).alias(name) for name in DISTINCT_COUNTS))
     )
 
 

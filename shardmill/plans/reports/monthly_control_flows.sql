@@ -9,7 +9,8 @@ SELECT
     month_start,
     count(*) FILTER (notified_day BETWEEN month_start AND last_day(month_start)) AS started,
     count(*) FILTER (ceased_day BETWEEN month_start AND last_day(month_start)) AS ended,
-    count(*) FILTER (notified_day <= last_day(month_start) AND (active OR ceased_day > last_day(month_start))) AS in_force
+    count(*) FILTER (notified_day <= last_day(month_start) AND (active OR ceased_day > last_day(month_start)))
+        AS in_force
 FROM months JOIN latest_entries USING (kind_or_default)
 WHERE has_spell AND month_start IS NOT NULL
 GROUP BY ALL

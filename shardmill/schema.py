@@ -88,7 +88,7 @@ VERIFICATION_DATES = (
 DATE_FIELDS = ("notified_on", "ceased_on", *VERIFICATION_DATES)
 
 # The integer fields of the exploded table. A year of birth does not fit eight bits.
-INTEGER_FIELDS = {"birth_month": "tinyint", "birth_year": "smallint", "record_count": "bigint"}
+INTEGER_FIELDS = {"birth_day": "tinyint", "birth_month": "tinyint", "birth_year": "smallint", "record_count": "bigint"}
 
 # Every field the publisher is known to send, as the lenient reader takes it: dates and numbers are still text.
 PUBLISHED_RECORD = _struct(
@@ -116,8 +116,8 @@ PUBLISHED_RECORD = _struct(
     ),
 )
 
-# Leaves whose own name says too little as a column. `year` and `month` would also clash with the zone's folders.
-BIRTH_NAMES = {"month": "birth_month", "year": "birth_year"}
+# Leaves whose own name says too little as a column. The birth fields would also clash with the zone's folders.
+BIRTH_NAMES = {"day": "birth_day", "month": "birth_month", "year": "birth_year"}
 COLUMN_NAMES = BIRTH_NAMES | {"self": "link"}
 
 # The columns of the curated table, in the order of its CSV header.
@@ -160,7 +160,6 @@ MISSING_TEXT = "No data provided"
 MISSING_DATE = date(1970, 1, 1)
 
 COLUMN_TYPES = {COLUMN_NAMES.get(field.name, field.name): field.dataType for _, field in leaf_fields(STRICT_RECORD)}
-CURATED_SCHEMA = StructType([StructField(name, COLUMN_TYPES[name]) for name in CURATED_COLUMNS])
 
 # How the publisher names its archives (date, shard, number of shards), and how many make a snapshot.
 ARCHIVE_NAME_FORMAT = "psc-snapshot-%s_%dof%d.zip"

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from shardmill.functions.json_text import STRICT_JSON, is_json_object
 from shardmill.operators.discovery import discover_schema
 from shardmill.operators.records import drop_blank_lines
 from shardmill.operators.reshape import pin
+from shardmill.schema import walk_fields
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -17,15 +18,33 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def nested_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Replace `line_text` by the fields of its JSON object. Text fields take any value; other misfits are null."""
+    """Replace `line_text` by the fields of its JSON object. Text fields take any value; other misfits are null.
+
+    JSON tells `name` from `Name` and Spark does not, so the second spelling becomes `Name_2`.
+    """
     origin = lines.drop("line_text").columns
-    parsed = lines.withColumn("_record", F.from_json("line_text", schema, STRICT_JSON))
+    parsed = lines.withColumn("_record", F.from_json("line_text", schema, STRICT_JSON).cast(_told_apart(schema, {})))
     return pin(parsed, "_record").select(*origin, "_record.*")
 
 
+def _told_apart(data_type: DataType, spellings: dict[str, dict[str, str]]) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_told_apart(data_type.elementType, {}))
+    if not isinstance(data_type, StructType):
+        return data_type
+    # Lower-case spellings go first, so that the publisher's usual fields keep their names.
+    for name in sorted({field.name for _, field in walk_fields(data_type)}, reverse=True):
+        alike = spellings.setdefault(name.lower(), {})
+        alike.setdefault(name, f"{name}_{len(alike) + 1}" if alike else name)
+    names = (spellings[name.lower()][name] for name in data_type.names)
+    types = (_told_apart(field.dataType, spellings) for field in data_type)
+    return StructType(list(map(StructField, names, types)))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Nested records under `schema`, or under one discovered from all lines. A malformed line fails the job."""
     lines = drop_blank_lines(read_text_lines(spark, path))
     refusal = F.raise_error(F.format_string("%s holds a line that is no JSON object: %s", "file_name", "line_text"))
-    objects = lines.select(F.when(is_json_object("line_text"), F.col("line_text")).otherwise(refusal).alias("line_text"))
+    checked = F.when(is_json_object("line_text"), F.col("line_text")).otherwise(refusal)
+    objects = lines.select(checked.alias("line_text"))
     return nested_records(objects, discover_schema(objects) if schema is None else schema)

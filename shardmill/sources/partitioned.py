@@ -27,11 +27,12 @@ def write_partitions(frame: DataFrame, path: str, by: Sequence[str] = BY_DATE) -
     partition_writer(frame, by).parquet(path)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The given columns of a table, in order. One that was never written is empty."""
-    if not exists(spark, path):
+def read_partitions(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The given columns of a table, or of some of its `folders`. What was never written is empty."""
+    written = [f"{path}/{folder}" for folder in folders if exists(spark, f"{path}/{folder}")]
+    if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).to(schema.toNullable())
+    return spark.read.schema(schema).option("basePath", path).parquet(*written).to(schema.toNullable())
 
 
 def write_processed(rows: DataFrame, root: str, within_day: Sequence[str] = ()) -> None:
@@ -47,18 +48,20 @@ def write_processed(rows: DataFrame, root: str, within_day: Sequence[str] = ())
     write_partitions(dated, f"{root}/{PROCESSED_ZONE}", [*DAY_FOLDERS, *within_day])
 
 
-def read_processed(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The processed zone, with its folder names as zero-padded text. Without `schema`, every day's fields are read."""
+def read_processed(
+    spark: SparkSession, root: str, schema: StructType | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """The processed zone, with its folder names as zero-padded text.
+
+    Without `schema`, the fields of all files are merged. With `days`, the other days are not even listed.
+    """
     path = f"{root}/{PROCESSED_ZONE}"
     if schema is None:
         schema = spark.read.option("mergeSchema", True).parquet(path).schema
     fields = [field for field in schema if field.name not in DAY_FOLDERS]
-    return read_partitions(spark, path, StructType(fields + [StructField(name, StringType()) for name in DAY_FOLDERS]))
-
-
-def on_days(zone: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The zone's rows of the given days. No other folder is read."""
-    return zone.where(F.concat_ws("-", *DAY_FOLDERS).isin([day.isoformat() for day in days]))
+    fields += [StructField(name, StringType()) for name in DAY_FOLDERS]
+    folders = [""] if days is None else [f"year={day.year:04d}/month={day:%m}/day={day:%d}" for day in days]
+    return read_partitions(spark, path, StructType(fields), folders)
 
 
 def replace_rows(frame: DataFrame, path: str, scope: DataFrame) -> None:

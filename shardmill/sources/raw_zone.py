@@ -68,7 +68,7 @@ def transfer_files(files: DataFrame, root: str, source: str, transfer: Callable[
 
 
 def list_files(prefixes: DataFrame, root: str) -> DataFrame:
-    """The files below each `feed_id` and key `prefix`, listed by tasks. Unlike Spark's sources, this sees empty ones."""
+    """The files below each `feed_id` and key `prefix`, listed by tasks. Spark's own sources would miss empty ones."""
 
     def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):

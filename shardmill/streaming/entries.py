@@ -18,7 +18,7 @@ def _linked_records(lines: DataFrame) -> DataFrame:
 
 
 def start_latest_entries(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep `<output>/latest_entries` at each link's newest line. Snapshot dates decide, so a late shard undoes nothing."""
+    """Keep `<output>/latest_entries` at each link's newest line. Dates decide, so a late shard undoes nothing."""
     latest = (
         _linked_records(lines)
         .groupBy("link")
@@ -40,7 +40,7 @@ def start_distinct_versions(lines: DataFrame, output: str, every: str | None = N
 
 
 def start_cessation_alerts(lines: DataFrame, records: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Append to `<output>/cessation_alerts`, once per link and day, the entries active in `records` that a line ends."""
+    """Append to `<output>/cessation_alerts`, once per link and day, each entry active in `records` that a line ends."""
     known = latest_entries(records, "company_number", "name", "kind", is_active().alias("active"))
     watched = stage(known.where("active").select("link", "company_number", "name", "kind"))
     cessations = first_sightings(curate(_linked_records(lines).where(~is_active()), columns=["link", "ceased_on"]))

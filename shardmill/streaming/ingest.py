@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from shardmill.operators.clean import curate
 from shardmill.operators.records import is_valid, parse_records, rejected_lines
+from shardmill.operators.snapshots import snapshot_dates
 from shardmill.plans.ingest.exploded import accept_lines, explode_lines, with_outcome
 from shardmill.plans.ingest.landing import land_answers
 from shardmill.plans.ingest.lines import LINE_ORIGIN
@@ -49,8 +50,8 @@ def start_exploding(answers: DataFrame, output: str, every: str | None = None) -
         lines, ledger = accept_lines(batch.select("archive_id", "feed_id", "snapshot_date", "file_name", content))
         rows = explode_lines(lines, PUBLISHED_RECORD).withColumn("batch_id", F.lit(batch_id))
         write_processed(rows, output, ["batch_id"])
-        written = read_processed(batch.sparkSession, output, rows.schema).where(F.col("batch_id") == batch_id)
-        append_batch(with_outcome(ledger, written, ["archive_id"]), batch_id, path)
+        days = read_processed(batch.sparkSession, output, rows.schema, snapshot_dates(ledger))
+        append_batch(with_outcome(ledger, days.where(F.col("batch_id") == batch_id), ["archive_id"]), batch_id, path)
 
     query = start_batches(answers, write, output, "archive_ledger", every)
     return StreamJob(query, lambda: read_partitions(answers.sparkSession, path, StructType.fromDDL(_LEDGER_SCHEMA)))

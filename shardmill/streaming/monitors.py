@@ -25,7 +25,8 @@ def start_hourly_rejects(lines: DataFrame, output: str, every: str | None = None
         parse_records(lines)
         .groupBy("feed_id", F.window("received_at", "1 hour").alias("window_start"))
         .agg(*line_counts())
-        .withColumns({"window_start": F.col("window_start.start"), "reject_share": F.try_divide(rejected, rejected + valid)})
+        .withColumn("window_start", F.col("window_start.start"))
+        .withColumn("reject_share", F.try_divide(rejected, rejected + valid))
     )
     return start_upserting(hourly, ["feed_id", "window_start"], output, "hourly_rejects", every)
 
@@ -61,14 +62,13 @@ def start_fulfilment(requests: DataFrame, answers: DataFrame, output: str, every
     up on an answer at a watermark; with the log, one that is stored late still settles its request.
     """
     # The requests for one file are spread over several tasks, and each answer goes to all of them.
-    wanted = expand_requests(requests).select(
-        "request_id", "shard", "feed_id", "file_name", "requested_at", F.pmod(F.hash("request_id"), _REQUEST_SALTS).alias("salt")
-    )
+    salt = F.pmod(F.hash("request_id"), _REQUEST_SALTS).alias("salt")
+    wanted = expand_requests(requests).select("request_id", "shard", "feed_id", "file_name", "requested_at", salt)
     served = answers.where(F.col("http_status") == HTTP_OK).select(
         "feed_id", "file_name", "archive_id", "served_at", F.explode(F.lit(list(range(_REQUEST_SALTS)))).alias("salt")
     )
     delay = F.col("served_at") - F.col("requested_at")
-    in_time = delay.between(F.make_dt_interval(hours=F.lit(-HOURS_BEFORE)), F.make_dt_interval(hours=F.lit(HOURS_AFTER)))
+    in_time = delay.between(F.expr(f"INTERVAL -{HOURS_BEFORE} HOURS"), F.expr(f"INTERVAL {HOURS_AFTER} HOURS"))
     matches = wanted.join(served, ["feed_id", "file_name", "salt"]).where(in_time)
     log = start_appending(union_all([matches, wanted]).drop("salt"), output, "fulfilment_log", every)
     return StreamJob(log.query, lambda: _settle(log.result()))

@@ -1,6 +1,7 @@
 """Starting streams, and the two ways in which they store their results exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,7 +56,7 @@ def start_appending(
 ) -> StreamJob:
     """Append the stream's rows to the table `<output>/<name>`."""
     path = f"{output}/{name}"
-    query = start_batches(stream, lambda batch, batch_id: append_batch(batch, batch_id, path), output, name, every, mode)
+    query = start_batches(stream, partial(append_batch, path=path), output, name, every, mode)
     return StreamJob(query, lambda: read_partitions(stream.sparkSession, path, stream.schema))
 
 

@@ -5,7 +5,8 @@ WITH shards AS (
     GROUP BY ALL
 ),
 snapshots AS (
-    SELECT feed_id, snapshot_date, list(shard) AS seen, max(arrived_at) AS last_arrival, sum(lines)::BIGINT AS line_count
+    SELECT
+        feed_id, snapshot_date, list(shard) AS seen, max(arrived_at) AS last_arrival, sum(lines)::BIGINT AS line_count
     FROM shards
     GROUP BY ALL
 )

@@ -7,28 +7,34 @@ in real data.
 import json
 import zipfile
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 from typing import Any
 
-from tests.support.tables import NOON, shard_name, write_table, zipped
+from tests.support.tables import NOON, answer, shard_name, write_table, zipped
 
 RECORD_DATES = (date(2024, 11, 30), date(2025, 10, 6), date(2025, 11, 6), date(2025, 12, 31))
 LINE_DATES = (date(2025, 12, 30), date(2025, 12, 31), date(2026, 1, 2))
 ARCHIVE_DATES = (date(2026, 1, 5), date(2026, 1, 6))
 
 _NO_BREAK = "\N{NO-BREAK SPACE}"
+_HOUSE = "\N{HOUSE BUILDING}"
 _COMPANIES = [f"{number:08d}" for number in range(1, 31)] + ["00000007"] * 12 + ["QA000001", "qa000001", "", None]
 _TEXTS = (
     *("Northby", "northby ", "Southby", "", " ", "No data provided", "NULL", "#7", "Фарартх", "a,b", None),
-    *('say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", f"{_NO_BREAK}wide", "\N{HOUSE BUILDING}", "\N{FULLWIDTH TILDE}"),
+    *('say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", f"{_NO_BREAK}wide", _HOUSE, "\N{FULLWIDTH TILDE}"),
 )
 _DATES = (
     *("2016-04-06", "2016-4-6", "2019-12-31", "2020-01-01", "2020-01-30", "2020-01-31", "2020-02-29", "2021-06-01"),
     *("2021-06-15", "2023-03-03", "2025-12-31", "1970-01-01", "1582-10-10", "0001-01-01", "9999-12-31", None),
 )
 _BAD_DATES = ("2023-02-30", "2016", "2016-04-06T10:00:00", " 2016-04-06", "2016-04-06\n", "", "06/04/2016")
-_SURNAMES = ("Marsh", "marsh ", "Marsch", "Mash", "March", "Mærsh", "Marsh\N{HOUSE BUILDING}", "Oak|ley", "Oak", " ", None)
+_SURNAMES = ("Marsh", "marsh ", "Marsch", "Mash", "March", "Mærsh", f"Marsh{_HOUSE}", "Oak|ley", "Oak", " ", None)
+_FORENAMES = ("Al", "al", "Ali")
+_MONTHS = (6,) * 12 + (0, 13, 200, None)
+_YEARS = (1980,) * 9 + (2003, 0, 80, 40_000)
+_POSTAL_CODES = ("ZZ1 1ZZ", "zz11zz", "ZZ2 2ZZ", " ", None)
 _FIRMS = ("Alder Holdings Limited", "Alder Holding Limited", " ALDER HOLDINGS LIMITED", "Elder Holdings Limited")
 _NATURES = ("shares-25-to-50", "shares-50-to-75-as-trust", "shares-75-to-100", "SHARES-75-to-100", "appoint", "", None)
 _KINDS = ["individual"] * 9 + ["corporate"] * 4 + ["legal", "protected", "statement", "Individual", "all", None]
@@ -63,7 +69,7 @@ def _record(random: Random, link: str | None) -> dict[str, Any]:
     def texts(names: str) -> dict[str, str | None]:
         return {name: pick(_TEXTS) for name in names.split()}
 
-    number = pick(_COMPANIES)
+    firm = pick(_COMPANIES)
     data = {
         **texts("country_of_residence nationality statement"),
         "name": pick((*_FIRMS, *_FIRMS, "abc", "abca", "aaa", "aaaa", *_TEXTS)),
@@ -73,15 +79,17 @@ def _record(random: Random, link: str | None) -> dict[str, Any]:
         "ceased_on": day() if random.random() < 0.35 else None,
         "notified_on": day(),
         "natures_of_control": some(_NATURES),
-        "name_elements": mostly({**texts("title middle_name"), "forename": pick(("Al", "al", "Ali")), "surname": pick(_SURNAMES)}),
-        "date_of_birth": mostly({"month": pick((6,) * 12 + (0, 13, 200, None)), "year": pick((1980,) * 9 + (2003, 0, 80, 40_000))}),
+        "name_elements": mostly(
+            texts("title middle_name") | {"forename": pick(_FORENAMES), "surname": pick(_SURNAMES)}
+        ),
+        "date_of_birth": mostly({"month": pick(_MONTHS), "year": pick(_YEARS)}),
         "address": mostly(
             texts("address_line_1 address_line_2 country locality region")
-            | {"postal_code": pick(("ZZ1 1ZZ", "zz11zz", "ZZ2 2ZZ", " ", None)), "premises": pick(("1a", " 1A", "2", ""))}
+            | {"postal_code": pick(_POSTAL_CODES), "premises": pick(("1a", " 1A", "2", ""))}
         ),
         "identification": mostly(
             texts("country_registered legal_authority legal_form place_registered")
-            | {"registration_number": number and pick((number, number, number.lstrip("0"), f" {number} ", "F00-100000"))}
+            | {"registration_number": firm and pick((firm, firm, firm.lstrip("0"), f" {firm} ", "F00-100000"))}
         ),
         "verification_details": mostly(
             {
@@ -181,7 +189,7 @@ def _member(random: Random, entries: list[dict[str, Any]]) -> str:
 
 def _answers(random: Random, entries: list[dict[str, Any]]) -> list[dict[str, Any]]:
     rows = []
-    for feed_id, day, shard in ((feed, day, shard) for feed in (1, 2) for day in ARCHIVE_DATES for shard in range(1, 13)):
+    for feed_id, day, shard in product((1, 2), ARCHIVE_DATES, range(1, 13)):
         name, text = shard_name(shard, day, "txt"), _member(random, entries)
         sound, stored = zipped({name: text}), zipped({name: text, "notes.txt": "intact"}, zipfile.ZIP_STORED)
         bodies = [(200, sound)] * 4 + [
@@ -206,9 +214,9 @@ def _answers(random: Random, entries: list[dict[str, Any]]) -> list[dict[str, An
             (None, None),
         ]
         status, content = bodies[len(rows) % len(bodies)]
-        origin = {"archive_id": len(rows) + 1, "feed_id": feed_id, "snapshot_date": day, "file_name": shard_name(shard, day)}
         served_at = NOON + timedelta(hours=random.choice((-25, -24, 0, 6, 7)))
-        rows.append({**origin, "served_at": served_at, "http_status": status, "content": content})
+        origin = {"archive_id": len(rows) + 1, "feed_id": feed_id, "served_at": served_at}
+        rows.append(answer(shard, [], day, **origin, http_status=status, content=content))
     return rows
 
 
@@ -231,11 +239,11 @@ def _requests(random: Random) -> list[dict[str, Any]]:
 
 def _listing(random: Random, answers: list[dict[str, Any]]) -> list[dict[str, Any]]:
     rows = []
-    for answer in random.sample(answers, len(answers) // 2) + [{**answers[-1], "file_name": shard_name(13)}]:
-        key = f"raw/{answer['snapshot_date']:year=%Y/month=%m/day=%d}/{answer['file_name']}"
+    for file in random.sample(answers, len(answers) // 2) + [{**answers[-1], "file_name": shard_name(13)}]:
+        key = f"raw/{file['snapshot_date']:year=%Y/month=%m/day=%d}/{file['file_name']}"
         key = random.choice((key, key, key, f"{key}.tmp", key.replace("=0", "="), key.replace("raw/", "processed/")))
-        size = random.choice((len(answer["content"] or b""), 0))
-        rows.append({"feed_id": answer["feed_id"], "object_key": key, "size_bytes": size, "modified_at": NOON})
+        size = random.choice((len(file["content"] or b""), 0))
+        rows.append({"feed_id": file["feed_id"], "object_key": key, "size_bytes": size, "modified_at": NOON})
     return rows + rows[:3]
 
 

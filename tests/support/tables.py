@@ -89,9 +89,8 @@ def records_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]]) ->
 
 def line_rows(texts: Iterable[str], day: date = DAY, first_id: int = 1) -> list[dict[str, Any]]:
     origin = {"feed_id": 1, "snapshot_date": day, "shard": 1, "received_at": NOON}
-    return [
-        {**origin, "line_id": number, "line_no": number, "raw_line": text} for number, text in enumerate(texts, first_id)
-    ]
+    numbered = enumerate(texts, first_id)
+    return [{**origin, "line_id": number, "line_no": number, "raw_line": text} for number, text in numbered]
 
 
 def lines_frame(spark: SparkSession, texts: Iterable[str], day: date = DAY, first_id: int = 1) -> DataFrame:
@@ -117,8 +116,8 @@ def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DE
 def answer(shard: int, lines: Iterable[str], day: date = DAY, **changes: Any) -> dict[str, Any]:
     """A successful answer of feed 1 with a sound archive of the given lines."""
     content = zipped({shard_name(shard, day, "txt"): "".join(f"{text}\n" for text in lines)})
-    origin = {"archive_id": day.day * 100 + shard, "feed_id": 1, "snapshot_date": day, "file_name": shard_name(shard, day)}
-    return {**origin, "served_at": NOON, "http_status": 200, "content": content, **changes}
+    origin = {"feed_id": 1, "snapshot_date": day, "file_name": shard_name(shard, day), "served_at": NOON}
+    return {"archive_id": day.day * 100 + shard, **origin, "http_status": 200, "content": content, **changes}
 
 
 def archives_frame(spark: SparkSession, answers: Iterable[Mapping[str, Any]]) -> DataFrame:

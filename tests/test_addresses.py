@@ -26,7 +26,8 @@ def test_spellings_of_one_address_become_one(spark):
 
 
 def test_different_addresses_stay_apart(spark):
-    variants = [{}, {"premises": "13"}, {"address_line_2": "Floor 2"}, {"postal_code": "ZZ9 9ZZ"}, {"postal_code": None}]
+    variants = [{}, {"premises": "13"}, {"address_line_2": "Floor 2"}]
+    variants += [{"postal_code": "ZZ9 9ZZ"}, {"postal_code": None}]
     assert addresses_of(spark, [HOME | variant for variant in variants]) == [
         STANDARD,
         "13 ST ANNS ROAD, NORTHBY, ZZ1 1ZZ",
@@ -42,7 +43,8 @@ def test_placeholders_are_no_address_and_other_scripts_are(spark):
 
 
 def test_every_record_is_kept_and_spellings_only_merge(spark, data_dir):
-    filed = {row["record_id"]: (row["data"] or {}).get("address") or {} for row in table_rows(data_dir, "control_records")}
+    records = table_rows(data_dir, "control_records")
+    filed = {row["record_id"]: (row["data"] or {}).get("address") or {} for row in records}
     rows = standardize_addresses(spark, data_dir).collect()
     assert sorted(row.record_id for row in rows) == sorted(filed)
     pairs = {(tuple(map(filed[row.record_id].get, PARTS)), row.address_id) for row in rows}

@@ -86,14 +86,17 @@ def test_exploded_ingest_gives_every_combination(spark, data_dir, downloads):
 
 def test_daily_job_reports_each_requested_shard(spark, data_dir, requested):
     expected = [
-        pick(shard, *SHARD_KEY) | exploded_outcome(archive) | {"raw_key": shard["raw_key"] if is_served(archive) else None}
+        pick(shard, *SHARD_KEY)
+        | exploded_outcome(archive)
+        | {"raw_key": shard["raw_key"] if is_served(archive) else None}
         for shard, archive in requested
     ]
     assert_same_rows(ingest_requested_snapshots(spark, data_dir), expected)
 
 
 def test_streamed_archives_get_the_same_outcomes(spark, data_dir, answers):
-    expected = [pick(archive, "archive_id", "feed_id", "snapshot_date") | exploded_outcome(archive) for archive in answers]
+    origin = ("archive_id", "feed_id", "snapshot_date")
+    expected = [pick(archive, *origin) | exploded_outcome(archive) for archive in answers]
     assert_same_rows(stream_ingest_archives(spark, data_dir), expected)
 
 

@@ -24,7 +24,9 @@ def test_an_output_folder_for_a_job_without_tables_is_an_error(capsys):
     assert "stores no tables" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("table", "written"), [("exploded", "processed/**/*.parquet"), ("curated", "curated/**/*.csv")])
+@pytest.mark.parametrize(
+    ("table", "written"), [("exploded", "processed/**/*.parquet"), ("curated", "curated/**/*.csv")]
+)
 def test_ingest_exits_with_an_error_if_a_shard_failed(spark, tmp_path, table, written):
     (tmp_path / shard_name(1)).write_bytes(answer(1, [line()])["content"])
     (tmp_path / shard_name(2)).write_bytes(b"no archive")

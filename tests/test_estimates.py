@@ -44,7 +44,8 @@ def test_tenure_quantiles_are_close_in_rank(spark, data_dir):
     quantiles = approx_tenure_quantiles(spark, data_dir).collect()
     assert len(quantiles) == 6 * len({row["kind_or_default"] for row in ceased})
     for kind, percent, entries, days in quantiles:
-        tenures = sorted((row["ceased_day"] - row["notified_day"]).days for row in ceased if row["kind_or_default"] == kind)
+        of_kind = [row for row in ceased if row["kind_or_default"] == kind]
+        tenures = sorted((row["ceased_day"] - row["notified_day"]).days for row in of_kind)
         errors = [abs(place - entries * percent / 100) for place, tenure in enumerate(tenures, 1) if tenure == days]
         assert entries == len(tenures)
         assert min(errors) <= 0.01 * entries + 1

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force, and on the shapes that break simpler ones: long chains, hubs and ladders."""
+"""The graph algorithms against brute force, and on the shapes that break simpler ones: chains, hubs and ladders."""
 
 from collections import defaultdict
 from itertools import pairwise
@@ -123,4 +123,5 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, edges):
     for source, target in edges:
         links[nodes.index(target), nodes.index(source)] = 1
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * links / links.sum(0).clip(1), np.full(len(nodes), 0.15))
-    assert dict(page_rank(edge_frame(spark, edges)).collect()) == pytest.approx(dict(zip(nodes, exact, strict=True)), rel=1e-3)
+    scores = dict(page_rank(edge_frame(spark, edges)).collect())
+    assert scores == pytest.approx(dict(zip(nodes, exact, strict=True)), rel=1e-3)

@@ -2,6 +2,9 @@
 
 import hashlib
 from datetime import timedelta
+from io import BytesIO
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PythonException
@@ -38,7 +41,7 @@ def test_landing_twice_leaves_the_same_files_and_nothing_else(spark, tmp_path):
 
 
 def test_the_latest_of_several_answers_is_landed(spark, tmp_path):
-    rows = [answer(1, [], archive_id=age, content=b"%d" % age, served_at=NOON - timedelta(hours=age)) for age in range(9)]
+    rows = [answer(1, [], archive_id=age, content=b"%d" % age, served_at=NOON - timedelta(age)) for age in range(9)]
     answers = frame(spark, "shard_archives", [{**rows[0], "http_status": 503}, *rows[1:]])
     land_answers(answers, str(tmp_path / "all"))
     RecordedPublisher(answers).fetch(shards_at(spark, "https://files.example", [1]), str(tmp_path / "requested"))
@@ -69,14 +72,11 @@ def test_only_complete_successful_answers_are_landed(spark, tmp_path):
     calls = []
 
     def open_url(url, timeout):
-        from io import BytesIO
-        from urllib.error import HTTPError
-        from urllib.response import addinfourl
-
         calls.append(url)
         if "_1of" in url or ("_2of" in url and calls.count(url) < 3):
             raise HTTPError(url, 404 if "_1of" in url else 503, "refused", {}, None)
-        return addinfourl(BytesIO(b"body"), {"Content-Length": "9" if "_3of" in url else "4"}, url, 204 if "_4of" in url else 200)
+        headers = {"Content-Length": "9" if "_3of" in url else "4"}
+        return addinfourl(BytesIO(b"body"), headers, url, 204 if "_4of" in url else 200)
 
     publisher = WebPublisher(backoff_seconds=0, open_url=open_url)
     receipts = publisher.fetch(shards_at(spark, "https://files.example", [1, 2, 3, 4]), str(tmp_path))
@@ -106,7 +106,8 @@ def test_members_are_chosen_by_place_or_name(spark, tmp_path, members, expected)
 def test_short_and_cut_files_are_reported_not_raised(spark, tmp_path):
     for shard, body in enumerate((b"x", b"<p>not found</p>" * 9, zipped({"a.txt": "a"})[:-5]), 1):
         (tmp_path / shard_name(shard)).write_bytes(body)
-    assert [row.problem for row in unzip_lines(list_archives(spark, str(tmp_path)), "first").collect()] == ["not_zip"] * 3
+    rows = unzip_lines(list_archives(spark, str(tmp_path)), "first").collect()
+    assert [row.problem for row in rows] == ["not_zip"] * 3
 
 
 def test_a_file_that_storage_cannot_deliver_fails_the_task(spark, tmp_path):

@@ -102,7 +102,8 @@ def test_a_planted_shell_company_comes_first_with_its_reasons(spark):
     ordinary = [record(f"{number:08d}", f"/{number}", kind="individual", **whole) for number in range(40)]
     shell = [record("SHELL001", f"/firm/{number}", kind="corporate", **whole) for number in range(2)]
     shell += [record("SHELL001", f"/gone/{number}", kind="individual", **part) for number in range(3)]
-    first, *others = rank_by_surprise(company_signals(records_frame(spark, ordinary + shell))).orderBy("review_rank").collect()
+    ranked = rank_by_surprise(company_signals(records_frame(spark, ordinary + shell)))
+    first, *others = ranked.orderBy("review_rank").collect()
     assert (first.company_number, first.review_rank, first.excess_shares, first.short_spells) == ("SHELL001", 1, 50, 3)
     assert first.reasons == "active_controllers,excess_shares,opaque_controllers,recent_cessations,short_spells"
     assert {(row.review_rank, row.score, row.reasons) for row in others} == {(2, 0.0, "")}
@@ -110,5 +111,6 @@ def test_a_planted_shell_company_comes_first_with_its_reasons(spark):
 
 def test_every_company_is_ranked_by_its_score(spark, data_dir):
     ranked = score_unusual_companies(spark, data_dir).toPandas()
-    assert sorted(ranked.company_number) == sorted(row["company_number"] for row in statement_rows("company_profiles", data_dir))
+    companies = statement_rows("company_profiles", data_dir)
+    assert sorted(ranked.company_number) == sorted(row["company_number"] for row in companies)
     assert (ranked.review_rank == ranked.score.rank(method="min", ascending=False)).all()

@@ -64,7 +64,14 @@ def test_exploded_ingest_keeps_rare_fields_and_other_days(spark, tmp_path):
 def test_one_flat_address_does_not_cost_the_others(spark, tmp_path):
     texts = [line("1", address="1 Test Street", name="Al"), line("2", address={"premises": 2})]
     rows = ingest_exploded(archives_frame(spark, [answer(1, texts)]), str(tmp_path)).rows
-    assert sorted(map(tuple, rows.select("company_number", "premises", "name").collect())) == [("1", None, "Al"), ("2", "2", None)]
+    found = rows.select("company_number", "premises", "name").collect()
+    assert sorted(map(tuple, found)) == [("1", None, "Al"), ("2", "2", None)]
+
+
+def test_keys_that_differ_only_in_case_and_a_day_of_birth_are_kept(spark, tmp_path):
+    text = line(Name="shown", name="filed", extra={"NAME": "loud"}, date_of_birth={"day": 9})
+    rows = ingest_exploded(archives_frame(spark, [answer(1, [text])]), str(tmp_path)).rows
+    assert tuple(rows.select("name", "Name_2", "NAME_3", "birth_day").first()) == ("filed", "shown", "loud", 9)
 
 
 def test_exploded_ingest_refuses_a_shared_leaf_name(spark, tmp_path):

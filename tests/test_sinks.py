@@ -21,7 +21,11 @@ EVE = date(2026, 1, 5)
 
 
 def test_csv_is_quoted_only_where_needed(spark, tmp_path):
-    rows = [(DAY, "007", 'Café "Nord", Ltd', True, date(2020, 2, 29)), (DAY, "#8", "", False, DAY), (DAY, "", " a\\b ", False, DAY)]
+    rows = [
+        (DAY, "007", 'Café "Nord", Ltd', True, date(2020, 2, 29)),
+        (DAY, "#8", "", False, DAY),
+        (DAY, "", " a\\b ", False, DAY),
+    ]
     table = spark.createDataFrame(rows, "snapshot_date date, number string, name string, ceased boolean, day date")
     write_csv(table.coalesce(1), str(tmp_path))
     (file,) = tmp_path.glob("snapshot_date=2026-01-06/*.csv")
@@ -33,7 +37,8 @@ def test_csv_is_quoted_only_where_needed(spark, tmp_path):
     )
 
 
-awkward_text = st.text('a",\\\n\r\t #\0é\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5) | st.sampled_from(["NULL", "\\N", '""'])
+null_words = st.sampled_from(["NULL", "\\N", '""'])
+awkward_text = st.text('a",\\\n\r\t #\0é\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5) | null_words
 
 
 @given(st.lists(st.tuples(awkward_text, awkward_text), min_size=200, max_size=200))

@@ -77,13 +77,15 @@ def test_each_archive_is_landed_and_exploded_once(spark, messy_dir, tmp_path):
 def test_a_running_stream_picks_up_new_files(spark, messy_dir, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(messy_dir, inbox, 0)
-    job = start_completion(stream_table(spark, str(inbox), "snapshot_lines"), str(tmp_path / "output"), every="1 second")
+    lines = stream_table(spark, str(inbox), "snapshot_lines")
+    job = start_completion(lines, str(tmp_path / "output"), every="1 second")
     try:
         for delivery in range(1, DELIVERIES):
             job.query.processAllAvailable()
             staging = tmp_path / f"staging-{delivery}"
             deliver(messy_dir, staging, delivery)
-            (staging / f"snapshot_lines.parquet/{delivery}.parquet").rename(inbox / f"snapshot_lines.parquet/{delivery}.parquet")
+            file = f"snapshot_lines.parquet/{delivery}.parquet"
+            (staging / file).rename(inbox / file)
         job.query.processAllAvailable()
     finally:
         job.query.stop()

@@ -109,7 +109,8 @@ def test_defaults_fill_only_what_is_missing(spark):
     (row,) = rows_of(curate(valid_records(lines_frame(spark, [text]))))
     assert len(row) == 27
     assert None not in row.values()
-    assert (row["name"], row["kind"], row["etag"], row["link"]) == ("", "No data provided", " padded ", "No data provided")
+    assert (row["name"], row["etag"]) == ("", " padded ")
+    assert row["kind"] == row["link"] == "No data provided"
     assert (row["ceased"], row["ceased_on"], row["notified_on"]) == (False, date(2019, 3, 5), date(1970, 1, 1))
     assert (row["birth_month"], row["birth_year"]) == (13, 0)
 
