@@ -48,15 +48,17 @@ def field_paths(lines: DataFrame, by: Sequence[str], enter_lists: bool) -> DataF
 def discover_schema(lines: DataFrame, declared: StructType | None = None, max_fields: int = MAX_FIELDS) -> StructType:
     """The schema that holds every field of the JSON objects in `line_text`.
 
-    Fields of `declared` are always present and keep their type, so one odd value cannot change a known column.
-    Where lines disagree about another field, a list wins over an object, an object over a plain value, and text
-    over numbers and flags.
+    Fields of `declared` keep their type, so one odd value cannot change a known column, and are present even if no
+    line has them, unless they have moved to another object. Where lines disagree about another field, a list wins
+    over an object, an object over a plain value, and text over numbers and flags.
     """
     typed_keys = _per_shape(lambda shape: list(set(_walk(shape, enter_lists=True))), keys=_TEXTS, json_type=pa.string())
     fields = _count_shapes(lines, by=[]).select(F.inline(typed_keys)).distinct().take(max_fields + 1)
     if len(fields) > max_fields:
         raise ValueError(f"The lines hold more than {max_fields} different fields; declare a schema for them.")
-    return _struct_type([(tuple(row["keys"]), row["json_type"]) for row in fields], declared or StructType())
+    found = [(tuple(row["keys"]), row["json_type"]) for row in fields]
+    outside_lists = {keys for keys, _ in found if None not in keys}
+    return _struct_type(found, _without_moved(declared or StructType(), outside_lists))
 
 
 def _count_shapes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -101,6 +103,19 @@ def _types_by_path(shape: str, enter_lists: bool) -> list[tuple[str, list[str]]]
     return [(path, sorted(found)) for path, found in types.items()]
 
 
+def _without_moved(declared: StructType, seen: set[Keys], parent: Keys = ()) -> StructType:
+    """`declared` without the leaves that were seen only elsewhere, and without the structs this empties."""
+    names_seen, kept = {keys[-1] for keys in seen}, StructType()
+    for field in declared:
+        keys = (*parent, field.name)
+        if not isinstance(field.dataType, StructType):
+            if keys in seen or field.name not in names_seen:
+                kept.add(field)
+        elif inner := _without_moved(field.dataType, seen, keys):
+            kept.add(field.name, inner)
+    return kept
+
+
 def _struct_type(found: Iterable[tuple[Keys, str]], declared: StructType) -> StructType:
     """The struct for the values `found` below an object, whose keys are relative to that object."""
     children = defaultdict(list)

@@ -98,11 +98,11 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, admit: Column | None
         extended = paths.join(edges, F.col("node") == F.col("source")).where(F.lit(True) if admit is None else admit)
         return nearest(extended.withColumns({"node": F.col("target"), "depth": F.col("depth") + 1}))
 
-    reached, depth = [stage(nearest(seeds.withColumn("depth", F.lit(0))))], 0
-    while not (frontier := reached[-1].where(F.col("depth") == depth)).isEmpty():
-        reached.append(stage(nearest(union_all([*reached, _follow(frontier, hop)])).where(F.col("depth") > depth)))
+    reached, depth = stage(nearest(seeds.withColumn("depth", F.lit(0)))), 0
+    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
+        reached = stage(nearest(reached.unionByName(_follow(frontier, hop))))
         depth += HOPS_PER_PASS
-    return union_all(reached)
+    return reached
 
 
 def cycles(edges: DataFrame) -> DataFrame:

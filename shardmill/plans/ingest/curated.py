@@ -62,8 +62,8 @@ def curate_shards(
     Shards in `landed` are not fetched again, but they are curated again. The rows of shards that earlier runs
     ingested stay; see `acquire_shards`.
     """
-    archives = acquire_shards(shards, publisher, root, landed, folders)
-    return ingest_curated(archives, root, [*BY_DATE, *folders]).ledger.where(F.col("action").isNotNull())
+    archives, fetches = acquire_shards(shards, publisher, root, landed, folders)
+    return fetches.join(ingest_curated(archives, root, [*BY_DATE, *folders]).ledger, list(SHARD_KEY))
 
 
 def ingest_curated_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

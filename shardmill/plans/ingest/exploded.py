@@ -107,10 +107,9 @@ def explode_shards(
     Shards in `landed` are not fetched again. The rows of shards that earlier runs ingested stay; see
     `acquire_shards`.
     """
-    archives = acquire_shards(shards, publisher, root, landed, folders)
-    rows, ledger = ingest_exploded(archives.drop("action"), root, within_day=folders)
-    requested = archives.where(F.col("action").isNotNull()).select(*SHARD_KEY, "action")
-    return with_outcome(ledger, rows, SHARD_KEY).join(requested, list(SHARD_KEY))
+    archives, fetches = acquire_shards(shards, publisher, root, landed, folders)
+    rows, ledger = ingest_exploded(archives, root, within_day=folders)
+    return fetches.join(with_outcome(ledger, rows, SHARD_KEY), list(SHARD_KEY))
 
 
 def with_outcome(ledger: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,43 +96,45 @@ def list_landed(shards: DataFrame, root: str) -> DataFrame:
     return list_files(shards.select("feed_id", day_prefix("snapshot_date").alias("prefix")), root)
 
 
+class Acquired(NamedTuple):
+    """The `archives` to ingest, and in `fetches` each requested shard's `action` and `fetch_error`.
+
+    The action is `reused`, `fetched` or `unavailable`.
+    """
+
+    archives: DataFrame
+    fetches: DataFrame
+
+
 def acquire_shards(
     shards: DataFrame,
     publisher: Publisher,
     root: str,
     landed: DataFrame | None = None,
     folders: Sequence[str] = PER_FEED,
-) -> DataFrame:
-    """Fetch and land the shards, and return the archives to ingest, as rows for `sources.archives`.
+) -> Acquired:
+    """Fetch and land the shards.
 
     `landed` lists files that need no fetching, once each, by `feed_id` and `object_key` and with their `path` or
-    `content`. A requested shard's `action` is `reused`, `fetched` or `unavailable`.
+    `content`.
 
     Rewriting an output folder must not lose what earlier runs put there. So a shard that cannot be fetched is reused
-    if it was landed before, and the other landed shards of the same `folders` come along with a null `action`.
+    if it was landed before, and the archives include the other landed shards of the same `folders`.
     """
     shards = stage(shards.select(*SHARD_KEY, "file_name", "url", "object_key"))
-    if not exists(shards.sparkSession, root):
-        return _fetch_or_reuse(shards, publisher, root, landed)
-    earlier = _landed_archives(shards, root).join(shards, ["snapshot_date", *folders], "left_semi")
-    falls_back = (F.col("action") == "unavailable") & F.col("earlier_path").isNotNull()
-    return (
-        _fetch_or_reuse(shards, publisher, root, landed)
-        .join(earlier.withColumnRenamed("path", "earlier_path"), [*SHARD_KEY, "file_name"], "full")
-        .withColumn("action", F.when(falls_back, "reused").otherwise(F.col("action")))
-        .withColumn("path", F.coalesce("path", "earlier_path"))
-        .drop("earlier_path")
-    )
-
-
-def _landed_archives(shards: DataFrame, root: str) -> DataFrame:
-    return (
-        list_landed(shards, root)
-        .withColumn("file_name", F.substring_index("object_key", "/", -1))
-        .withColumns({"snapshot_date": archive_date("file_name"), "shard": archive_shard("file_name")})
-        .where(F.col("object_key") == zone_key("snapshot_date", "file_name"))
-        .select(*SHARD_KEY, "file_name", "path")
-    )
+    is_first_run = not exists(shards.sparkSession, root)
+    found = _fetch_or_reuse(shards, publisher, root, landed)
+    if not is_first_run:
+        earlier = _landed_archives(shards, root).join(shards, ["snapshot_date", *folders], "left_semi")
+        falls_back = (F.col("action") == "unavailable") & F.col("earlier_path").isNotNull()
+        found = (
+            found.join(earlier.withColumnRenamed("path", "earlier_path"), [*SHARD_KEY, "file_name"], "full")
+            .withColumn("action", F.when(falls_back, "reused").otherwise(F.col("action")))
+            .withColumn("path", F.coalesce("path", "earlier_path"))
+            .drop("earlier_path")
+        )
+    fetches = found.where(F.col("action").isNotNull()).select(*SHARD_KEY, "action", "fetch_error")
+    return Acquired(found.drop("action", "fetch_error"), fetches)
 
 
 def _fetch_or_reuse(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None) -> DataFrame:
@@ -141,12 +144,22 @@ def _fetch_or_reuse(shards: DataFrame, publisher: Publisher, root: str, landed:
         reused = stage(shards.join(stored, list(FILE_KEY)))
         pending = not_landed(shards, reused)
         parts.append(reused.withColumn("action", F.lit("reused")))
-    receipts = publisher.fetch(pending, root).select(*SHARD_KEY, "path")
+    receipts = publisher.fetch(pending, root).select(*SHARD_KEY, "path", F.col("error").alias("fetch_error"))
     action = F.when(F.col("path").isNull(), "unavailable").otherwise("fetched")
     parts.append(pending.join(receipts, list(SHARD_KEY), "left").withColumn("action", action))
     return union_all(parts).drop("url", "object_key")
 
 
+def _landed_archives(shards: DataFrame, root: str) -> DataFrame:
+    return (
+        list_landed(shards, root)
+        .withColumn("file_name", F.substring_index("object_key", "/", -1))
+        .withColumns({"snapshot_date": archive_date("file_name"), "shard": archive_shard("file_name")})
+        .where(F.col("object_key") == zone_key("snapshot_date", "file_name"))
+        .select(*SHARD_KEY, "file_name", "path")
+    )
+
+
 def land_answers(answers: DataFrame, root: str) -> DataFrame:
     """Land every answer that delivered a file, sound or not, and return the receipts by `archive_id`.
 

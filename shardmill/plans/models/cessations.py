@@ -49,7 +49,7 @@ def _with_features(active: DataFrame) -> DataFrame:
             F.col("kind") == "corporate",
             F.col("residence") != F.col("home"),
             F.col("at_address") >= _CROWDED_ADDRESS_ENTRIES,
-            F.log("at_address"),
+            F.floor(F.log2("at_address")),
         ]
     )
     described = lookup(lookup(active, at_address, ["snapshot_date", "address"]), home, "snapshot_date")
@@ -65,7 +65,7 @@ def forecast_cessations(records: DataFrame, as_of: date) -> DataFrame:
     active = stage(_with_features(known.where("active")))
     outcomes = known.select("snapshot_date", "link", (~F.col("active")).alias("label"))
     examples = active.withColumn("snapshot_date", next_snapshot(snapshot_dates(known)))
-    probability = fit_probability(stage(examples.join(outcomes, ["snapshot_date", "link"])), _PRIOR_STRENGTH)
+    probability = fit_probability(examples.join(outcomes, ["snapshot_date", "link"]), _PRIOR_STRENGTH)
     return active.where(F.col("snapshot_date") == date_literal(as_of)).select(
         "link", "company_number", probability.alias("cease_probability")
     )

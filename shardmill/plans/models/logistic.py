@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardmill.scratch import stage
+
 
 def feature_array(features: Sequence[Column]) -> Column:
     """Numbers and conditions as the `features` column. What is unknown counts as 0."""
@@ -16,13 +18,18 @@ def feature_array(features: Sequence[Column]) -> Column:
 def fit_probability(examples: DataFrame, prior_strength: float = 1.0) -> Column:
     """Fit a logistic regression of the boolean `label` on `features`, and return it as an expression over `features`.
 
+    Equal examples are merged into one weighted row. The jobs' features take few values, so the examples are read
+    once and the optimizer iterates over a small table, in a fixed order that makes the fit repeatable.
+
     `prior_strength` pulls the weights toward zero, and matters less the more examples there are. Without examples of
     both outcomes there is nothing to fit, and every row gets the smoothed rate of those there are.
     """
-    total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
-    if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
-    training = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
-    model = LogisticRegression(regParam=prior_strength / total, tol=1e-4).fit(training)
+    merged = stage(examples.groupBy("features", "label").count().sortWithinPartitions("features", "label"))
+    counts = dict(merged.groupBy("label").sum("count").collect())
+    total = sum(counts.values())
+    if len(counts) < 2:
+        return F.lit((counts.get(True, 0) + 1) / (total + 2))
+    training = merged.withColumns({"features": array_to_vector("features"), "label": F.col("label").cast("double")})
+    model = LogisticRegression(regParam=prior_strength / total, weightCol="count", tol=1e-4).fit(training)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -12,6 +12,8 @@ from shardmill.sources.tables import read_records
 
 FEATURES = ("log_entries", "active_share", "individual_share", "corporate_share", "appoint_share")
 
+_MAX_SHARE_PER_ROW = 0.0001
+
 
 def company_profiles(records: DataFrame) -> DataFrame:
     """The `FEATURES` of each company in the latest snapshot."""
@@ -34,23 +36,23 @@ def company_profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 8, starts: int = 2) -> DataFrame:
-    """Add `cluster`, from the best of several runs of k-means.
+def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+    """Add `cluster`, from k-means.
 
     Most companies share a few profiles, so the model is fitted on the distinct ones, weighted by their companies.
+    Spark ignores weights when it picks the first centres, so a common profile is split into several lighter rows.
     """
     vector = array_to_vector(F.array(*FEATURES))
     profiles = stage(profiles)
-    points = stage(profiles.groupBy(*FEATURES).agg(F.count("*").alias("companies")))
-    if points.isEmpty():
+    points = stage(profiles.groupBy(*FEATURES).agg(F.count("*").alias("companies")).sortWithinPartitions(*FEATURES))
+    companies = profiles.count()
+    if not companies:
         return profiles.withColumn("cluster", F.lit(0))
-    points = points.withColumn("features", vector)
-    models = (
-        KMeans(k=clusters, seed=seed, weightCol="companies", predictionCol="cluster", tol=0.01).fit(points)
-        for seed in range(starts)
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", vector)).drop("features")
+    rows = F.ceil(F.col("companies") / companies / _MAX_SHARE_PER_ROW).cast("int")
+    weight = F.explode(F.array_repeat(F.col("companies") / rows, rows))
+    points = points.select(vector.alias("features"), weight.alias("weight"))
+    model = KMeans(k=clusters, seed=seed, initSteps=4, weightCol="weight", predictionCol="cluster").fit(points)
+    return model.transform(profiles.withColumn("features", vector)).drop("features")
 
 
 def cluster_company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

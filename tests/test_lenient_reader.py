@@ -88,6 +88,12 @@ def test_declared_fields_keep_their_type_and_place(spark):
     assert schema.simpleString() == "struct<number:string,data:struct<absent:string,added:bigint>>"
 
 
+def test_a_declared_field_that_has_moved_is_not_kept_twice(spark):
+    declared = StructType.fromDDL("old struct<due_on: string>, absent string")
+    schema = discover_schema(texts_frame(spark, ['{"new":{"due_on":"2026-01-06"}}']), declared)
+    assert schema.simpleString() == "struct<absent:string,new:struct<due_on:string>>"
+
+
 def test_keys_used_as_data_are_refused(spark):
     with pytest.raises(ValueError, match="more than 5 different fields"):
         discover_schema(texts_frame(spark, [json.dumps({f"id{number}": 1}) for number in range(9)]), max_fields=5)
