@@ -42,10 +42,14 @@ def integer_text(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text)
 
 
+def code_points(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three code points."""
     # Splitting once keeps this linear; `substring` would walk the text from its start for every run.
-    letters = F.array(F.regexp_extract_all(text, F.lit("(?s)."), 0))
+    letters = F.array(code_points(text))
 
     def runs(each: Column) -> Column:
         return F.transform(each, lambda letter, at: F.concat(letter, F.get(each, at + 1), F.get(each, at + 2)))

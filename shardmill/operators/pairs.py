@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardmill.functions.text import fingerprint
+from shardmill.functions.text import code_points
 from shardmill.operators.joins import lookup
 from shardmill.scratch import stage
 
@@ -15,6 +15,7 @@ _MAX_SIZE_FOR_TRIPLES = 48
 _MAX_SIZE_FOR_PAIRS = 256
 
 _MEMBERS_PER_TILE = 1_000
+_STRIDE = 64
 
 
 def one_edit_links(spellings: DataFrame) -> DataFrame:
@@ -25,18 +26,47 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     alphabet, however large the block.
     """
     crowded = spellings.groupBy("block").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
-    head, tail = F.left("text", "cut"), F.substr("text", F.col("cut") + F.col("gap") + 1)
+    first = F.min("id").over(Window.partitionBy("block", "head", "tail"))
     return (
-        lookup(spellings, crowded, "block", "left_semi")
-        .withColumn("gap", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .where(F.col("cut") + F.col("gap") <= F.length("text"))
-        .select("id", fingerprint(F.to_json(F.struct("block", head, tail))).alias("outline"))
-        .select(F.col("id").alias("source"), F.min("id").over(Window.partitionBy("outline")).alias("target"))
+        _heads_and_tails(lookup(spellings, crowded, "block", "left_semi"))
+        .select(F.col("id").alias("source"), first.alias("target"))
         .where(F.col("source") != F.col("target"))
     )
 
 
+def _heads_and_tails(spellings: DataFrame) -> DataFrame:
+    """Hashes of the `head` and `tail` of each text, for every place and for gaps of no and one character.
+
+    Hashing each from scratch would take quadratic time on a long text. So whole strides from either end are hashed
+    once, and each place adds only the letters beyond its last whole stride.
+    """
+    strides = F.sequence(F.lit(0), F.length("text"), F.lit(_STRIDE))
+    prepared = spellings.select(
+        "id",
+        "block",
+        code_points("text").alias("letters"),
+        F.transform(strides, lambda length: F.xxhash64(F.left("text", length))).alias("heads"),
+        F.transform(strides, lambda length: F.xxhash64(F.right("text", length))).alias("tails"),
+    )
+    size, before, after = F.size("letters"), F.col("before"), F.col("after")
+
+    def hashed(whole_strides: str, length: Column, rest_from: Column) -> Column:
+        rest = F.slice("letters", rest_from + 1, length % _STRIDE)
+        return F.xxhash64(F.get(whole_strides, (length / _STRIDE).cast("int")), rest)
+
+    return (
+        prepared.withColumn("before", F.explode(F.sequence(F.lit(0), size)))
+        .withColumn("after", F.explode(F.array(size - before, size - before - 1)))
+        .where(after >= 0)
+        .select(
+            "id",
+            "block",
+            hashed("heads", before, before - before % _STRIDE).alias("head"),
+            hashed("tails", after, size - after).alias("tail"),
+        )
+    )
+
+
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """The `left` and `right` `id`s of all pairs whose distinct `tokens` reach a Jaccard `similarity` of `threshold`.
 

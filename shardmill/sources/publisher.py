@@ -44,10 +44,11 @@ class RecordedPublisher:
 
 def with_content(files: DataFrame, answers: DataFrame) -> DataFrame:
     """The files that have an answer with a body, and that `content`. Of several, the latest success counts."""
-    preference = F.struct(is_served(), "served_at", "archive_id").alias("preference")
-    bodies = answers.where(F.col("content").isNotNull()).select("feed_id", "file_name", "content", preference)
-    matched = files.join(bodies, ["feed_id", "file_name"])
-    return matched.groupBy(*files.columns).agg(F.max_by("content", "preference").alias("content"))
+    key = ["feed_id", "file_name"]
+    best = F.max_by("content", F.struct(is_served(), "served_at", "archive_id"))
+    bodies = answers.where(F.col("content").isNotNull()).groupBy(*key).agg(best.alias("content"))
+    # When the files are few, Spark runs this semi join ahead of the aggregate, and other bodies are never shuffled.
+    return files.join(bodies.join(files.select(*key), key, "left_semi"), key)
 
 
 @dataclass(frozen=True)
