@@ -7,7 +7,7 @@ from shardmill.functions.text import fingerprint
 from shardmill.operators.reshape import flatten_structs, list_columns
 from shardmill.operators.snapshots import flat_records, successive_entries
 from shardmill.schema import quoted
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.partitioned import read_partitions, write_partitions
 from shardmill.sources.tables import read_records
 
@@ -72,7 +72,7 @@ def find_changed_fields(records: DataFrame) -> DataFrame:
 
 def deduplicate_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one record per entry in each snapshot, and show where the copies disagreed."""
-    path = f"{output or new_folder(spark, 'deduplicated')}/deduplicated_records"
+    path = f"{output_folder(spark, output)}/deduplicated_records"
     kept = deduplicate(read_records(spark, data_dir))
     write_partitions(kept, path)
     link = F.col("data.links.self").alias("link")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shardmill.operators.clean import parse_dates
 from shardmill.operators.snapshots import latest_entries, snapshot_dates
 from shardmill.plans.ingest.lines import admit_lines
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.keyed_table import KeyedTable
 from shardmill.sources.tables import read_lines, read_records
 
@@ -62,7 +62,7 @@ def with_action(current: DataFrame) -> DataFrame:
 
 def merge_current_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the arrived lines, date by date, into the stored table of current entries, and return that table."""
-    output = output or new_folder(spark, "current")
+    output = output_folder(spark, output)
     table = current_table(spark, f"{output}/current_entries")
     seed_current(table, read_records(spark, data_dir))
     records = admit_lines(read_lines(spark, data_dir), output)

@@ -10,7 +10,7 @@ from shardmill.functions.text import fingerprint
 from shardmill.operators.clean import curate
 from shardmill.operators.records import drop_blank_lines, valid_records
 from shardmill.operators.snapshots import next_snapshot, snapshot_dates
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.partitioned import BY_DATE, read_replaced_rows, replace_rows
 from shardmill.sources.tables import read_table
 
@@ -49,5 +49,5 @@ def load_increments(lines: DataFrame, path: str, days: Sequence[date] | None = N
 
 def incremental_line_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Curate only the lines that are new in each day's full snapshot."""
-    path = f"{output or new_folder(spark, 'increments')}/curated_increments"
+    path = f"{output_folder(spark, output)}/curated_increments"
     return load_increments(read_table(spark, data_dir, "snapshot_lines"), path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardmill.operators.snapshots import entries, flat_records, next_snapshot, snapshot_dates
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.keyed_table import KeyedTable
 from shardmill.sources.tables import read_records
 
@@ -91,6 +91,6 @@ def _date_number(day: date) -> int:
 
 def record_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build or extend the history table of every entry, and return it."""
-    table = history_table(spark, f"{output or new_folder(spark, 'history')}/entry_versions")
+    table = history_table(spark, f"{output_folder(spark, output)}/entry_versions")
     update_history(table, read_records(spark, data_dir))
     return table.read()

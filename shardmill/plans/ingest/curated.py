@@ -14,7 +14,7 @@ from shardmill.operators.clean import curate
 from shardmill.operators.records import is_rejected, is_valid, parse_records
 from shardmill.plans.ingest.landing import FILE_KEY, PER_FEED, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.plans.ingest.lines import quarantine
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
 from shardmill.sources.csv_files import write_csv
 from shardmill.sources.partitioned import BY_DATE, replace_rows
@@ -68,7 +68,7 @@ def curate_shards(
 
 def ingest_curated_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the downloaded archives into the curated CSV table, and return its rows with the line each came from."""
-    rows = ingest_curated(read_downloads(spark, data_dir), output or new_folder(spark, "curated")).rows
+    rows = ingest_curated(read_downloads(spark, data_dir), output_folder(spark, output)).rows
     return rows.select("archive_id", "line_no", *rows.drop("archive_id", "line_no", "feed_id", "file_name").columns)
 
 
@@ -80,5 +80,5 @@ def resume_curated_ingest(spark: SparkSession, data_dir: str, output: str | None
     # The listing has no bytes, but a landed file is a copy of the publisher's answer of the same name.
     bodies = with_content(listed.withColumn("file_name", F.substring_index("object_key", "/", -1)), answers)
     landed = listed.join(bodies, list(FILE_KEY), "left")
-    ledger = curate_shards(shards, RecordedPublisher(answers), output or new_folder(spark, "resumed"), landed)
+    ledger = curate_shards(shards, RecordedPublisher(answers), output_folder(spark, output), landed)
     return ledger.select(*SHARD_KEY, "action", "curated_rows", "rejected_lines")

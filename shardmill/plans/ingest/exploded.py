@@ -20,7 +20,7 @@ from shardmill.operators.reshape import explode_arrays
 from shardmill.operators.snapshots import snapshot_dates
 from shardmill.plans.ingest.landing import PER_FEED, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.schema import INTEGER_FIELDS, PUBLISHED_RECORD
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
 from shardmill.sources.json_lines import nested_records
 from shardmill.sources.partitioned import BY_DATE, read_processed, replace_rows, write_processed
@@ -126,7 +126,7 @@ def _status() -> Column:
 
 def ingest_exploded_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the downloaded archives into the exploded Parquet table, and return its stable columns."""
-    rows = ingest_exploded(read_downloads(spark, data_dir), output or new_folder(spark, "exploded")).rows
+    rows = ingest_exploded(read_downloads(spark, data_dir), output_folder(spark, output)).rows
     return rows.withColumn("birth_year_8bit", F.col("birth_year").try_cast("tinyint")).select(*STABLE_COLUMNS)
 
 
@@ -134,6 +134,6 @@ def ingest_requested_snapshots(spark: SparkSession, data_dir: str, output: str |
     """Run the daily job over all requested shards, and report each as done, failed or unavailable."""
     shards = requested_shards(read_table(spark, data_dir, "ingest_requests"))
     publisher = RecordedPublisher(read_table(spark, data_dir, "shard_archives"))
-    outcomes = explode_shards(shards, publisher, output or new_folder(spark, "requested"))
+    outcomes = explode_shards(shards, publisher, output_folder(spark, output))
     raw_key = F.when(F.col("status") != "unavailable", zone_key("snapshot_date", "file_name"))
     return outcomes.select(*SHARD_KEY, "status", raw_key.alias("raw_key"), "record_count", "row_count")

@@ -12,7 +12,7 @@ from shardmill.functions.dates import utc_date
 from shardmill.functions.naming import archive_date, archive_name, archive_shard, day_prefix, with_extension, zone_key
 from shardmill.operators.joins import union_all
 from shardmill.schema import SHARDS_PER_SNAPSHOT
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.publisher import Publisher, is_served
 from shardmill.sources.raw_zone import land_files, list_files
 from shardmill.sources.tables import STREAM_SCHEMAS, read_table
@@ -195,7 +195,7 @@ def pending_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every published archive byte for byte in the raw zone, and give its key, size and checksum."""
     answers = read_table(spark, data_dir, "shard_archives")
-    receipts = land_answers(answers, output or new_folder(spark, "landing"))
+    receipts = land_answers(answers, output_folder(spark, output))
     status = F.when(F.col("sha256").isNull(), "failed").otherwise("landed")
     return (
         answers.select("archive_id", "feed_id")

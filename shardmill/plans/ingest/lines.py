@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardmill.operators.clean import curate, restore_nulls
 from shardmill.operators.records import is_valid, parse_records, rejected_lines, valid_records
 from shardmill.schema import CURATED_COLUMNS, LIST_COLUMNS, UNCURATED_COLUMNS
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.csv_files import read_csv, write_csv
 from shardmill.sources.partitioned import BY_DATE, read_replaced_rows, replace_rows
 from shardmill.sources.tables import read_lines
@@ -49,7 +49,7 @@ def curate_with_lists(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def curate_snapshot_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the clean, null-free control table of the unzipped snapshots, and quarantine the rejected lines."""
-    records = admit_lines(read_lines(spark, data_dir), output or new_folder(spark, "curated-lines"))
+    records = admit_lines(read_lines(spark, data_dir), output_folder(spark, output))
     return curate(records, keep=["line_id", "snapshot_date"])
 
 
@@ -60,7 +60,7 @@ def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every line the strict reader refuses, with its origin, reason and text."""
-    return quarantine(parse_records(read_lines(spark, data_dir)), output or new_folder(spark, "rejects"))
+    return quarantine(parse_records(read_lines(spark, data_dir)), output_folder(spark, output))
 
 
 def recover_bad_date_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def curate_with_list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_curated_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the curated table as CSV and load it back, typed and with nulls in place of the defaults."""
-    path = f"{output or new_folder(spark, 'curated-export')}/curated"
+    path = f"{output_folder(spark, output)}/curated"
     curated = curate(valid_records(read_lines(spark, data_dir)), keep=BY_DATE)
     write_csv(curated, path)
     return restore_nulls(read_csv(spark, path, curated.schema))

@@ -12,7 +12,7 @@ from shardmill.operators.joins import union_all
 from shardmill.operators.reshape import explode_arrays, flatten_structs, normalize, split_lists
 from shardmill.operators.snapshots import snapshot_dates
 from shardmill.schema import BIRTH_NAMES, DATE_FIELDS, INTEGER_FIELDS
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.partitioned import read_partitions, read_processed, write_partitions, write_processed
 from shardmill.sources.tables import read_records
 
@@ -80,7 +80,7 @@ def cast_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_processed_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load past snapshots into the processed zone, reload the latest day, and summarize what the zone holds."""
-    records, root = read_records(spark, data_dir), output or new_folder(spark, "backfill")
+    records, root = read_records(spark, data_dir), output_folder(spark, output)
     schema = load_processed(records, root)
     if dates := snapshot_dates(records):
         load_processed(records, root, dates[-1])
@@ -89,6 +89,6 @@ def backfill_processed_zone(spark: SparkSession, data_dir: str, output: str | No
 
 def split_record_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the records as a flat table and one child table per list, and return the child tables together."""
-    tables = write_record_tables(read_records(spark, data_dir), output or new_folder(spark, "record-tables"))
+    tables = write_record_tables(read_records(spark, data_dir), output_folder(spark, output))
     children = union_all(table.withColumn("list_name", F.lit(name)) for name, table in tables.items())
     return children.select("record_id", "list_name", "position", "element", *EXEMPTION_DATES)

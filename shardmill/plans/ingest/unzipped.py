@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.functions.naming import with_extension
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.archives import origin_columns, unzip_lines
 from shardmill.sources.partitioned import BY_DATE, replace_rows
 from shardmill.sources.tables import read_downloads
@@ -21,5 +21,5 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
 
 def read_archive_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unzip every member of every downloaded archive into numbered lines."""
-    lines = unpack_archives(read_downloads(spark, data_dir), output or new_folder(spark, "unzipped"))
+    lines = unpack_archives(read_downloads(spark, data_dir), output_folder(spark, output))
     return lines.select("archive_id", "member_no", "member_name", "is_named", "line_no", "raw_line")

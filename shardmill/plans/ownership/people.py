@@ -21,7 +21,11 @@ def direct_control(records: DataFrame) -> DataFrame:
 def find_ultimate_controllers(control: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each company with every person who controls it or a company above it, by the shortest way."""
     seeds = control.selectExpr("person_key AS origin", "company_number AS node", "company_number AS via_company")
-    return shortest_distances(seeds, holdings).selectExpr(
+    # Most companies neither hold nor are held, and need not pass through the search.
+    in_graph = holdings.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    searched = shortest_distances(lookup(seeds, in_graph, "node", "left_semi"), holdings)
+    standalone = lookup(seeds, in_graph, "node", "left_anti").distinct().withColumn("depth", F.lit(0))
+    return searched.unionByName(standalone).selectExpr(
         "node AS company_number", "origin AS person_key", "depth", "via_company"
     )
 

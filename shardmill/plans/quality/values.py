@@ -13,24 +13,21 @@ from shardmill.sources.tables import read_lines, read_records
 def measure_defaults(records: DataFrame) -> DataFrame:
     """Per date and curated column: how often it is filled in, filed as the default itself, or filed empty."""
     columns = [name for name in CURATED_COLUMNS if name != "company_number"]
-    cells = [
+    rows = F.count("*").alias("row_count")
+    counts = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.isnull(name).alias("defaulted"),
-            (F.col(name) == default_value(name)).alias("lookalike"),
-            (F.col(name).cast("string") == "").alias("empty"),
+            rows,
+            F.count_if(F.isnull(name)).alias("defaulted_count"),
+            F.count_if(F.col(name) == default_value(name)).alias("lookalike_count"),
+            F.count_if(F.octet_length(name) == 0).alias("empty_count"),
         )
         for name in columns
     ]
     return (
-        records.select("snapshot_date", F.inline(F.array(*cells)))
-        .groupBy("snapshot_date", "column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("defaulted").alias("defaulted_count"),
-            F.count_if("lookalike").alias("lookalike_count"),
-            F.count_if("empty").alias("empty_count"),
-        )
+        records.groupBy("snapshot_date")
+        .agg(F.array(*counts).alias("counts"))
+        .select("snapshot_date", F.inline("counts"))
         .withColumn("defaulted_share", F.col("defaulted_count") / F.col("row_count"))
     )
 

@@ -9,7 +9,7 @@ from shardmill.functions.control import person_key
 from shardmill.functions.text import compact
 from shardmill.operators.snapshots import flat_records
 from shardmill.plans.reports.timelines import spells
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.partitioned import read_partitions, write_partitions
 from shardmill.sources.tables import read_records
 
@@ -95,7 +95,7 @@ def find_frequent_values(records: DataFrame, min_share: float = 0.005) -> DataFr
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the companies, entries, people and postal codes of each snapshot, and of all together."""
-    path = f"{output or new_folder(spark, 'sketches')}/snapshot_sketches"
+    path = f"{output_folder(spark, output)}/snapshot_sketches"
     fresh = sketch_snapshots(read_records(spark, data_dir))
     write_partitions(fresh, path)
     sketches = read_partitions(spark, path, fresh.schema)

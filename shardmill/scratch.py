@@ -5,6 +5,7 @@ size, so later joins broadcast it only when it is small.
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.storage import temporary_folder
 
+_log = logging.getLogger(__name__)
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -39,6 +41,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job keeps its tables: in `output`, or else in a new folder whose name is logged."""
+    if output:
+        return output
+    folder = new_folder(spark, "output")
+    _log.info("No output folder was given; writing tables to %s", folder)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends. Results must be written or collected before that."""

@@ -6,11 +6,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shardmill.operators.joins import union_all
 from shardmill.storage import child_names, exists
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<content>full|changes)-[0-9a-f]{32}")
@@ -24,7 +22,7 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, for one writer at a time.
+    """A table with one row per non-null key, for one writer at a time.
 
     An upsert writes its rows to a new folder, which counts once Spark has marked it complete. Nothing is ever
     overwritten, so a stop at any point leaves the earlier table readable. After `max_changes` folders of changes
@@ -78,8 +76,9 @@ class KeyedTable:
         return layers
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        stacked = union_all(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        return stacked.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+        """Each layer without the keys of newer ones. While the changes are small, the full table is not shuffled."""
+        rows, newer_keys = layers[0], layers[0].select(*self.keys)
+        for layer in layers[1:]:
+            rows = rows.unionByName(layer.join(newer_keys, list(self.keys), "left_anti"))
+            newer_keys = newer_keys.union(layer.select(*self.keys))
+        return rows

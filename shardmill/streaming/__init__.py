@@ -4,6 +4,6 @@ Each `start_*` function takes streams and an output folder and returns a running
 folder, it goes on where it stopped and loses or doubles nothing. The entry points of `(spark, data_dir)` work off
 what has arrived so far and return the result.
 
-Shards can come days late and still count, so no job sets a watermark. State is kept per entry, hour or shard
-instead, never per line, and grows with the register and not with the number of snapshots.
+Shards can come days late and still count, so no job sets a watermark and state is never evicted. It is kept small
+instead: one row per entry, version, hour or shard, and never one per line.
 """

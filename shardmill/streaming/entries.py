@@ -8,7 +8,7 @@ from shardmill.operators.clean import curate
 from shardmill.operators.records import valid_records
 from shardmill.operators.snapshots import latest_entries
 from shardmill.plans.history.current import ENTRY_VALUES
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.tables import read_records, stream_lines
 from shardmill.streaming.running import StreamJob, first_sightings, start_appending, start_upserting
 
@@ -49,15 +49,15 @@ def start_cessation_alerts(lines: DataFrame, records: DataFrame, output: str, ev
 
 def stream_upsert_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the latest version of every entry up to date from arriving lines."""
-    return start_latest_entries(stream_lines(spark, data_dir), output or new_folder(spark, "stream")).finish()
+    return start_latest_entries(stream_lines(spark, data_dir), output_folder(spark, output)).finish()
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass on each version of an entry once, although every daily snapshot repeats nearly all of them."""
-    return start_distinct_versions(stream_lines(spark, data_dir), output or new_folder(spark, "stream")).finish()
+    return start_distinct_versions(stream_lines(spark, data_dir), output_folder(spark, output)).finish()
 
 
 def stream_cessation_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when an arriving line shows that a controller known as active has ceased."""
     lines, records = stream_lines(spark, data_dir), read_records(spark, data_dir)
-    return start_cessation_alerts(lines, records, output or new_folder(spark, "stream")).finish()
+    return start_cessation_alerts(lines, records, output_folder(spark, output)).finish()

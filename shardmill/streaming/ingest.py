@@ -11,7 +11,7 @@ from shardmill.plans.ingest.exploded import accept_lines, explode_lines, with_ou
 from shardmill.plans.ingest.landing import land_answers
 from shardmill.plans.ingest.lines import LINE_ORIGIN
 from shardmill.schema import PUBLISHED_RECORD
-from shardmill.scratch import new_folder, stage
+from shardmill.scratch import output_folder, stage
 from shardmill.sources.partitioned import BY_DATE, read_partitions, read_processed, write_processed
 from shardmill.sources.publisher import is_served
 from shardmill.sources.tables import stream_lines, stream_table
@@ -59,10 +59,10 @@ def start_exploding(answers: DataFrame, output: str, every: str | None = None) -
 
 def stream_curate_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Curate lines as they arrive, appending each valid one exactly once to the dated curated table."""
-    return start_curating(stream_lines(spark, data_dir), output or new_folder(spark, "stream")).finish()
+    return start_curating(stream_lines(spark, data_dir), output_folder(spark, output)).finish()
 
 
 def stream_ingest_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land, unzip and explode each archive as soon as it appears, and keep a ledger of outcomes."""
-    job = start_exploding(stream_table(spark, data_dir, "shard_archives"), output or new_folder(spark, "stream"))
+    job = start_exploding(stream_table(spark, data_dir, "shard_archives"), output_folder(spark, output))
     return job.finish().drop("file_name", "problem")

@@ -7,7 +7,7 @@ from shardmill.operators.joins import union_all
 from shardmill.operators.records import line_counts, parse_records
 from shardmill.plans.ingest.landing import expand_requests
 from shardmill.schema import SHARDS_PER_SNAPSHOT
-from shardmill.scratch import new_folder
+from shardmill.scratch import output_folder
 from shardmill.sources.tables import HTTP_OK, stream_lines, stream_table
 from shardmill.streaming.running import StreamJob, start_appending, start_upserting
 
@@ -85,16 +85,16 @@ def _settle(log: DataFrame) -> DataFrame:
 
 def stream_hourly_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the share of rejected lines per feed and hour while shards arrive."""
-    return start_hourly_rejects(stream_lines(spark, data_dir), output or new_folder(spark, "stream")).finish()
+    return start_hourly_rejects(stream_lines(spark, data_dir), output_folder(spark, output)).finish()
 
 
 def stream_snapshot_completion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell when all shards of a snapshot have arrived, and which are still missing."""
     lines = stream_table(spark, data_dir, "snapshot_lines")
-    return start_completion(lines, output or new_folder(spark, "stream")).finish()
+    return start_completion(lines, output_folder(spark, output)).finish()
 
 
 def stream_request_fulfilment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match requested shards with the publisher's answers as both arrive, and flag those not served in time."""
     requests, answers = (stream_table(spark, data_dir, name) for name in ("ingest_requests", "shard_archives"))
-    return start_fulfilment(requests, answers, output or new_folder(spark, "stream")).finish()
+    return start_fulfilment(requests, answers, output_folder(spark, output)).finish()

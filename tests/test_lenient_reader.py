@@ -12,7 +12,7 @@ from shardmill.functions.json_text import is_json_object, json_shape
 from shardmill.operators.discovery import discover_schema
 from shardmill.sources.json_lines import nested_records, read_json_lines, read_text_lines
 from tests.support.compare import rows_of
-from tests.test_strict_reader import damaged_lines
+from tests.support.damaged_lines import damaged_lines
 
 tricky_text = st.text('ab1":,[]\\ é', max_size=5)
 numbers = st.integers(-(2**65), 2**65) | st.sampled_from([0, 10**17, 2**63 - 1, 2**63, 12.5, 1e30])

@@ -16,6 +16,7 @@ from shardmill.schema import PUBLISHED_RECORD, STRICT_RECORD
 from shardmill.sources.tables import read_lines
 from tests.support import plain_python as plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.damaged_lines import SOUND_LINE, USUAL_LINE, damaged_lines
 from tests.support.tables import line, lines_frame
 
 VERDICTS = r"""
@@ -69,22 +70,6 @@ bad_date {"company_number":"1","data":{"notified_on":"2016-04-06\n"}}
 bad_date {"company_number":"1","data":{"ceased_on":""}}
 """
 
-SOUND_LINE = line(
-    name='Café "Nord"',
-    ceased=True,
-    ceased_on="2020-2-29",
-    natures_of_control=["votes", "votes"],
-    date_of_birth={"month": 7, "year": 1975},
-    links={"self": "/c/1"},
-)
-
-
-USUAL_LINE = (
-    '{"company_number":"00000001","data":{"address":{"premises":"1","region":"Café"},"ceased":true,'
-    '"date_of_birth":{"month":7,"year":1975},"exemptions":[{"exempt_from":"x"}],"kind":null,'
-    '"natures_of_control":["votes","a,b"],"notified_on":"2020-2-29"}}'
-)
-
 
 def verdicts_of(spark, texts):
     return [row.verdict for row in parse_records(lines_frame(spark, texts)).orderBy("line_id").collect()]
@@ -134,16 +119,6 @@ def test_types_without_a_strict_reading_are_refused(spark):
         parse_records(lines_frame(spark, []), StructType.fromDDL("at timestamp"))
 
 
-@st.composite
-def damaged_lines(draw):
-    text = draw(st.sampled_from([SOUND_LINE, USUAL_LINE]))
-    for _ in range(draw(st.integers(0, 2))):
-        start = draw(st.integers(0, len(text)))
-        patch = draw(st.sampled_from([*'{}[]",:\\ \t0179.-e', "", "null", "true", '"":']))
-        text = text[:start] + patch + text[start + draw(st.integers(0, 3)) :]
-    return text
-
-
 @given(st.lists(damaged_lines(), min_size=300, max_size=300))
 def test_randomly_damaged_lines_are_judged_as_in_plain_python(spark, texts):
     assert verdicts_of(spark, texts) == [plain.verdict(text) for text in texts]
