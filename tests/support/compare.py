@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shardmill.statements import statement
@@ -28,16 +29,19 @@ def statement_rows(name: str, data_dir: str) -> list[dict[str, Any]]:
     return query_rows(statement(name), data_dir)
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping[str, Any]], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: Iterable[Mapping[str, Any]], tolerance: float = 1e-9
+) -> None:
     """The same rows equally often, in any order. Floats may differ by the relative `tolerance`."""
-    expected = list(expected)
-    assert all(set(row) == set(actual.columns) for row in expected[:1]), (actual.columns, list(expected[0]))
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    columns, expected = table.column_names, list(expected)
+    assert all(set(row) == set(columns) for row in expected[:1]), (columns, list(expected[0]))
 
     def in_order(rows: Iterable[Mapping[str, Any]]) -> list[list[Any]]:
-        cells = [[_comparable(row[name]) for name in actual.columns] for row in rows]
+        cells = [[_comparable(row[name]) for name in columns] for row in rows]
         return sorted(cells, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
 
-    got, wanted = in_order(rows_of(actual)), in_order(expected)
+    got, wanted = in_order(table.to_pylist()), in_order(expected)
     for got_row, wanted_row in zip(got, wanted, strict=False):
         assert all(_same(*pair, tolerance) for pair in zip(got_row, wanted_row, strict=True)), (got_row, wanted_row)
     assert len(got) == len(wanted)

@@ -1,18 +1,19 @@
 import pytest
 
 from shardmill.catalog import jobs
+from tests.support.background import run_selected_jobs
 from tests.support.tables import SCHEMAS, write_table
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         write_table(folder, name, [])
-    return str(folder)
+    yield from run_selected_jobs(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", sorted(jobs()))
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result(results, name):
     expected = [("all", 0, 0, 0, 0, 0)] if name == "approx_distinct_counts" else []
-    assert list(map(tuple, jobs()[name](spark, empty_dir).collect())) == expected
+    assert [tuple(row.values()) for row in results[name].result().to_pylist()] == expected
