@@ -15,7 +15,7 @@ from shardmill.schema import SHARDS_PER_SNAPSHOT
 from shardmill.scratch import output_folder, stage
 from shardmill.sources.publisher import Publisher, is_served
 from shardmill.sources.raw_zone import land_files, list_files
-from shardmill.sources.tables import STREAM_SCHEMAS, read_table
+from shardmill.sources.tables import DECLARED_SCHEMAS, read_table
 from shardmill.storage import exists
 
 SHARD_KEY = ("feed_id", "snapshot_date", "shard")
@@ -40,7 +40,7 @@ def make_requests(
         (number, feed_id, base_url, day, shard, shard, now)
         for number, (day, shard) in enumerate(product(dates, shards), start=1)
     ]
-    return spark.createDataFrame(rows, STREAM_SCHEMAS["ingest_requests"])
+    return spark.createDataFrame(rows, DECLARED_SCHEMAS["ingest_requests"])
 
 
 def expand_requests(requests: DataFrame, total: int = SHARDS_PER_SNAPSHOT) -> DataFrame:

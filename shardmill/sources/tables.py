@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardmill.storage import is_file
+
 HTTP_OK = 200
 
 # Streams cannot infer a schema, so the tables that arrive continuously declare theirs.
-STREAM_SCHEMAS = {
+DECLARED_SCHEMAS = {
     "snapshot_lines": (
         "line_id bigint, feed_id bigint, snapshot_date date, shard int, line_no bigint,"
         " received_at timestamp, raw_line string"
@@ -25,7 +27,7 @@ _BATCH_BYTES_PER_CORE = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(STREAM_SCHEMAS[name]) if name in STREAM_SCHEMAS else spark.read
+    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -46,13 +48,14 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off in batches sized to the cluster."""
+    path = f"{data_dir}/{name}.parquet"
     return (
-        spark.readStream.schema(STREAM_SCHEMAS[name])
+        spark.readStream.schema(DECLARED_SCHEMAS[name])
         .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         # By default a file is ignored if it was modified over a week before the newest one.
         .option("maxFileAge", "36500d")
-        # A plain path must be a folder, whereas a pattern matches a single file too.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+        # A stream takes a single file only in the form of a pattern.
+        .parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)
     )
 
 

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     filesystem, location = _hadoop(spark, folder)

@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
         # Far from UTC and not a whole hour, so that a result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

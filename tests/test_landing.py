@@ -1,17 +1,20 @@
 """Fetching, landing and unzipping files. The addresses and broken archives here are made up for the tests."""
 
 import hashlib
+import os
 from datetime import timedelta
 from io import BytesIO
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from shardmill.plans.ingest.landing import land_answers, list_landed, make_requests, not_landed, requested_shards
 from shardmill.sources.archives import list_archives, spread_lines, unzip_lines
 from shardmill.sources.publisher import RecordedPublisher, WebPublisher
+from shardmill.sources.raw_zone import transfer_files
 from tests.support.tables import DAY, NOON, answer, archives_frame, frame, shard_name, zipped
 
 RAW_DAY = "raw/year=2026/month=01/day=06"
@@ -48,6 +51,19 @@ def test_the_latest_of_several_answers_is_landed(spark, tmp_path):
     assert list(files_under(tmp_path).values()) == [b"1", b"1"]
 
 
+def test_a_worker_that_dies_in_the_middle_of_a_file_leaves_no_trace(spark, tmp_path):
+    def chunks(content):
+        yield content[:2]
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        yield content[2:]
+
+    files = spark.createDataFrame([(1, "raw/a.zip", b"whole")], "feed_id long, object_key string, content binary")
+    receipts = transfer_files(files, str(tmp_path), "content", lambda content, save: save(chunks(content)))
+    assert [row.size_bytes for row in receipts.collect()] == [5]
+    assert files_under(tmp_path) == {"feed=1/raw/a.zip": b"whole"}
+
+
 def test_a_file_name_cannot_leave_the_zone(spark, tmp_path):
     answers = frame(spark, "shard_archives", [answer(1, [], file_name="../../../../../../outside.zip")])
     with pytest.raises(PythonException, match="must stay inside"):

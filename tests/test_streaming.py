@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shardmill.catalog import jobs
-from shardmill.sources.partitioned import read_processed
-from shardmill.sources.tables import stream_table
+from shardmill.sources.partitioned import read_processed, write_partitions
+from shardmill.sources.tables import read_table, stream_table
 from shardmill.streaming.ingest import stream_curate_lines, stream_ingest_archives
 from shardmill.streaming.monitors import start_completion
 from tests.support.compare import assert_same_rows, rows_of, statement_rows
@@ -74,6 +74,11 @@ def test_each_archive_is_landed_and_exploded_once(spark, messy_dir, tmp_path):
     assert len(list(tmp_path.rglob("*.zip"))) == sum(row["status"] != "unavailable" for row in expected)
 
 
+def test_a_table_partitioned_by_date_can_be_streamed(spark, messy_dir, tmp_path):
+    write_partitions(read_table(spark, messy_dir, "snapshot_lines"), str(tmp_path / "snapshot_lines.parquet"))
+    assert_same_rows(stream_curate_lines(spark, str(tmp_path)), statement_rows("stream_curate_lines", messy_dir))
+
+
 def test_a_running_stream_picks_up_new_files(spark, messy_dir, tmp_path):
     inbox = tmp_path / "inbox"
     deliver(messy_dir, inbox, 0)
