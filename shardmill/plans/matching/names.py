@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shardmill.functions.control import birth_text, person_key, person_name
 from shardmill.functions.text import compact, fingerprint, folded, trigrams
-from shardmill.operators.graphs import connected_components
+from shardmill.operators.graph.components import connected_components
 from shardmill.operators.joins import lookup
 from shardmill.operators.pairs import one_edit_links, similar_sets
 from shardmill.operators.snapshots import flat_records

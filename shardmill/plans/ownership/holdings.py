@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.functions.control import parent_number, share_floor
-from shardmill.operators.graphs import (
-    connected_components,
-    cycles,
-    nodes_of,
-    page_rank,
-    path_totals,
-    shortest_distances,
-)
+from shardmill.operators.graph.components import connected_components
+from shardmill.operators.graph.edges import nodes_of
+from shardmill.operators.graph.paths import cycles, path_totals, shortest_distances
+from shardmill.operators.graph.rank import page_rank
 from shardmill.operators.joins import lookup
 from shardmill.operators.snapshots import active_records
 from shardmill.scratch import stage

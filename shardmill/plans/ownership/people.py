@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.functions.control import person_key
-from shardmill.operators.graphs import connected_components, shortest_distances
+from shardmill.operators.graph.components import connected_components
+from shardmill.operators.graph.paths import shortest_distances
 from shardmill.operators.joins import lookup
 from shardmill.operators.pairs import pairs_sharing_groups
 from shardmill.operators.snapshots import active_records

@@ -7,7 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from shardmill.operators.graphs import connected_components, cycles, page_rank, path_totals, shortest_distances
+from shardmill.operators.graph.components import connected_components
+from shardmill.operators.graph.paths import cycles, path_totals, shortest_distances
+from shardmill.operators.graph.rank import page_rank
 from shardmill.scratch import stage
 
 
@@ -51,6 +53,14 @@ def groups(labelled):
 TANGLE = random_edges(1, 60, 80) | ring("r", 11) | {("r0003", "n1"), ("self", "self")}
 
 
+@pytest.fixture
+def long_hops(request, monkeypatch):
+    """If true, searches double their hops from the start, which they otherwise do only in very deep graphs."""
+    if request.param:
+        monkeypatch.setattr("shardmill.operators.graph.paths.USUAL_DEPTH", 0)
+        monkeypatch.setattr("shardmill.operators.graph.paths.HOPS_PER_PASS", 2)
+
+
 def test_components_of_a_tangle_a_long_chain_and_a_hub(spark):
     edges = random_edges(2, 300, 200) | chain("c", 1_000) | {("hub", f"s{number}") for number in range(500)}
     both_ways = {pair for edge in edges if edge[0] != edge[1] for pair in (edge, edge[::-1])}
@@ -63,8 +73,8 @@ def test_components_of_a_tangle_a_long_chain_and_a_hub(spark):
 
 
 def test_distances_take_the_smallest_seed_among_the_nearest(spark):
-    edges = TANGLE | chain("c", 13)
-    starts = ["r0000", "n2", "n3", "c0000", "alone"]
+    edges = TANGLE | chain("c", 130) | chain("b", 29) | {("b0029", "c0030"), ("c0040", "c0043")}
+    starts = ["r0000", "n2", "n3", "b0000", "c0000", "alone"]
     seeds = spark.createDataFrame([(0, start, start) for start in starts], "origin int, node string, via string")
     ways = defaultdict(list)
     for start in starts:
@@ -74,8 +84,10 @@ def test_distances_take_the_smallest_seed_among_the_nearest(spark):
     assert sorted((row.node, row.depth, row.via) for row in found) == sorted((node, *min(ways[node])) for node in ways)
 
 
-@pytest.mark.parametrize("edges", [TANGLE, random_edges(3, 25, 70)])
-def test_rings_and_their_shortest_loops(spark, edges):
+@pytest.mark.parametrize(
+    ("edges", "long_hops"), [(TANGLE, False), (TANGLE, True), (random_edges(3, 25, 70), False)], indirect=["long_hops"]
+)
+def test_rings_and_their_shortest_loops(spark, edges, long_hops):
     reach = {node: distances_from(node, edges) for edge in edges for node in edge}
     loops = defaultdict(list)
     for source, target in edges:
@@ -94,8 +106,12 @@ def test_a_ring_through_a_hub_is_not_searched_from_every_member(spark):
     assert list(map(tuple, summary)) == [("hub", 3, 2 * petals + 1)]
 
 
-@pytest.mark.parametrize("edges", [TANGLE, random_edges(4, 7, 30)])
-def test_path_totals_match_listing_every_path(spark, edges):
+@pytest.mark.parametrize(
+    ("edges", "long_hops"),
+    [(TANGLE, False), (TANGLE | chain("c", 6) | {("c0006", "r0001")}, True), (random_edges(4, 7, 30), False)],
+    indirect=["long_hops"],
+)
+def test_path_totals_match_listing_every_path(spark, edges, long_hops):
     lengths, paths = defaultdict(list), [(node,) for node in {source for source, _ in edges}]
     for path in paths:
         for source, target in edges:
