@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of tables")
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="where a job that stores tables keeps them")
+    run.add_argument("--output", help="where a job that stores tables keeps them; without it, they are discarded")
     run.add_argument("--save", help="a new folder for the result as Parquet; without it, the first rows are shown")
 
     ingest = commands.add_parser("ingest", help="download, land and ingest snapshots")

@@ -97,13 +97,13 @@ def cycles(edges: DataFrame) -> DataFrame:
     rank = F.struct((F.col("incoming") + F.col("outgoing")).alias("degree"), F.xxhash64("node").alias("hash"), "node")
     inner = nodes_of(edges).where((F.col("incoming") > 0) & (F.col("outgoing") > 0)).select("node", rank.alias("rank"))
 
-    def directed(forwards: bool, start: str, end: str) -> Column:
-        ends = (F.struct(F.lit(forwards).alias("forwards"), F.col(name).alias("rank")) for name in (start, end))
-        return F.struct(*(value.alias(name) for value, name in zip(ends, ("source", "target"), strict=True)))
+    def copy_of(end: str, forwards: bool) -> Column:
+        return F.struct(F.lit(forwards).alias("forwards"), F.col(end).alias("rank"))
 
+    # The graph is laid beside its mirror image, so that a single search goes both ways.
+    ends = copy_of("source", True), copy_of("target", True), copy_of("target", False), copy_of("source", False)
     ranked = relabel(edges.where(~is_loop).select("source", "target"), inner.hint("rebalance"), "rank")
-    both_directions = F.array(directed(True, "source", "target"), directed(False, "target", "source"))
-    ways = stage(ranked.select(F.inline(both_directions)))
+    ways = stage(ranked.select(F.stack(F.lit(2), *ends).alias("source", "target")))
     seeds = ways.where(F.col("target") < F.col("source")).selectExpr("source AS origin", "source AS node")
     there_and_back = (
         shortest_distances(seeds, ways, below_origin=True)
@@ -122,8 +122,9 @@ def cycles(edges: DataFrame) -> DataFrame:
 
 
 def path_totals(edges: DataFrame) -> DataFrame:
-    """Over the paths from `origin` to `node` that visit no node twice: their number (`paths`), the sum of the products
-    of their edges' `weight`, and the length of the shortest (`depth`).
+    """Totals over the paths from each `origin` to each `node` that visit no node twice.
+
+    `paths` is their number, `weight` the sum of the products of their edges' weights, and `depth` the least length.
 
     Paths are counted, not listed. One that leaves a ring cannot come back to it, so a path needs to remember only
     its nodes within the current ring, and paths that agree on those are merged. Outside rings the work is therefore

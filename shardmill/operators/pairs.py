@@ -139,8 +139,9 @@ def _signatures(ordered: DataFrame, least_shared: Fraction, lengths: Callable[[C
 
 
 def pairs_sharing_groups(memberships: DataFrame) -> DataFrame:
-    """The pairs of `member`s, `left` before `right`, that are together in two or more `group`s, with the number of
-    those groups (`shared`) and the `first_group` of them.
+    """The pairs of `member`s, `left` before `right`, that are together in two or more `group`s.
+
+    `shared` counts those groups, and `first_group` is the smallest of them.
 
     Members meet only in groups other than their largest. Of the groups that a pair shares, at most one is the
     largest of either, so every wanted pair still meets, and one lookup per pair settles that last group. A huge

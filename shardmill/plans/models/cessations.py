@@ -72,7 +72,7 @@ def forecast_cessations(records: DataFrame, as_of: date) -> DataFrame:
 
 
 def predict_cessations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast cessations as of the snapshot before the latest, so that the latest can be used to judge the model."""
+    """Forecast cessations as of the snapshot before the latest, so that the latest shows how good the model is."""
     records = read_records(spark, data_dir)
     dates = snapshot_dates(records)
     return forecast_cessations(records, dates[-2] if len(dates) > 1 else date.min)

@@ -1,6 +1,6 @@
 """Which fields does the publisher send, and how does that change?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators.discovery import SCALAR_TYPES, field_paths
@@ -16,7 +16,7 @@ def describe_leaves(archives: DataFrame) -> DataFrame:
     lines = accept_lines(archives.select("archive_id", "snapshot_date", "file_name", "content")).lines
     types = F.array_intersect("json_types", F.lit(list(SCALAR_TYPES)))
 
-    def only(*allowed: str):
+    def only(*allowed: str) -> Column:
         return F.every(F.forall(types, lambda json_type: json_type.isin(*allowed)))
 
     leaf_type = (
