@@ -15,6 +15,7 @@ from shardmill.plans.ingest.curated import curate_shards, ingest_curated
 from shardmill.plans.ingest.exploded import explode_shards, ingest_exploded
 from shardmill.plans.ingest.landing import PER_FEED, PER_SHARD, list_landed, make_requests, requested_shards
 from shardmill.schema import CURATED_COLUMNS
+from shardmill.sources.archives import list_archives
 from shardmill.sources.partitioned import read_processed
 from shardmill.sources.publisher import RecordedPublisher
 from shardmill.sources.tables import read_lines, read_records
@@ -54,6 +55,13 @@ def test_curated_rerun_replaces_its_date(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).where("reason IS NOT NULL").count() == 0
 
 
+def test_a_folder_of_archives_can_be_curated(spark, tmp_path):
+    (tmp_path / shard_name(1)).write_bytes(answer(1, [line("from disk"), "no record"])["content"])
+    ledger = ingest_curated(list_archives(spark, str(tmp_path)), str(tmp_path / "output")).ledger
+    assert [(row.snapshot_date, row.curated_rows, row.rejected_lines) for row in ledger.collect()] == [(DAY, 1, 1)]
+    assert csv_companies(tmp_path) == ["from disk"]
+
+
 def test_exploded_ingest_keeps_rare_fields_and_other_days(spark, tmp_path):
     ingest_exploded(archives_frame(spark, [answer(1, [line("eve")], EVE), answer(1, [line("old")])]), str(tmp_path))
     ingest_exploded(archives_frame(spark, [answer(1, [line("new", extra={"tags": [1, 2]})])]), str(tmp_path))
