@@ -8,7 +8,7 @@ import atexit
 import logging
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -63,7 +63,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder and return the written table."""
-    spark = frame.sparkSession
+    return store(frame, new_folder(frame.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and remove the tables that it staged on the way."""
     path = new_folder(spark, "stage")
+    with scratch_scope(spark):
+        return store(compute(), path)
+
+
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as a new Parquet table and return that table."""
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -37,7 +37,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "snapshot_lines")
-    return _on_every_core(lines, lines.rdd.getNumPartitions())
+    return on_every_core(lines, lines.rdd.getNumPartitions())
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = read_table(spark, data_dir, "snapshot_lines").rdd.getNumPartitions()
-    return _on_every_core(stream_table(spark, data_dir, "snapshot_lines"), splits)
+    return on_every_core(stream_table(spark, data_dir, "snapshot_lines"), splits)
 
 
-def _on_every_core(lines: DataFrame, splits: int) -> DataFrame:
-    """Parsing a line costs far more than reading it, so a table too small to keep the cores busy is spread out."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if splits <= cores else lines
+def on_every_core(rows: DataFrame, splits: int, key: str = "line_id") -> DataFrame:
+    """Parsing text costs far more than reading it, so a table too small to keep the cores busy is spread out."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if splits <= cores else rows
