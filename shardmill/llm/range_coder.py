@@ -5,7 +5,7 @@ thousands of blocks side by side, one position at a time. A block is stored as
 
     crc32 of the rest | ids | alphabet bytes | code bytes | crc32 of the ids | alphabet | code
 
-with little-endian 32-bit numbers. The alphabet lists the block's distinct ids as deflated differences.
+with little-endian 32-bit numbers. The alphabet lists the block's distinct ids as compressed differences.
 """
 
 import struct
@@ -13,15 +13,18 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import zstandard
 
 BLOCK_IDS = 4096
 
 _HEADER, _HEADER_BYTES = "<5I", 20
-_TOTAL_BITS, _TRUST_BITS, _WORD_BITS = 24, 12, 32
+_TOTAL_BITS, _WORD_BITS = 24, 32
 _FULL_RANGE = 1 << 62
 _LOW_RANGE = _FULL_RANGE >> _WORD_BITS
-_MAX_TRUST = 3900
-_ORDER_2_SLOTS = 4096
+# At every position a weight loses a 32nd of itself. It gains an allowance, and of the reward the share that it added
+# to the symbol's probability. The two weights thus stay above zero, and together below 99% of all probability.
+_INERTIA, _ALLOWANCE, _REWARD = 5, 4_000, 510_000
+_ORDER_2_SLOTS, _PAIR_MULTIPLIER = 1024, 633
 _RECOUNTS = frozenset({64, 128, 256, 512, 1024, 2048})
 
 
@@ -29,82 +32,77 @@ class CorruptBlockError(ValueError):
     """Stored bytes, or the ids decoded from them, fail their checksum."""
 
 
-class _Successors:
-    """Predicts the symbol that last followed a context, and learns for each block how far to trust that."""
-
-    def __init__(self, contexts: int, blocks: int, inertia: int):
-        self._table, self._inertia = np.full(contexts, -1, np.int32), inertia
-        self._trust = np.full(blocks, 256, np.int32)
-
-    def predict(self, context: np.ndarray, mass: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol, or -1 for a new context, and its share of `mass`."""
-        self._context = context.astype(np.intp)
-        self._symbol = self._table.take(self._context)
-        self._seen = self._symbol >= 0
-        return self._symbol, (mass >> _TRUST_BITS) * self._trust * self._seen
-
-    def learn(self, symbol: np.ndarray) -> np.ndarray:
-        """Whether the prediction was right."""
-        hit = symbol == self._symbol
-        self._trust += (hit * np.int32(_MAX_TRUST) - self._trust >> self._inertia) * self._seen
-        self._table[self._context] = symbol
-        return hit
-
-
 class _Mixture:
-    """The models of many blocks: order-0 counts, plus a spike each for the order-1 and order-2 prediction.
+    """The models of many blocks, each over its own alphabet of symbols.
 
-    Symbols number the alphabets of all blocks in a row. Counts are brought up to date at `_RECOUNTS` only.
+    A symbol's probability is a weighted sum of three predictions. Orders 2 and 1 bet on the symbol that last followed
+    the previous two or one, and learn their weights by online expectation maximization. Order 0 shares out the rest
+    by the symbols' counts, which are brought up to date at `_RECOUNTS`.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
-        self._sizes = alphabet_sizes
-        self.first = (np.cumsum(alphabet_sizes) - alphabet_sizes).astype(np.int32)
-        self._counts = np.ones(alphabet_sizes.sum(), np.int32)
-        self._order_1 = _Successors(len(self._counts), len(self.first), inertia=5)
-        self._order_2 = _Successors(len(self.first) * _ORDER_2_SLOTS, len(self.first), inertia=3)
-        self._order_2_first = np.arange(len(self.first), dtype=np.int32) * _ORDER_2_SLOTS
-        self._previous, self._pair, self._carried = self.first, self._order_2_first, 0
+        blocks = len(alphabet_sizes)
+        self._sizes, self._first = alphabet_sizes, np.cumsum(alphabet_sizes) - alphabet_sizes
+        # Per symbol, in one cache line: its count, the counts below it, and its last successor.
+        self._symbols = np.ones((alphabet_sizes.sum(), 4), np.int16)
+        self._symbols[:, 2] = 0
+        self._after_pair = np.zeros(blocks * _ORDER_2_SLOTS, np.int16)
+        self._pair = self._first_pair = np.arange(blocks) * _ORDER_2_SLOTS
+        self._previous, self._carried = self._first, np.zeros(blocks, np.int16)
+        # Row 0 is order 2 and row 1 is order 1.
+        self._predicted = np.zeros((2, blocks), np.int16)
+        self._weights = np.full((2, blocks), _ALLOWANCE << _INERTIA, np.int32)
         self._recent, self._position = [], 0
         self._sum_counts()
-
-    def predict(self) -> None:
-        """Share the probability mass for the next position."""
-        by_2, mass_2 = self._order_2.predict(self._pair, 1 << _TOTAL_BITS)
-        rest = (1 << _TOTAL_BITS) - mass_2
-        by_1, mass_1 = self._order_1.predict(self._previous, rest)
-        self._spikes, self._per_count = (by_1, mass_1, by_2, mass_2), (rest - mass_1) // self._totals
+        self._share_rest()
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds `point`: take out the spikes below it and look up the count it lands on."""
-        by_1, mass_1, by_2, mass_2 = self._spikes
-        start_1 = self._below.take(by_1) * self._per_count + mass_2 * (by_2 <= by_1)
-        start_2 = self._below.take(by_2) * self._per_count + mass_1 * (by_1 < by_2)
-        spikes = np.minimum(np.maximum(point - start_1, 0), mass_1) + np.minimum(np.maximum(point - start_2, 0), mass_2)
+        """The symbol whose interval holds `point`: take out the bets below it, and see whose count it lands on."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        return self._owners.take(np.minimum((point - spikes) // self._per_count + self._bases, self._tops))
+            symbols = (np.arange(len(self._symbols)) - np.repeat(self._first, self._sizes)).astype(np.int16)
+            self._owners = np.repeat(symbols, self._symbols[:, 0])
+        below = self._symbols.take(4 * (self._first + self._predicted) + 1)
+        beyond = point - below * self._per_count
+        order_2_first = self._predicted[0] <= self._predicted[1]
+        beyond[0] -= self._weights[1] * ~order_2_first
+        beyond[1] -= self._weights[0] * order_2_first
+        bets = np.minimum(np.maximum(beyond, 0), self._weights)
+        count = ((point - bets[0] - bets[1]) / self._per_count).astype(np.intp)
+        return self._owners.take(np.minimum(count + self._bases, self._tops))
 
     def consume(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of the symbol's interval. The model then moves on."""
-        by_1, mass_1, by_2, mass_2 = self._spikes
-        start = self._below.take(symbol) * self._per_count + mass_1 * (by_1 < symbol) + mass_2 * (by_2 < symbol)
-        spikes = mass_1 * self._order_1.learn(symbol) + mass_2 * self._order_2.learn(symbol)
-        width = self._counts.take(symbol) * self._per_count + spikes
-        local = symbol - self.first
-        self._pair = (self._carried + local & _ORDER_2_SLOTS - 1) + self._order_2_first
-        self._previous, self._carried = symbol, local * 2531
+        """The start and width of the symbol's interval. The model then learns from it."""
+        self._symbols[:, 2][self._previous] = symbol
+        self._after_pair[self._pair] = symbol
+        self._previous = self._first + symbol
+        count, below, successor, _ = self._symbols.take(self._previous, axis=0).T
+        won, lower = self._weights * (self._predicted == symbol), self._weights * (self._predicted < symbol)
+        start, width = below * self._per_count + lower[0] + lower[1], count * self._per_count + won[0] + won[1]
+
+        self._weights += (won * (_REWARD / width)).astype(np.int32) + (_ALLOWANCE - (self._weights >> _INERTIA))
+        self._pair = self._first_pair + (self._carried + symbol & _ORDER_2_SLOTS - 1)
+        self._predicted[0], self._predicted[1] = self._after_pair.take(self._pair), successor
+        self._carried = symbol * _PAIR_MULTIPLIER
         self._recent.append(symbol)
         self._position += 1
         if self._position in _RECOUNTS:
-            self._counts += np.bincount(np.concatenate(self._recent), minlength=len(self._counts))
+            self._count_recent()
             self._sum_counts()
+        self._share_rest()
         return start, width
 
+    def _share_rest(self) -> None:
+        self._per_count = (((1 << _TOTAL_BITS) - self._weights[0] - self._weights[1]) / self._totals).astype(np.int32)
+
+    def _count_recent(self) -> None:
+        recent = zip(np.ascontiguousarray(np.array(self._recent).T), self._sizes, strict=True)
+        self._symbols[:, 0] += np.concatenate([np.bincount(symbols, minlength=size) for symbols, size in recent])
+
     def _sum_counts(self) -> None:
-        below = np.cumsum(self._counts, dtype=np.int32) - self._counts
-        self._bases, self._totals = below[self.first], (self._sizes + self._position).astype(np.int32)
-        self._below, self._tops = below - np.repeat(self._bases, self._sizes), self._bases + self._totals - 1
+        below = np.cumsum(self._symbols[:, 0]) - self._symbols[:, 0]
+        self._bases, self._totals = below[self._first], (self._sizes + self._position).astype(float)
+        self._symbols[:, 1] = below - np.repeat(self._bases, self._sizes)
+        self._tops = self._bases + self._sizes + self._position - 1
         self._recent, self._owners = [], None
 
 
@@ -119,10 +117,10 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         places[alphabets[-1]] = np.arange(len(alphabets[-1]))
         row[: len(block)] = places[block]
     codes = _encode(_Mixture(np.array([len(alphabet) for alphabet in alphabets])), np.ascontiguousarray(symbols.T))
-    stored = []
+    stored, compress = [], zstandard.ZstdCompressor(level=1).compress
     for block, alphabet, code in zip(blocks, alphabets, codes, strict=True):
         gaps = np.diff(alphabet, prepend=alphabet.dtype.type(0)).view(np.uint8).reshape(-1, 4)
-        listed = zlib.compress(gaps.T.tobytes(), 1)
+        listed = compress(gaps.T.tobytes())
         body = struct.pack("<4I", len(block), len(listed), len(code), zlib.crc32(block)) + listed + code
         stored.append(struct.pack("<I", zlib.crc32(body)) + body)
     return stored
@@ -143,8 +141,9 @@ def split_blocks(data: memoryview) -> Iterator[memoryview]:
 def decode_blocks(stored: Sequence[bytes | memoryview]) -> Iterator[np.ndarray]:
     """The ids of each of the given blocks, of which there is at least one."""
     headers, alphabets, codes = [struct.unpack_from(_HEADER, block)[1:] for block in stored], [], []
+    decompress = zstandard.ZstdDecompressor().decompress
     for block, (_, listed_bytes, code_bytes, _) in zip(stored, headers, strict=True):
-        gaps = np.frombuffer(zlib.decompress(block[-listed_bytes - code_bytes : -code_bytes]), np.uint8).reshape(4, -1)
+        gaps = np.frombuffer(decompress(block[-listed_bytes - code_bytes : -code_bytes]), np.uint8).reshape(4, -1)
         alphabets.append(np.cumsum(np.frombuffer(gaps.T.tobytes(), "<u4"), dtype="<u4"))
         codes.append(block[-code_bytes:])
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
@@ -162,8 +161,7 @@ def _encode(model: _Mixture, symbols: np.ndarray) -> Iterator[bytes]:
     ranges, added = np.full(blocks, _FULL_RANGE), np.zeros(blocks, np.int64)
     addends, slots = np.zeros((len(symbols) + 1) * blocks, np.int64), np.arange(blocks)
     for position in symbols:
-        model.predict()
-        start, width = model.consume(position + model.first)
+        start, width = model.consume(position)
         unit = ranges >> _TOTAL_BITS
         added += unit * start
         ranges = unit * width
@@ -187,11 +185,9 @@ def _decode(model: _Mixture, codes: Sequence[bytes | memoryview], length: int) -
     values = words[slots - 2].astype(np.int64) << _WORD_BITS | words[slots - 1]
     ranges, symbols = np.full(len(codes), _FULL_RANGE), np.empty((length, len(codes)), np.int16)
     for position in symbols:
-        model.predict()
         unit = ranges >> _TOTAL_BITS
-        symbol = model.symbol_at((values // unit).astype(np.int32))
-        start, width = model.consume(symbol)
-        position[:] = symbol - model.first
+        position[:] = model.symbol_at((values.view(np.uint64) // unit.view(np.uint64)).astype(np.int32))
+        start, width = model.consume(position)
         ranges = unit * width
         values = np.minimum(values - unit * start, ranges - 1)
         (low,) = (ranges < _LOW_RANGE).nonzero()

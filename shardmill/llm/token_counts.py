@@ -15,6 +15,7 @@ from shardmill.llm.tasks import PerWorker, binary_runs, distinct_values, text_sl
 from shardmill.llm.transducers import SPACE, SPLIT_PATTERN, Alphabet, Merger, Splitter
 
 _WINDOW_CHARACTERS = 3 << 20
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 500_000, 16
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -46,6 +47,7 @@ class TokenCounter:
         self._alphabet = Alphabet(Tokenizer.from_str(definition))
         self._splitter = Splitter()
         self._merger = Merger(parts["model"]["merges"], parts["model"]["end_of_word_suffix"])
+        self._counted: dict[bytes, int] = {}
 
     def count(self, texts: list[str]) -> np.ndarray:
         plain, added = zip(*(self._added.subn(" ", text) for text in texts), strict=True)
@@ -65,9 +67,17 @@ class TokenCounter:
         starts, visible = self._splitter.piece_starts(classes), classes != SPACE
         bounds = np.flatnonzero(np.append(starts[visible], True))
         pieces, places = distinct_values(binary_runs(points[visible], bounds))
-        tokens = np.array([self._merger.count(piece.decode("utf-32-le").encode()) for piece in pieces], np.int64)
+        if len(self._counted) > _REMEMBERED_PIECES:
+            self._counted.clear()
+        tokens = np.array([self._counted.get(piece) or self._count_piece(piece) for piece in pieces], np.int64)
         return np.flatnonzero(starts), tokens[places]
 
+    def _count_piece(self, points: bytes) -> int:
+        tokens = self._merger.count(points.decode("utf-32-le").encode())
+        if len(points) <= 4 * _LONGEST_REMEMBERED:
+            self._counted[points] = tokens
+        return tokens
+
 
 def _check_kind(parts: dict) -> None:
     normalizers = [step["type"] for step in (parts["normalizer"] or {}).get("normalizers", [])]

@@ -1,25 +1,31 @@
 """Token ids of whole texts, exactly as the `tokenizers` library gives them.
 
-A corpus repeats its words, so texts are cut where no token can cross and the library sees each word only once.
+A corpus repeats its words, so texts are cut where no token can cross and the library sees only the new words.
 """
 
+import json
 import os
 import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shardmill.llm.tasks import binary_runs, distinct_values, flat_bytes
+from shardmill.llm.tasks import binary_runs, flat_bytes
+
+# The cache has 2**22 slots of one word each, for words of up to 15 bytes and 7 ids.
+_CACHE_BITS, _KEY_BYTES, _CACHED_IDS = 22, 15, 7
+_LOW_BYTES = np.array([(1 << 8 * min(count, 8)) - 1 for count in range(_KEY_BYTES + 2)], np.uint64)
+_HIGH_BYTES = np.append(np.zeros(8, np.uint64), _LOW_BYTES[[*range(8), 7]])
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WORDS_PER_RUN, _RUNS_PER_CALL = 128, 1024
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 40
-_WORDS_PER_CALL = 4096
 _ASCII_SPACES = b" \t\n\v\f\r"
 # In UTF-8, every other white space character has one of these as its last byte but one.
 _WIDE_SPACE_MARKS = b"\x80\x81\x9a\xc2"
-_PROBE = "The cat's  hat, it is said,\n\n costs 1234.5  euros.\tÉtonnant: éh!! (New York) don't "
+_PROBE = "The cat's  hat, it is said,\n\n costs 1234.5  euros.\tÉtonnant: éh!! (New York) don't.\n"
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -35,48 +41,91 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.values()))
+        self._token_bytes = _token_bytes(json.loads(definition), vocabulary)
+        slot = [("low", "u8"), ("high", "u8"), ("count", self._id_type), ("ids", self._id_type, _CACHED_IDS)]
+        self._cache = np.zeros(1 << _CACHE_BITS, slot)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _cut_table("".join(added).encode())
         probe = " ".join([_PROBE, *added, _PROBE])
         if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
-            self._cuts[:] = False
+            self._cuts[:], self._token_bytes, self._cache = False, None, np.zeros_like(self._cache)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text's followed by `end_id`, and the bounds of each text's ids."""
+        """The 32-bit ids of all texts in a row, each text's followed by `end_id`, and the bounds of each text's ids."""
         data, text_bounds = flat_bytes(texts)
-        word_bounds = self._word_bounds(data, text_bounds)
-        words, places = distinct_values(binary_runs(data, word_bounds))
-        id_bytes, id_bounds = flat_bytes(pa.array(self._ids_of(words), pa.large_binary()).take(places))
-        ids, bounds = id_bytes.view("<u4"), id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4
+        is_bound = self._may_cut(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        ids, id_bounds = self._encode_words(data, word_bounds)
+        ids, bounds = ids.astype("<u4"), id_bounds[np.searchsorted(word_bounds, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        after_wide = np.flatnonzero(is_bound[1:] & (data >= 0x80)) + 1
-        is_bound[after_wide[np.isin(data[after_wide - 2], list(_WIDE_SPACE_MARKS))]] = False
-        is_bound[text_bounds] = True
-        return np.flatnonzero(is_bound)
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = found[place]
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the latest arrivals make room.
-            for _ in range(len(self._known) - _CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        return found
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word ends before each byte, and after the last."""
+        may_cut = np.zeros(len(data) + 1, bool)
+        may_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        after_wide = np.flatnonzero(may_cut[1:] & (data >= 0x80)) + 1
+        may_cut[after_wide[np.isin(data[after_wide - 2], list(_WIDE_SPACE_MARKS))]] = False
+        return may_cut
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, high, slots = _keys(data, bounds)
+        cached = self._cache.take(slots)
+        missing = np.flatnonzero((cached["low"] != low) | (cached["high"] != high))
+        counts = cached["count"].astype(np.int64)
+        counts[missing] = 0
+        known_ids = cached["ids"][np.tri(_CACHED_IDS + 1, _CACHED_IDS, -1, bool).take(counts, axis=0)]
+
+        new_words = binary_runs(data, bounds).take(missing).dictionary_encode()
+        new_bytes, new_bounds = flat_bytes(binary_runs(*self._ask(new_words.dictionary)).take(new_words.indices))
+        new_ids, new_bounds = new_bytes.view(self._id_type), new_bounds // self._id_type.itemsize
+        new_counts = np.diff(new_bounds)
+        ids = np.insert(known_ids, np.repeat(np.cumsum(counts)[missing], new_counts), new_ids)
+        counts[missing] = new_counts
+
+        entries = np.empty(len(missing), self._cache.dtype)
+        entries["low"], entries["high"], entries["count"] = low[missing], high[missing], new_counts
+        entries["ids"] = np.pad(new_ids, (0, _CACHED_IDS))[new_bounds[:-1, None] + np.arange(_CACHED_IDS)]
+        fits = (new_counts <= _CACHED_IDS) & (bounds[missing + 1] - bounds[missing] <= _KEY_BYTES)
+        self._cache.put(slots[missing[fits]], entries.compress(fits))
+        return ids, np.append(0, np.cumsum(counts))
+
+    def _ask(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of the words, and their bounds. It is faster on runs of words, if those can be cut up."""
+        data, bounds = flat_bytes(words)
+        joins = self._may_cut(data)[bounds] & (self._token_bytes is not None)
+        joins[::_WORDS_PER_RUN] = False
+        runs = binary_runs(data, bounds[~joins]).to_numpy(zero_copy_only=False)
+        encoded = []
+        for first in range(0, len(runs), _RUNS_PER_CALL):
+            texts = [run.decode(errors="replace") for run in runs[first : first + _RUNS_PER_CALL]]
+            encoded += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), self._id_type)
+        if self._token_bytes is None:
+            return ids, np.cumsum([0, *map(len, encoded)])
+        return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+
+
+def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first 15 bytes and its length as two numbers, and its slot in the cache."""
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
+    starts, lengths = bounds[:-1], np.minimum(np.diff(bounds), _KEY_BYTES + 1)
+    low = eight_bytes[starts] & _LOW_BYTES.take(lengths)
+    high = eight_bytes[starts + 8] & _HIGH_BYTES.take(lengths) | lengths.view(np.uint64) << np.uint64(56)
+    mixed = (low ^ high * _MULTIPLIER) * _MULTIPLIER
+    return low, high, ((mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+
+
+def _token_bytes(parts: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is byte-level and keeps every byte as it is."""
+    splitter = parts["pre_tokenizer"] or {}
+    if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
 
 def _cut_table(added_tokens: bytes) -> np.ndarray:
