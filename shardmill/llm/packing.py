@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from shardmill.llm.documents import doc_id, whole_text
 from shardmill.llm.tasks import PerWorker, binary_runs, text_slices
-from shardmill.llm.tokenizing import Encoder
+from shardmill.llm.tokenizing import Encoder, narrowest_id_type
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier", "step_id", "rank")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary()})
@@ -74,7 +73,7 @@ def pack_documents(
         raise ValueError(f"Every tier must divide the longest: {tiers}")
     texts = docs.select(doc_id(), whole_text())
     encoder = PerWorker(docs.sparkSession, Encoder, tokenizer)
-    narrow = np.min_scalar_type(max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()))
+    narrow = narrowest_id_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -33,6 +33,13 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def narrowest_id_type(definition: str, *other_ids: int) -> np.dtype:
+    parts = json.loads(definition)
+    vocabulary = parts["model"]["vocab"]
+    last = max(vocabulary.values()) if isinstance(vocabulary, dict) else len(vocabulary)
+    return np.min_scalar_type(max([last, *(token["id"] for token in parts["added_tokens"]), *other_ids]))
+
+
 class Encoder:
     """Encodes batches of texts. A tokenizer whose tokens reach across words is given whole texts instead."""
 
