@@ -14,7 +14,7 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Numbers, dates, and long hexadecimal keys, with or without a file extension.
-_IDENTIFIER = r"^(?:[0-9][0-9_-]*+|[0-9a-fA-F-]{16,}+)(?:\.[A-Za-z]{2,5})?$"
+_IDENTIFIER = r"\A(?:[0-9][0-9_-]*+|[0-9a-fA-F-]{16,}+)(?:\.[A-Za-z]{2,5})?\z"
 _WILDCARD = "*"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
@@ -30,9 +30,9 @@ class Rule(NamedTuple):
 class TreeSettings(NamedTuple):
     # A segment that fewer of a host's URLs have at its depth is variable.
     min_urls: int = 3
-    # A branch stays apart from its siblings if its share of bad pages differs by this many standard errors.
+    # A branch stays apart if it has no labels, or if its share of bad pages is this many standard errors off.
     significance: float = 2.5
-    # Smoothing adds this many pages at the host's share to a template, and at the overall share to a host.
+    # Smoothing adds this many pages like the rest of its host to a template, and like all pages to that rest.
     prior_pages: float = 4.0
     # Templates whose smoothed share of good pages is lower are rejected.
     min_purity: float = 0.5
@@ -51,8 +51,8 @@ def judge_urls(
     """Allow or block the `url` of every `page_id`: as the longest fitting rule says, or else as its template does.
 
     `is_bad` labels pages, and is null where nothing is known. Each host's paths form a tree. Segments that look like
-    identifiers or are rare become wildcards, and so do branches whose labels do not differ from their siblings', which
-    merges them. A path then spells a template, whose purity is its smoothed share of good pages.
+    identifiers or are rare become wildcards, and so do branches whose labels do not differ from the main sibling's,
+    which merges them. A path then spells a template, whose purity is its smoothed share of good pages.
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`. A null URL, or one without `://`, has
     an empty host and path. Of equally long rules, blocking wins. A repeated row counts once per occurrence. Without
@@ -62,7 +62,7 @@ def judge_urls(
     parsed = pages.select(
         "page_id", F.translate(host, _UPPER, _UPPER.lower()).alias("host"), path.alias("path"), is_bad.alias("is_bad")
     )
-    segments = F.transform(F.split("path", "/"), lambda part: F.when(part.rlike(_IDENTIFIER), _WILDCARD).otherwise(part))
+    segments = F.transform(F.split("path", "/"), lambda part: F.regexp_replace(part, _IDENTIFIER, _WILDCARD))
     urls = stage(parsed.withColumn("segments", segments).withColumn("shape", _digest("host", "segments")))
     shapes = urls.groupBy("shape", "host", "segments").agg(
         F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
@@ -109,32 +109,30 @@ def _tree(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return general.withColumn("node", node).withColumn("parent", F.col("node").bitwiseXOR(edge))
 
 
-def _with_labels(rows: DataFrame, counted: DataFrame, level: str, *keys: str) -> DataFrame:
-    """Add how many pages of `counted` with the same keys are `<level>_labelled` and `<level>_bad`."""
-    totals = counted.groupBy(*keys).agg(*(F.sum(name).alias(f"{level}_{name}") for name in ("labelled", "bad")))
-    return lookup(rows, totals, keys, "inner")
-
-
 def _merge_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The `template` of each shape. A two-proportion test compares every branch with all its siblings together."""
-    counted = _with_labels(_with_labels(steps, steps, "node", "host", "node"), steps, "parent", "host", "parent")
-    own, siblings = F.col("node_labelled"), F.col("parent_labelled") - F.col("node_labelled")
-    difference = F.try_divide("node_bad", own) - F.try_divide(F.col("parent_bad") - F.col("node_bad"), siblings)
-    pooled = F.try_divide("parent_bad", "parent_labelled")
-    error = F.sqrt(pooled * (1 - pooled) * F.try_divide("parent_labelled", own.cast("double") * siblings))
-    segment = F.when(F.abs(difference) > settings.significance * error, F.col("segment")).otherwise(_WILDCARD)
+    """The `template` of each shape. A two-proportion test compares every branch with its most labelled sibling."""
+    nodes = steps.groupBy("host", "parent", "node").agg(F.sum("labelled").alias("pages"), F.sum("bad").alias("bad"))
+    largest = nodes.groupBy("host", "parent").agg(F.max(F.struct("pages", "bad")).alias("main"))
+    pooled = F.try_divide(F.col("bad") + F.col("main.bad"), F.col("pages") + F.col("main.pages"))
+    difference = F.col("bad") / F.col("pages") - F.col("main.bad") / F.col("main.pages")
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("pages") + 1 / F.col("main.pages")))
+    merges = F.when(F.col("pages") > 0, F.abs(difference) <= settings.significance * error)
+    tested = lookup(nodes, largest, ["host", "parent"], "inner").select("host", "node", merges.alias("merges"))
+    segment = F.when(F.col("merges"), _WILDCARD).otherwise(F.col("segment"))
     spelled = F.struct("depth", F.when(F.col("depth") > 0, segment).otherwise("").alias("segment"))
-    return counted.groupBy("shape", "host", "labelled", "bad").agg(
-        F.array_join(F.array_sort(F.collect_list(spelled))["segment"], "/").alias("template")
-    )
+    paths = lookup(steps, tested, ["host", "node"], "inner").groupBy("shape", "host", "labelled", "bad")
+    return paths.agg(F.array_join(F.array_sort(F.collect_list(spelled))["segment"], "/").alias("template"))
 
 
 def _purities(templates: DataFrame, settings: TreeSettings) -> DataFrame:
-    labelled, bad = templates.agg(F.sum("labelled"), F.sum("bad")).first()
-    bad_share = F.lit(bad / labelled if labelled else 0.0)
-    for level in ("host", "template"):
-        pages = F.col(f"{level}_labelled") + settings.prior_pages
-        bad_share = (F.col(f"{level}_bad") + settings.prior_pages * bad_share) / pages
-    with_hosts = _with_labels(templates, templates, "host", "host")
-    counted = _with_labels(with_hosts, templates, "template", "host", "template")
-    return counted.select("shape", "template", (1 - bad_share).alias("purity"))
+    def smoothed(bad: Column, pages: Column, prior: Column) -> Column:
+        return (bad + settings.prior_pages * prior) / (pages + settings.prior_pages)
+
+    counts = F.struct(F.sum("labelled").alias("pages"), F.sum("bad").alias("bad"))
+    (overall,) = templates.agg(counts).first()
+    counted = lookup(templates, templates.groupBy("host").agg(counts.alias("site")), "host", "inner")
+    counted = lookup(counted, templates.groupBy("host", "template").agg(counts.alias("own")), ["host", "template"])
+    everywhere = F.lit(overall.bad / overall.pages if overall.pages else 0.0)
+    rest_of_host = smoothed(F.col("site.bad") - F.col("own.bad"), F.col("site.pages") - F.col("own.pages"), everywhere)
+    purity = 1 - smoothed(F.col("own.bad"), F.col("own.pages"), rest_of_host)
+    return counted.select("shape", "template", purity.alias("purity"))
