@@ -65,7 +65,8 @@ def find_exact_copies(
     empty and blank texts are one group, and of a repeated row exactly one occurrence is kept. The index is left in
     `index_folder` if one is given. `bucket_bytes` and `key_bits` affect the work, never the result.
 
-    Returns per document `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` of the compared bytes, and `text_hash`.
+    Returns per document `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` of the bytes compared, and
+    `text_hash`.
     """
     spark = docs.sparkSession
 
@@ -103,8 +104,8 @@ def _heap(docs: DataFrame, key_bits: int) -> DataFrame:
                 key = int.from_bytes(digest[:8], "big") >> 64 - key_bits
                 _, entry = chains.find_or_add(key, body, row)
                 rows.append((row, entry, key, len(body), digest, body if entry == row else None))
-            n_chars = pc.utf8_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], n_chars, *zip(*rows, strict=True)], schema=_HEAP)
+            given = [batch["doc_id"], batch["text_hash"], pc.utf8_length(batch["text"]).cast(pa.int64())]
+            yield pa.record_batch([*given, *zip(*rows, strict=True)], schema=_HEAP)
 
     return docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(enter, from_arrow_schema(_HEAP))
 

@@ -43,20 +43,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 8
 
     block = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK}}}"), 0))
     blocks = sample.where(~calibrates).select("label", block.alias("block")).distinct().orderBy(F.xxhash64("block"))
-    chosen = sorted(union_all(blocks.where(F.col("label") == kind).limit(sample_size) for kind in (GOOD, BAD)).collect())
-    good, bad = (_dictionary([text.encode() for label, text in chosen if label == kind]) for kind in (GOOD, BAD))
+    chosen = union_all(blocks.where(F.col("label") == kind).limit(sample_size) for kind in (GOOD, BAD)).collect()
+    good, bad = (_dictionary(sorted(text.encode() for label, text in chosen if label == kind)) for kind in (GOOD, BAD))
 
     measured = sample.where(calibrates).select("text_hash", "label", _features(good, bad).alias("features"))
     examples = measured.distinct().orderBy("text_hash", "label").limit(sample_size).collect()
     features = np.array([[1.0, *example.features] for example in examples]).reshape(-1, 3)
-    return QualityModel(good, bad, _calibrate(features, np.array([example.label == GOOD for example in examples], bool)))
+    is_good = np.array([example.label == GOOD for example in examples], bool)
+    return QualityModel(good, bad, _calibrate(features, is_good))
 
 
 def quality_score(model: QualityModel) -> Column:
     """The probability that a row's `text` is good. Null and empty texts, which nothing can be learnt from, score 0."""
-    constant, *weights = model.calibration
+    constant, per_saving, per_size = model.calibration
     features = _features(model.good_dictionary, model.bad_dictionary)
-    log_odds = F.aggregate(F.zip_with(features, F.lit(weights), lambda x, w: x * w), F.lit(constant), lambda a, b: a + b)
+    log_odds = constant + per_saving * features[0] + per_size * features[1]
     return F.when(F.octet_length("text") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
