@@ -1,5 +1,5 @@
 """Graph algorithms on a table of distinct, non-null `source` and `target` edges.
 
-Each loop runs until its result is final, with no cap on depth, and stages its state after every pass. Neighbours
-are only ever combined by aggregates and joins, never gathered into one row, so a hub does not end up in one task.
+Each loop runs until its result is final, with no cap on depth, and stages what each pass adds. Neighbours are never
+gathered into one row, and searches deal the edges of a hub into tiles that many tasks follow.
 """

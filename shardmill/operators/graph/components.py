@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.graph.edges import relabel
 from shardmill.operators.joins import lookup
-from shardmill.scratch import stage
+from shardmill.scratch import stage, stage_result
 
 _CONTRACTION_RADIUS = 3
 
@@ -16,6 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge under the lowest-hashing node near
     them, and what is left is hashed anew. The graph shrinks by a constant factor in each pass, even if it is a chain.
     """
+    return stage_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     graph, merges = stage(_both_ways(edges)), []
     while not graph.isEmpty():
         merges.append(stage(_nearby_leaders(graph, seed=len(merges))))

@@ -1,11 +1,49 @@
 """What the graph algorithms share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardmill.scratch import stage
+
 # Edges are joined with themselves only while that forms at most this many rows per row already at hand.
 MAX_FILL = 8
 
+_HUB_DEGREE, _EDGES_PER_TILE = 128, 16
+
+
+class Outgoing:
+    """Edges, prepared for extending the paths that end at their sources.
+
+    Adaptive execution splits a join by the bytes that go in, and so misses a hub at which a few rows make millions.
+    A hub's edges are therefore dealt into tiles, and the paths that end there are repeated for each tile.
+    """
+
+    def __init__(self, edges: DataFrame):
+        edges = edges.withColumnRenamed("source", "node")
+        hubs = edges.groupBy("node").count().where(F.col("count") > _HUB_DEGREE)
+        self._hubs = None
+        if not hubs.isEmpty():
+            self._hubs = stage(hubs.select("node", F.ceil(F.col("count") / _EDGES_PER_TILE).alias("tiles")))
+            edges = stage(self._with_tile(edges, lambda tiles: F.pmod(F.xxhash64("target"), tiles)))
+        # Catalyst would add this filter only where another hop follows, and could then not share a hop's shuffle.
+        self._edges = edges.where(F.col("target").isNotNull())
+
+    def extend(self, paths: DataFrame, *also_on: str) -> DataFrame:
+        """Each path `a` from an `origin` to a `node`, with each edge `b` that leaves that node."""
+        keys = ["node", *also_on]
+        if self._hubs is not None:
+            repeated = self._with_tile(paths, lambda tiles: F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
+            # Without this, a join that broadcasts the edges would leave all tiles of a path in one task.
+            partitions = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            paths, keys = repeated.repartition(partitions, "origin", "node", "tile"), [*keys, "tile"]
+        return paths.alias("a").join(self._edges.alias("b"), keys)
+
+    def _with_tile(self, rows: DataFrame, tile: Callable[[Column], Column]) -> DataFrame:
+        counted = rows.join(self._hubs, "node", "left")
+        return counted.withColumn("tile", tile(F.coalesce("tiles", F.lit(1)))).drop("tiles")
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every `node` with its numbers of `incoming` and `outgoing` edges."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shardmill.operators.graph.edges import MAX_FILL, nodes_of, relabel
+from shardmill.operators.graph.edges import MAX_FILL, Outgoing, nodes_of, relabel
 from shardmill.operators.joins import union_all
 from shardmill.scratch import stage
 
@@ -33,8 +33,8 @@ class _Jumps(NamedTuple):
         (products,) = ends.agg(F.sum(F.col("incoming").cast("double") * F.col("outgoing"))).first()
         if not products or products > MAX_FILL * rows_at_hand:
             return self
-        pairs = longest.alias("a").join(self.table.alias("b"), F.col("a.target") == F.col("b.source"))
-        longer = pairs.selectExpr("a.source", "b.target", "a.length + b.length AS length", *chained)
+        pairs = Outgoing(self.table).extend(longest.withColumnsRenamed({"source": "origin", "target": "node"}))
+        longer = pairs.selectExpr("a.origin AS source", "b.target", "a.length + b.length AS length", *chained)
         return _Jumps(stage(merge(self.table.unionByName(longer))), 2 * self.stride)
 
 
@@ -62,7 +62,7 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, below_origin: bool =
 
     def hop(paths: DataFrame) -> DataFrame:
         after_full_jumps = paths.where((F.col("depth") - depth) % jumps.stride == 0)
-        extended = after_full_jumps.join(_with_target(jumps.table), F.col("node") == F.col("source"))
+        extended = outgoing.extend(after_full_jumps)
         if below_origin:
             extended = extended.where(F.col("peak") < F.col("origin"))
         return nearest(extended.withColumns({"node": F.col("target"), "depth": F.col("depth") + F.col("length")}))
@@ -72,18 +72,15 @@ def shortest_distances(seeds: DataFrame, edges: DataFrame, below_origin: bool =
 
     # `peak` is the highest node that a jump enters, where that matters.
     jumps = _Jumps(edges.selectExpr("source", "target", "1 AS length", f"{'target' if below_origin else 0} AS peak"))
-    reached, depth = stage(nearest(seeds.withColumn("depth", F.lit(0)))), 0
-    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
+    outgoing, found, depth = Outgoing(jumps.table), [stage(nearest(seeds.withColumn("depth", F.lit(0))))], 0
+    while not (frontier := found[-1].where(F.col("depth") == depth)).isEmpty():
+        reached = union_all(found)
         if depth >= USUAL_DEPTH:
             jumps = jumps.doubled(edges.count() + reached.count(), shortest, "greatest(a.peak, b.peak) AS peak")
-        reached = stage(nearest(reached.unionByName(_follow(frontier, hop))))
+            outgoing = Outgoing(jumps.table)
+        found.append(stage(nearest(reached.unionByName(_follow(frontier, hop))).where(F.col("depth") > depth)))
         depth += HOPS_PER_PASS * jumps.stride
-    return reached
-
-
-def _with_target(steps: DataFrame) -> DataFrame:
-    """Catalyst would add this filter only where another hop follows, and could then not share a hop's shuffle."""
-    return steps.where(F.col("target").isNotNull())
+    return union_all(found)
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -138,11 +135,13 @@ def path_totals(edges: DataFrame) -> DataFrame:
     # enter a ring, within which it moves edge by edge.
     within_rings = steps.where("in_ring").withColumn("cut_short", F.explode(F.lit([False, True])))
 
+    def options() -> Outgoing:
+        return Outgoing(jumps.table.withColumn("cut_short", F.lit(False)).unionByName(within_rings))
+
     def hop(paths: DataFrame) -> DataFrame:
-        options = jumps.table.withColumn("cut_short", F.lit(False)).unionByName(within_rings)
         behind = F.when(F.col("in_ring"), F.sort_array(F.array_append("behind", F.col("node")))).otherwise(nowhere)
         return (
-            paths.join(_with_target(options).withColumnRenamed("source", "node"), ["node", "cut_short"])
+            outgoing.extend(paths, "cut_short")
             .where(~F.array_contains("behind", F.col("target")))
             .groupBy(
                 "origin",
@@ -166,10 +165,12 @@ def path_totals(edges: DataFrame) -> DataFrame:
         "source AS origin", "target AS node", "in_ring", "factor AS weight", "ways AS paths", "1 AS depth", "1 AS hops"
     ).withColumns({"behind": F.when(F.col("in_ring"), F.array("origin")).otherwise(nowhere), "cut_short": F.lit(False)})
     jumps, found, hops = _Jumps(steps.where("NOT in_ring")), [first_hop.drop("in_ring")], 1
+    outgoing = options()
     while not (frontier := found[-1].where(F.col("hops") == hops)).isEmpty():
         if hops >= USUAL_DEPTH:
             chained = "a.in_ring", "a.factor * b.factor AS factor", "a.ways * b.ways AS ways"
             jumps = jumps.doubled(edges.count() + found[-1].count(), added_up, *chained)
+            outgoing = options()
         found.append(stage(_follow(frontier, hop)))
         hops += HOPS_PER_PASS
     totals = F.sum("weight").alias("weight"), F.sum("paths").alias("paths"), F.min("depth").alias("depth")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shardmill.operators.graph.edges import MAX_FILL, nodes_of
 from shardmill.operators.joins import lookup, union_all
-from shardmill.scratch import stage
+from shardmill.scratch import stage, stage_result
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -15,6 +15,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     `tolerance` times b everywhere, the rest of the series is below `tolerance` times each score. Rings make that
     take some sixty terms, so M is squared, doubling the terms added per pass, for as long as its square stays sparse.
     """
+    return stage_result(edges.sparkSession, lambda: _sum_series(edges, damping, tolerance))
+
+
+def _sum_series(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     base = 1 - damping
     nodes = nodes_of(edges)
     shares = nodes.select(F.col("node").alias("source"), F.try_divide(F.lit(damping), "outgoing").alias("weight"))

@@ -5,9 +5,12 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shardmill.operators.graph.components import connected_components
+from shardmill.operators.graph.edges import Outgoing
 from shardmill.operators.graph.paths import cycles, path_totals, shortest_distances
 from shardmill.operators.graph.rank import page_rank
 from shardmill.scratch import stage
@@ -141,3 +144,28 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, edges):
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * links / links.sum(0).clip(1), np.full(len(nodes), 0.15))
     scores = dict(page_rank(edge_frame(spark, edges)).collect())
     assert scores == pytest.approx(dict(zip(nodes, exact, strict=True)), rel=1e-3)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_no_task_forms_a_quarter_of_the_paths_through_a_hub(spark, broadcasts):
+    session = spark.newSession()
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spokes = [edge for number in range(1_000) for edge in ((f"above{number}", "hub"), ("hub", f"below{number}"))]
+    at_hub = stage(session.range(1_000, numPartitions=1).selectExpr("id AS origin", "'hub' AS node"))
+    extended = Outgoing(edge_frame(session, spokes)).extend(at_hub)
+    per_task = [rows for _, rows in extended.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 > 4 * max(per_task)
+
+
+def test_searches_through_a_hub_stage_each_row_once(spark):
+    spokes = {edge for number in range(200) for edge in ((f"above{number}", "hub"), ("hub", f"below{number}"))}
+    pairs = spokes | chain("c", 6) | {("below0", "c0000")}
+    edges = edge_frame(spark, pairs)
+    expected = {(start, node): depth for start, _ in pairs for node, depth in distances_from(start, pairs).items()}
+    reached = shortest_distances(edges.selectExpr("source AS origin", "source AS node"), edges)
+    assert {(row.origin, row.node): row.depth for row in reached.collect()} == expected
+    assert sum(pq.read_metadata(file).num_rows for file in reached.inputFiles()) == len(expected)
+    weights = {(row.origin, row.node): row.weight for row in path_totals(edges).collect()}
+    assert weights == {pair: 0.5**depth for pair, depth in expected.items() if depth}
