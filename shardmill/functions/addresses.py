@@ -1,14 +1,17 @@
 """One spelling for each part of an address."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shardmill.functions.text import code_points
 from shardmill.schema import MISSING_TEXT
 
 # What people and exporting tools write when they have no value, upper-cased.
 PLACEHOLDERS = ("", "-", "N/A", "NA", "NONE", "NULL", "UNKNOWN", "\\N", MISSING_TEXT.upper())
 
-# Short forms of the last word of a street name.
+# Short forms of the word that ends a street name, or comes before its direction.
 STREET_TYPES = {
     "AVE": "AVENUE",
     "BLVD": "BOULEVARD",
@@ -27,6 +30,13 @@ STREET_TYPES = {
     "WY": "WAY",
 }
 
+DIRECTIONS = {"N": "NORTH", "E": "EAST", "S": "SOUTH", "W": "WEST"}
+
+# Other words for the parts of a building, and the names of its floors from the bottom up.
+UNIT_TYPES = {"APARTMENT": "FLAT", "APT": "FLAT", "FL": "FLOOR", "FLR": "FLOOR", "RM": "ROOM", "STE": "SUITE"}
+FLOOR_NAMES = "GROUND FIRST SECOND THIRD FOURTH FIFTH SIXTH SEVENTH EIGHTH NINTH TENTH".split()
+
+_SHORTEST_CORRECTED = 8
 _POSTCODE = r"\A([A-Z]{1,2}[0-9][A-Z0-9]?)([0-9][A-Z]{2})\z"
 
 
@@ -38,11 +48,35 @@ def standard_part(text: Column | str) -> Column:
     return F.when(~upper.isin(*PLACEHOLDERS), F.nullif(F.regexp_replace(words, " ?([/-]) ?", "$1"), F.lit("")))
 
 
+def _translated(word: Column, table: Mapping[str, str]) -> Column:
+    pairs = ", ".join(f"'{short}', '{full}'" for short, full in table.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), word), word)
+
+
 def spelled_out(street: Column | str) -> Column:
-    """A standard street name with its type in full. Only the last word is one: `ST` at the front is a saint."""
-    types = F.create_map(*(F.lit(word) for pair in STREET_TYPES.items() for word in pair))
-    full = F.try_element_at(types, F.substring_index(street, " ", -1))
-    return F.coalesce(F.concat(F.regexp_substr(street, F.lit(r"\A.+ ")), full), street)
+    """A standard street name with its type, and a direction after that, in full. `ST` at the front is a saint."""
+    types, directions = ("|".join([*table, *table.values()]) for table in (STREET_TYPES, DIRECTIONS))
+    parts = (F.regexp_extract(street, rf"\A(.+) ({types})(?: ({directions}))?\z", group) for group in (1, 2, 3))
+    name, kind, direction = (F.nullif(part, F.lit("")) for part in parts)
+    full = F.concat_ws(" ", name, _translated(kind, STREET_TYPES), _translated(direction, DIRECTIONS))
+    return F.coalesce(F.nullif(full, F.lit("")), street)
+
+
+def standard_units(text: Column | str) -> Column:
+    """A standard part with one form for floors and units: `2ND FLR` is `FLOOR 2`, and `APT NO 3` is `FLAT 3`."""
+    spelled = F.array_join(F.transform(F.split(text, " "), lambda word: _translated(word, UNIT_TYPES)), " ")
+    for number, name in enumerate(FLOOR_NAMES):
+        spelled = F.regexp_replace(spelled, rf"(?<!LOWER |UPPER |TY |\S){name} FLOOR\b", f"FLOOR {number}")
+    numbered = F.regexp_replace(spelled, r"(?<!\S)([0-9]+)(?:ST|ND|RD|TH) FLOOR\b", "FLOOR $1")
+    return F.regexp_replace(numbered, r"\b(FLAT|FLOOR|ROOM|SUITE|UNIT) ?(?:NO |NUMBER )?(?=[0-9])", "$1 ")
+
+
+def is_misspelling(street: Column, usual: Column) -> Column:
+    """Whether one letter is wrong, missing, extra or out of place. Numbers and single letters must be the same."""
+    labels = [F.regexp_extract_all(text, F.lit(r"[0-9]+\p{L}?|(?<!\S)\p{L}(?!\S)"), 0) for text in (street, usual)]
+    has_same_letters = F.array_sort(code_points(street)) == F.array_sort(code_points(usual))
+    is_close = F.levenshtein(street, usual, 2).between(1, 1 + has_same_letters.cast("int"))
+    return (F.length(usual) >= _SHORTEST_CORRECTED) & (labels[0] == labels[1]) & is_close
 
 
 def standard_postal_code(text: Column | str) -> Column:

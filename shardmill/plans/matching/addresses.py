@@ -2,7 +2,8 @@
 
 Rules settle case, spacing, punctuation and abbreviations. The register itself settles the rest: a part that one
 filing leaves out is taken from other filings of the same place, and where they disagree about its locality,
-region or country, most filings win. The second address line names a floor or unit, so it is never borrowed.
+region or country, or about a letter of its street, most filings win. The second address line names a floor or unit,
+so it is never borrowed.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardmill.functions.addresses import spelled_out, standard_part, standard_postal_code
+from shardmill.functions.addresses import (
+    is_misspelling,
+    spelled_out,
+    standard_part,
+    standard_postal_code,
+    standard_units,
+)
 from shardmill.functions.text import fingerprint
 from shardmill.operators.joins import lookup
 from shardmill.operators.snapshots import flat_records
@@ -30,7 +37,19 @@ def _digest(parts: Sequence[str]) -> Column:
 def _apply_rules(spellings: DataFrame) -> DataFrame:
     cleaned = {part: standard_part(part) for part in PARTS} | {"postal_code": standard_postal_code("postal_code")}
     streets = {part: spelled_out(part) for part in ("address_line_1", "address_line_2")}
-    return spellings.withColumns(cleaned).withColumns(streets)
+    units = {part: standard_units(part) for part in ("premises", *streets)}
+    return spellings.withColumns(cleaned).withColumns(units).withColumns(streets)
+
+
+def _correct_streets(spellings: DataFrame) -> DataFrame:
+    """Give a misspelled street the spelling that its number and postal code are most often filed with."""
+    place = ["premises", "postal_code"]
+    votes = spellings.dropna(subset=list(_BUILDING)).groupBy(*_BUILDING).agg(F.sum("filings").alias("votes"))
+    winner = F.min(F.struct(-F.col("votes"), "address_line_1"))["address_line_1"]
+    street, usual = F.col("address_line_1"), F.col("usual")
+    compared = lookup(spellings, votes.groupBy(*place).agg(winner.alias("usual")), place)
+    corrected = F.when((street != usual) & is_misspelling(street, usual), usual).otherwise(street)
+    return compared.withColumn("address_line_1", corrected).drop("usual")
 
 
 def _fill_postal_codes(spellings: DataFrame) -> DataFrame:
@@ -65,7 +84,9 @@ def standardize(records: DataFrame) -> DataFrame:
     """
     filed = flat_records(records).select("record_id", "snapshot_date", "company_number", *PARTS)
     spellings = filed.groupBy(*PARTS).agg(F.count("*").alias("filings")).withColumn("spelling", _digest(PARTS))
-    standard = _agree_on_areas(stage(_fill_postal_codes(stage(_apply_rules(spellings)))))
+    for step in (_apply_rules, _correct_streets, _fill_postal_codes):
+        spellings = stage(step(spellings))
+    standard = _agree_on_areas(spellings)
 
     street = F.nullif(F.concat_ws(" ", "premises", "address_line_1"), F.lit(""))
     address = F.nullif(F.concat_ws(", ", street, *PARTS[2:]), F.lit(""))

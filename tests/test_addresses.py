@@ -37,6 +37,24 @@ def test_different_addresses_stay_apart(spark):
     ]
 
 
+def test_misspelled_streets_directions_and_floors_merge_and_real_differences_do_not(spark):
+    standard_forms = {
+        "1 HIGH STREET": [("1", "High Street", None), ("1", "Hihg Street", None), ("1", "High Stret", None)] * 2
+        + [("1", "High St", None)],
+        "2 HIHG STREET": [("2", "Hihg Street", None)],
+        "1 HILL STREET": [("1", "Hill Street", None)],
+        "1 HIGH STREET NORTH": [("1", "High St North", None), ("1", "High Street N", None)],
+        "3 BLOCK A MILL LANE": [("3", "Block A, Mill Ln", None)] * 2,
+        "3 BLOCK B MILL LANE": [("3", "Block B, Mill Ln", None)],
+        "4 MILL LANE, FLOOR 2": [("4", "Mill Lane", floor) for floor in ("2nd Floor", "Floor 2", "Second Flr")],
+        "4 MILL LANE, FLOOR 3": [("4", "Mill Lane", "3rd floor")],
+        "4 MILL LANE, FLAT 3": [("4", "Mill Lane", unit) for unit in ("Apt. No. 3", "Flat3")],
+    }
+    expected = [f"{form}, ZZ1 1ZZ" for form, filings in standard_forms.items() for _ in filings]
+    filed = [dict(zip(PARTS, parts, strict=False)) for filings in standard_forms.values() for parts in filings]
+    assert addresses_of(spark, [address | {"postal_code": "ZZ1 1ZZ"} for address in filed]) == expected
+
+
 def test_placeholders_are_no_address_and_other_scripts_are(spark):
     filed = [None, {}, {"locality": "\\N", "country": "NULL"}, {"locality": "Фарартх"}]
     assert addresses_of(spark, filed) == [None, None, None, "ФАРАРТХ"]
