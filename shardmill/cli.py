@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--shards", type=_shard_numbers, default=[None], help="such as 1-4,9; default: all")
     ingest.add_argument("--total", type=int, default=SHARDS_PER_SNAPSHOT, help="the number of shards in a snapshot")
     ingest.add_argument("--feed", type=int, default=1, help="the id under which the feed is stored")
+    ingest.add_argument("--connections", type=int, default=WebPublisher.connections_per_host, help="at most, per host")
     ingest.add_argument("--resume", action="store_true", help="do not fetch archives that are landed already")
     ingest.add_argument("--per-shard", action="store_true", help="give each shard its own folder; use always or never")
     return parser
@@ -65,7 +66,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     shards = requested_shards(requests, options.total)
     landed = list_landed(shards, options.root) if options.resume else None
     folders = PER_SHARD if options.per_shard else PER_FEED
-    ledger = stage(_INGESTS[options.table](shards, WebPublisher(), options.root, landed, folders))
+    ledger = stage(_INGESTS[options.table](shards, WebPublisher(options.connections), options.root, landed, folders))
     ledger.orderBy(F.isnull("problem"), "snapshot_date", "shard").show(_ROWS_SHOWN, truncate=False)
     return 0 if ledger.where(F.col("problem").isNotNull()).isEmpty() else 1
 

@@ -3,30 +3,48 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shardmill.functions.json_limits import LIFTED_LIMITS, with_short_keys
 from shardmill.functions.text import as_column
 
 # Spark's JSON reader takes single quotes and NaN unless it is told not to.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **LIFTED_LIMITS}
 
-# In valid JSON, a quote between a word character and a colon can only close a key, so what follows is a value.
-_PLAIN_VALUE = r"""(?x) ": (?<=\w":) \ ? (?:
-    (") [^"\\]*+ (")
-  | (\[") [^"\\]*+ (?: ",\ ?" [^"\\]*+ )*+ ("\])
-  | ([1-9]) [0-9]{0,17}+ (?![0-9])
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to `limit`."""
+    digits = str(limit)
+    lower = [f"{digits[:at]}[0-{int(d) - 1}][0-9]{{{len(digits) - at - 1}}}" for at, d in enumerate(digits) if d != "0"]
+    return "|".join([f"[0-9]{{1,{len(digits) - 1}}}+", *lower, digits])
+
+
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_BIGINT = rf"(?:-?(?:{_digits_up_to(2**63 - 1)})|-{2**63})(?![0-9.eE])"
+_DOUBLE = rf"(?!{_BIGINT}){_NUMBER}"
+# Whatever comes first, then a string or a 64-bit integer, with those of its kind that follow it in a list.
+_USUAL_VALUES = rf"""(?x) \G ( (?: [^"0-9-]++ | "{_CHARACTERS}"\s*+: | {_DOUBLE} )*+ ) (?:
+    ("){_CHARACTERS}(") (?: \s*+,\s*+ "{_CHARACTERS}"(?!\s*+:) )*+
+  | {_BIGINT} (?: \s*+,\s*+ {_BIGINT} )*+
 )"""
+# Values that few lines hold, each with its blank.
+_RARE_VALUES = {
+    r"-?[0-9]++[.eE][0-9eE+-]*+": "0.5",
+    rf"(?!{_BIGINT})-?[0-9]++(?![.eE])": "9" * 20,
+    r"(?:true|false)": "true",
+}
+_MAY_HOLD_DOUBLES = r"[0-9](?:\.|[0-9]{18}|[eE][+-]?[0-9]++[\s,\]}])"
 
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one strict JSON object. Keys may repeat.
+def is_json_object(column: str) -> Column:
+    """Whether the column's text is exactly one strict JSON object. Keys may repeat.
 
     Spark's parsers stop after the first value and ignore the rest. So the text is read as the first of two list
     elements, and the second, the text's own hash, is only found in its place if nothing came between them.
     """
-    text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
+    seal = F.xxhash64(column).cast("string")
+    sealed = F.concat(F.lit("["), with_short_keys(column), F.lit(',{"__seal":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, "array<struct<__seal:string>>", STRICT_JSON)
-    return text.startswith("{") & F.get(elements, 1).getField("__seal").eqNullSafe(seal)
+    return F.col(column).startswith("{") & F.get(elements, 1).getField("__seal").eqNullSafe(seal)
 
 
 def json_shape(text: Column | str) -> Column:
@@ -34,4 +52,20 @@ def json_shape(text: Column | str) -> Column:
 
     Millions of records share a few thousand shapes, so whatever depends only on structure is worked out per shape.
     """
-    return F.regexp_replace(text, _PLAIN_VALUE, '":$1$2$3$4$5')
+    text = blanked = as_column(text)
+    for value, blank in _RARE_VALUES.items():
+        blanked = _replace_values(blanked, rf"{value}(?:\s*+,\s*+{value})*+", blank)
+    is_unusual = text.rlike(_MAY_HOLD_DOUBLES) | text.contains("true]") | text.contains("false]")
+    return F.regexp_replace(F.when(is_unusual, blanked).otherwise(text), _USUAL_VALUES, r"$1$2\1$3")
+
+
+def with_quoted_doubles(text: Column | str) -> Column:
+    """A JSON document with every number but a 64-bit integer as a string, so that a reader keeps its very digits."""
+    text = as_column(text)
+    return F.when(text.rlike(_MAY_HOLD_DOUBLES), _replace_values(text, _DOUBLE, '"$2"')).otherwise(text)
+
+
+def _replace_values(text: Column, values: str, replacement: str) -> Column:
+    """Replace the numbers or flags that match `values` outside the strings of valid JSON."""
+    others = rf'"{_CHARACTERS}"|(?!{values})(?:{_NUMBER}|[^"])'
+    return F.regexp_replace(text, rf"\G((?:{others})*+)({values})", f"$1\\{replacement}")

@@ -4,8 +4,11 @@ Spark first reduces the lines to their distinct shapes; only those are walked in
 """
 
 import json
+import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -25,12 +28,14 @@ from pyspark.sql.types import (
 
 from shardmill.functions.json_text import json_shape
 
-MAX_FIELDS = 10_000
 SCALAR_TYPES = ("boolean", "bigint", "double", "string")
 
 # The keys that lead to a value. None is the step into a list.
 Keys = tuple[str | None, ...]
 
+# Spark cannot plan types of any depth. A value below this many levels is kept whole, as its JSON text.
+_TYPED_DEPTH = 24
+_SHAPE_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s"\[\]{},:]++')
 _TEXTS = pa.list_(pa.string())
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "double", type(None): "null"}
 
@@ -45,20 +50,19 @@ def field_paths(lines: DataFrame, by: Sequence[str], enter_lists: bool) -> DataF
     return _count_shapes(lines, by).select(*by, "lines", F.inline(paths))
 
 
-def discover_schema(lines: DataFrame, declared: StructType | None = None, max_fields: int = MAX_FIELDS) -> StructType:
-    """The schema that holds every field of the JSON objects in `line_text`.
+def discover_schema(lines: DataFrame, declared: StructType | None = None) -> StructType:
+    """The schema that holds every field of the JSON objects in `line_text`. Only distinct fields leave the executors.
 
-    Fields of `declared` keep their type, so one odd value cannot change a known column, and are present even if no
-    line has them, unless they have moved to another object. Where lines disagree about another field, a list wins
-    over an object, an object over a plain value, and text over numbers and flags.
+    Fields of `declared` keep their type, except that a plain one becomes a list of that type if any line has a list
+    there. They are present even if no line has them, unless they have moved to another object. Where lines disagree
+    about another field, a list wins over an object, an object over a plain value, and text over numbers and flags.
     """
-    typed_keys = _per_shape(lambda shape: list(set(_walk(shape, enter_lists=True))), keys=_TEXTS, json_type=pa.string())
-    fields = _count_shapes(lines, by=[]).select(F.inline(typed_keys)).distinct().take(max_fields + 1)
-    if len(fields) > max_fields:
-        raise ValueError(f"The lines hold more than {max_fields} different fields; declare a schema for them.")
-    found = [(tuple(row["keys"]), row["json_type"]) for row in fields]
+    typed_keys = _per_shape(lambda shape: list(set(_walk(shape, True, _TYPED_DEPTH))), keys=_TEXTS, type=pa.string())
+    fields = _count_shapes(lines, by=[]).select(F.inline(typed_keys)).distinct().collect()
+    found = [(tuple(keys), json_type) for keys, json_type in fields]
     outside_lists = {keys for keys, _ in found if None not in keys}
-    return _struct_type(found, _without_moved(declared or StructType(), outside_lists))
+    leaf_names = {keys[-1] for keys in outside_lists - {keys[:-1] for keys in outside_lists}}
+    return _struct_type(found, _without_moved(declared or StructType(), outside_lists, leaf_names))
 
 
 def _count_shapes(lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,10 +87,28 @@ def _type_name(value: Any) -> str:
     return _TYPE_NAMES.get(type(value)) or ("bigint" if -(2**63) <= value < 2**63 else "double")
 
 
-def _walk(shape: str, enter_lists: bool) -> Iterator[tuple[Keys, str]]:
-    pending: list[tuple[Keys, Any]] = [((), json.loads(shape))]
+def _load(shape: str) -> Any:
+    """Parse a shape. One that is too deep for the standard parser's recursion is put together with a stack."""
+    with suppress(RecursionError):
+        return json.loads(shape)
+    unfinished: list[list] = [[]]
+    for token in _SHAPE_TOKEN.findall(shape):
+        if token in ("[", "{"):
+            unfinished.append([])
+        elif token in ("]", "}"):
+            items = unfinished.pop()
+            unfinished[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2], strict=True)))
+        else:
+            unfinished[-1].append(json.loads(token))
+    return unfinished[0][0]
+
+
+def _walk(shape: str, enter_lists: bool, text_depth: float = math.inf) -> Iterator[tuple[Keys, str]]:
+    pending: list[tuple[Keys, Any]] = [((), _load(shape))]
     while pending:
         keys, value = pending.pop()
+        if len(keys) >= text_depth:
+            value = ""
         if keys:
             yield keys, _type_name(value)
         if isinstance(value, dict):
@@ -103,15 +125,15 @@ def _types_by_path(shape: str, enter_lists: bool) -> list[tuple[str, list[str]]]
     return [(path, sorted(found)) for path, found in types.items()]
 
 
-def _without_moved(declared: StructType, seen: set[Keys], parent: Keys = ()) -> StructType:
-    """`declared` without the leaves that were seen only elsewhere, and without the structs this empties."""
-    names_seen, kept = {keys[-1] for keys in seen}, StructType()
+def _without_moved(declared: StructType, seen: set[Keys], leaf_names: set[str], parent: Keys = ()) -> StructType:
+    """`declared` without the leaves that were seen only as leaves elsewhere, and without the structs this empties."""
+    kept = StructType()
     for field in declared:
         keys = (*parent, field.name)
         if not isinstance(field.dataType, StructType):
-            if keys in seen or field.name not in names_seen:
+            if keys in seen or field.name not in leaf_names:
                 kept.add(field)
-        elif inner := _without_moved(field.dataType, seen, keys):
+        elif inner := _without_moved(field.dataType, seen, leaf_names, keys):
             kept.add(field.name, inner)
     return kept
 
@@ -127,11 +149,19 @@ def _struct_type(found: Iterable[tuple[Keys, str]], declared: StructType) -> Str
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def _element_type(found: list[tuple[Keys, str]], declared: DataType | None) -> DataType:
+    """The type for a list's elements, and for the single values that other lines have in its place."""
+    if declared is not None and not isinstance(declared, StructType | ArrayType):
+        return declared
+    inside = [(keys[1:], json_type) for keys, json_type in found if keys[:1] == (None,)]
+    single = [(keys, json_type) for keys, json_type in found if keys[:1] != (None,) and (keys or json_type != "array")]
+    return _data_type(inside + single, declared)
+
+
 def _data_type(found: list[tuple[Keys, str]], declared: DataType | None) -> DataType:
     here = {json_type for keys, json_type in found if not keys} - {"null"}
-    if isinstance(declared, ArrayType) or (declared is None and "array" in here):
-        elements = [(keys[1:], json_type) for keys, json_type in found if keys[:1] == (None,)]
-        return ArrayType(_data_type(elements, declared.elementType if declared else None))
+    if isinstance(declared, ArrayType) or ("array" in here and not isinstance(declared, StructType)):
+        return ArrayType(_element_type(found, declared.elementType if isinstance(declared, ArrayType) else declared))
     if isinstance(declared, StructType) or (declared is None and any(keys for keys, _ in found)):
         return _struct_type(found, declared or StructType())
     if declared is not None:

@@ -5,21 +5,24 @@ pass. Here a line is parsed into a variant, which keeps the JSON type of every v
 generated from the record schema. Lines in the publisher's usual layout take the shortcut in `layout` instead.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructType, VariantType
 
 from shardmill.functions.dates import readable_date
+from shardmill.functions.json_limits import as_list_within_limits
 from shardmill.functions.text import trim_line
 from shardmill.operators.layout import usual_layout
 from shardmill.operators.reshape import pin
-from shardmill.schema import COLUMN_NAMES, PUBLISHED_RECORD, STRICT_RECORD, leaf_fields, quoted, walk_fields
+from shardmill.schema import COLUMN_NAMES, PUBLISHED_RECORD, STRICT_RECORD, leaf_fields, map_leaves, quoted, walk_fields
 
 VALID = "valid"
 BLANK = "blank"
 
+_FINDINGS = ("verdict", "faulty_field", "bad_dates", "line_text")
+
 # For each Spark type a leaf may have, the variant type of the JSON values it accepts.
 _ACCEPTED = {"string": "STRING", "date": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
 
@@ -61,10 +64,11 @@ def with_document(lines: DataFrame, text: Column) -> DataFrame:
 
     Trailing text is caught by a hash behind the value, as in `is_json_object`.
     """
-    seal = F.xxhash64(text)
-    intact = F.try_variant_get("document", "$[1]", "bigint") == seal
-    sealed = lines.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    return sealed.withColumn("document", F.when(intact, F.try_variant_get("document", "$[0]", "variant")))
+    listed = lines.withColumn("_json", text).withColumn(
+        "document", F.try_parse_json(as_list_within_limits("_json", "xxhash64(_json)"))
+    )
+    intact = F.try_variant_get("document", "$[1]", "bigint") == F.xxhash64("_json")
+    return listed.withColumn("document", F.when(intact, F.try_variant_get("document", "$[0]", "variant"))).drop("_json")
 
 
 def parse_records(
@@ -73,69 +77,67 @@ def parse_records(
     """Check every `raw_line` against `schema`. No line is dropped, and other columns pass through.
 
     Each leaf of the schema becomes a typed column, under its own name or the one in `names`. Fields outside the
-    schema are ignored. Three more columns describe the line:
+    schema are ignored. Four more columns describe the line:
 
     - `verdict`: `valid`, `blank`, or the first fault among `malformed`, `wrong_type`, `missing_required` and
       `bad_date`.
+    - `faulty_field`: the path of the first field that has this fault, if the fault lies in a field.
     - `bad_dates`: the names of the date fields that hold unreadable text.
     - `line_text`: the trimmed text of a rejected line, and null for the others.
     """
-    columns = {names.get(field.name, field.name): field.dataType for _, field in leaf_fields(schema)}
-    dates = sorted(name for name, data_type in columns.items() if isinstance(data_type, DateType))
+    columns = {names.get(field.name, field.name): (path, field.dataType) for path, field in leaf_fields(schema)}
+    dates = sorted(name for name, (_, data_type) in columns.items() if isinstance(data_type, DateType))
     values = _read_values(trim_lines(lines), schema, list(columns))
     dated = values.withColumn("_days", F.array(*(readable_date(quoted(name)) for name in dates)))
 
     days = {name: F.col("_days")[index] for index, name in enumerate(dates)}
     unreadable = (F.when(F.col(quoted(name)).isNotNull() & day.isNull(), name) for name, day in days.items())
+    first_bad = (F.when(F.substring_index("bad_dates", ",", 1) == name, ".".join(columns[name][0])) for name in dates)
     judged = (
         dated.withColumns(days | {"bad_dates": F.concat_ws(",", *unreadable)})
         .withColumn("verdict", F.coalesce("verdict", F.when(F.col("bad_dates") != "", "bad_date").otherwise(VALID)))
+        .withColumn("faulty_field", F.coalesce("faulty_field", *first_bad))
         .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
     )
-    return pin(judged.drop("_days"), *columns, "verdict", "bad_dates", "line_text")
+    return pin(judged.drop("_days"), *columns, *_FINDINGS)
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
     """The typed records of the valid lines."""
-    return parse_records(lines).where(is_valid()).drop("verdict", "bad_dates", "line_text")
+    return parse_records(lines).where(is_valid()).drop(*_FINDINGS)
 
 
 def rejected_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The rejects among parsed lines: their `origin` columns, `reason` and `line_text`."""
-    return parsed.where(is_rejected()).select(*origin, F.col("verdict").alias("reason"), "line_text")
+    """The rejects among parsed lines: their `origin` columns, `reason`, `faulty_field` and `line_text`."""
+    return parsed.where(is_rejected()).select(*origin, F.col("verdict").alias("reason"), "faulty_field", "line_text")
 
 
 def _read_values(lines: DataFrame, schema: StructType, columns: Sequence[str]) -> DataFrame:
-    """Add the leaves as `columns`, with dates still as text, and a `verdict` if there is any fault but a bad date."""
+    """Add the leaves as `columns`, with dates still as text, and name any fault but a bad date."""
     text, layout = F.col("line_text"), usual_layout(schema, PUBLISHED_RECORD)
-    dates_as_text = _map_leaves(schema, lambda leaf: StringType() if isinstance(leaf, DateType) else leaf)
+    dates_as_text = map_leaves(schema, lambda leaf: StringType() if isinstance(leaf, DateType) else leaf)
     captured, in_layout = lines.withColumn("_captures", layout.capture(text)), F.col("_captures").isNotNull()
     documents = with_document(captured, F.when(~in_layout, text)).withColumns(
         {
-            "_leaves": F.col("document").try_cast(_map_leaves(schema, lambda _: VariantType())),
+            "_leaves": F.col("document").try_cast(map_leaves(schema, lambda _: VariantType())),
             "_values": F.col("document").try_cast(dates_as_text),
         }
     )
+    faults = {"_mistyped": _first_wrong_type(schema), "_missing": _first_missing(schema)}
+    checked = documents.withColumns({name: F.when(~F.isnull("_leaves"), F.expr(sql)) for name, sql in faults.items()})
     verdict = (
         F.when(in_layout, None)
         .when(F.coalesce(text, F.lit("")) == "", BLANK)
         .when(F.col("document").isNull(), "malformed")
-        .when(F.expr(_any_wrong_type(schema)), "wrong_type")
-        .when(F.expr(_any_missing(schema)), "missing_required")
+        .when(F.isnull("_leaves") | F.col("_mistyped").isNotNull(), "wrong_type")
+        .when(F.col("_missing").isNotNull(), "missing_required")
     )
     values = (
         f"coalesce({layout.value('_captures', path, field.dataType)}, {quoted('_values', *path)}) AS {quoted(name)}"
         for name, (path, field) in zip(columns, leaf_fields(dates_as_text), strict=True)
     )
-    return documents.withColumn("verdict", verdict).selectExpr(*map(quoted, lines.columns), "verdict", *values)
-
-
-def _map_leaves(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _map_leaves(field.dataType, change)) for field in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_map_leaves(data_type.elementType, change))
-    return change(data_type)
+    judged = checked.withColumns({"verdict": verdict, "faulty_field": F.coalesce("_mistyped", "_missing")})
+    return judged.selectExpr(*map(quoted, lines.columns), "verdict", "faulty_field", *values)
 
 
 def _json_type(path: Sequence[str]) -> str:
@@ -153,24 +155,31 @@ def _misfit(value: str, data_type: DataType) -> str:
     return f"(schema_of_variant({value}) != '{_ACCEPTED[name]}'{overflows})"
 
 
-def _any_wrong_type(schema: StructType) -> str:
-    faults = ["_leaves IS NULL"]
+def _first_wrong_type(schema: StructType) -> str:
+    faults = []
     for path, field in walk_fields(schema):
         value, data_type = quoted("_leaves", *path), field.dataType
         if isinstance(data_type, StructType | ArrayType):
-            faults.append(f"{value} IS NULL AND {_json_type(path)} != 'VOID'")
+            fault = f"{value} IS NULL AND {_json_type(path)} != 'VOID'"
         else:
-            faults.append(f"{value} IS NOT NULL AND NOT is_variant_null({value}) AND {_misfit(value, data_type)}")
+            fault = f"{value} IS NOT NULL AND NOT is_variant_null({value}) AND {_misfit(value, data_type)}"
         if isinstance(data_type, ArrayType):
-            faults.append(f"exists({value}, element -> element IS NULL OR {_misfit('element', data_type.elementType)})")
-    return " OR ".join(faults)
+            fault += f" OR exists({value}, element -> element IS NULL OR {_misfit('element', data_type.elementType)})"
+        faults.append((path, fault))
+    return _first_path(faults)
 
 
-def _any_missing(schema: StructType) -> str:
-    faults = ["false"]
+def _first_missing(schema: StructType) -> str:
+    faults = []
     for path, field in walk_fields(schema):
         if not field.nullable:
             value, parent = quoted("_leaves", *path), quoted("_leaves", *path[:-1])
             json_null = "false" if isinstance(field.dataType, StructType | ArrayType) else f"is_variant_null({value})"
-            faults.append(f"{parent} IS NOT NULL AND ({value} IS NULL OR {json_null})")
-    return " OR ".join(faults)
+            faults.append((path, f"{parent} IS NOT NULL AND ({value} IS NULL OR {json_null})"))
+    return _first_path(faults)
+
+
+def _first_path(faults: Sequence[tuple[Sequence[str], str]]) -> str:
+    """SQL for the dotted path that goes with the first true condition, or null."""
+    cases = " ".join(f"WHEN {condition} THEN {'.'.join(path)!r}" for path, condition in faults)
+    return f"CASE {cases} END" if faults else "CAST(NULL AS string)"

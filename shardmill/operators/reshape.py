@@ -1,13 +1,13 @@
 """Reshaping nested tables of any schema. Nothing here shuffles or leaves the JVM."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from shardmill.schema import leaf_fields, quoted
+from shardmill.schema import FieldPath, leaf_fields, quoted
 
 
 class NameClashError(ValueError):
@@ -34,15 +34,38 @@ def flatten_structs(frame: DataFrame, names: Mapping[str, str] | None = None) ->
     Columns take the bare leaf name, or what `names` makes of it. Leaves that would share a name are refused;
     names that differ only in case count as the same, as they do in Spark.
     """
-    names = names or {}
-    columns = [(names.get(field.name, field.name), path) for path, field in leaf_fields(frame.schema)]
+    refuse_clashes(frame.schema, names or {})
+    return project_paths(frame, leaf_columns(frame.schema, names or {}))
+
+
+def refuse_clashes(schema: StructType, names: Mapping[str, str]) -> None:
     claims = defaultdict(list)
-    for name, path in columns:
-        claims[name.lower()].append(".".join(path))
+    for path, field in leaf_fields(schema):
+        claims[names.get(field.name, field.name).lower()].append(".".join(path))
     clashes = [" and ".join(paths) for paths in claims.values() if len(paths) > 1]
     if clashes:
         raise NameClashError(f"Fields share a leaf name: {'; '.join(clashes)}")
-    return project_paths(frame, dict(columns))
+
+
+def leaf_columns(
+    schema: StructType, names: Mapping[str, str], reserved: Collection[str] = (), preferred: Collection[FieldPath] = ()
+) -> dict[str, FieldPath]:
+    """A distinct column name for each leaf: its bare name or what `names` makes of it, and its whole path otherwise.
+
+    No leaf gets a `reserved` name. Of leaves with the same name, a `preferred` one keeps it, or else the outermost.
+    """
+    paths = [path for path, _ in leaf_fields(schema)]
+    bare = {path: names.get(path[-1], path[-1]) for path in paths}
+    owners = dict.fromkeys(name.lower() for name in reserved)
+    for path in sorted(paths, key=lambda path: (path not in preferred, len(path))):
+        owners.setdefault(bare[path].lower(), path)
+    columns = {}
+    for path in paths:
+        name = bare[path] if owners[bare[path].lower()] == path else "_".join(path)
+        while owners.setdefault(name.lower(), path) != path:
+            name = f"record_{name}"
+        columns[name] = path
+    return columns
 
 
 def list_columns(frame: DataFrame) -> list[str]:

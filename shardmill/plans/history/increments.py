@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,41 +11,45 @@ from shardmill.functions.text import fingerprint
 from shardmill.operators.clean import curate
 from shardmill.operators.records import drop_blank_lines, valid_records
 from shardmill.operators.snapshots import next_snapshot, snapshot_dates
-from shardmill.scratch import output_folder
-from shardmill.sources.partitioned import BY_DATE, read_replaced_rows, replace_rows
+from shardmill.scratch import output_folder, stage
+from shardmill.sources.partitioned import BY_DATE, read_partitions, replace_rows
 from shardmill.sources.tables import read_table
 
 
-def new_lines(lines: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
-    """For `days`, or all dates, each distinct text that the previous date lacks, with its first id and its `copies`.
+def new_line_ids(lines: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """For `days`, or all dates, the first `line_id` and the `copies` of each text that the previous date lacks.
 
-    It takes one shuffle, in which the previous date's lines travel as fingerprints only.
+    Lines are compared, and shuffled, as fingerprints. Only `days` and the dates before them are read.
     """
     dates = snapshot_dates(lines)
-    texts = drop_blank_lines(lines).withColumn("digest", fingerprint("line_text"))
-    own = texts.select("snapshot_date", "digest", "line_id", "line_text")
-    carried_over = texts.select(next_snapshot(dates).alias("snapshot_date"), "digest")
+    days = dates if days is None else days
+    digests = drop_blank_lines(lines).select("snapshot_date", fingerprint("line_text").alias("digest"), "line_id")
+    before = _on_days(digests, [previous for previous, day in pairwise(dates) if day in days])
     return (
-        own.unionByName(carried_over, allowMissingColumns=True)
-        .where(F.col("snapshot_date").isin(list(dates if days is None else days)))
+        _on_days(digests, days)
+        .unionByName(before.select(next_snapshot(dates).alias("snapshot_date"), "digest"), allowMissingColumns=True)
         .groupBy("snapshot_date", "digest")
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.count("line_id").alias("copies"),
-            F.every(F.col("line_id").isNotNull()).alias("is_new"),
-            F.any_value("line_text", ignoreNulls=True).alias("raw_line"),
-        )
-        .where("is_new")
-        .select("line_id", "snapshot_date", "copies", "raw_line")
+        .agg(F.min("line_id").alias("line_id"), F.count("line_id").alias("copies"), F.count("*").alias("sightings"))
+        .where(F.col("copies") == F.col("sightings"))
+        .select("line_id", "copies")
     )
 
 
+def new_lines(lines: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """The lines of `new_line_ids`. While they are few, Spark broadcasts their ids and no text is shuffled."""
+    texts = _on_days(lines, days).select("line_id", "snapshot_date", "raw_line")
+    return texts.join(stage(new_line_ids(lines, days)), "line_id")
+
+
+def _on_days(lines: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    return lines if days is None else lines.where(F.col("snapshot_date").isin(list(days)))
+
+
 def load_increments(lines: DataFrame, path: str, days: Sequence[date] | None = None) -> DataFrame:
     """Write the curated new lines of `days`, or of all dates, each date to its own folder, and return the table."""
     curated = curate(valid_records(new_lines(lines, days)), keep=["line_id", "snapshot_date", "copies"])
-    covered = lines if days is None else lines.where(F.col("snapshot_date").isin(list(days)))
-    replace_rows(curated, path, covered.select(*BY_DATE))
-    return read_replaced_rows(lines.sparkSession, path, curated.schema)
+    replace_rows(curated, path, _on_days(lines, days).select(*BY_DATE))
+    return read_partitions(lines.sparkSession, path, curated.schema)
 
 
 def incremental_line_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

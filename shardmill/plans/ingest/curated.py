@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardmill.operators.clean import curate
+from shardmill.operators.joins import union_all
 from shardmill.operators.records import is_rejected, is_valid, parse_records
 from shardmill.plans.ingest.landing import FILE_KEY, PER_FEED, SHARD_KEY, acquire_shards, requested_shards
 from shardmill.plans.ingest.lines import quarantine
 from shardmill.scratch import output_folder, stage
-from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
+from shardmill.sources.archives import origin_columns, spread_files, spread_lines, unzip_lines
 from shardmill.sources.csv_files import write_csv
 from shardmill.sources.partitioned import BY_DATE, replace_rows
-from shardmill.sources.publisher import Publisher, RecordedPublisher, with_content
+from shardmill.sources.publisher import Publisher, RecordedPublisher, answer_ids, attach_content
 from shardmill.sources.tables import read_downloads, read_table
 
 
@@ -44,7 +45,8 @@ def ingest_curated(archives: DataFrame, output: str, by: Sequence[str] = BY_DATE
         F.when(is_readable, F.count_if(is_rejected())).alias("rejected_lines"),
     )
 
-    write_csv(rows.drop("line_no", *(name for name in origin if name not in by)), f"{output}/curated", by)
+    table = rows.drop("line_no", *(name for name in origin if name not in by))
+    write_csv(table, f"{output}/curated", by, scope=parsed)
     quarantine(parsed, output, [*origin, "line_no"], by)
     replace_rows(ledger, f"{output}/curated_ledger", parsed.select(*by))
     return CuratedIngest(rows, ledger)
@@ -62,7 +64,10 @@ def curate_shards(
     Shards in `landed` are not fetched again, but they are curated again. The rows of shards that earlier runs
     ingested stay; see `acquire_shards`.
     """
-    archives, fetches = acquire_shards(shards, publisher, root, landed, folders)
+    return _curate_acquired(*acquire_shards(shards, publisher, root, landed, folders), root, folders)
+
+
+def _curate_acquired(archives: DataFrame, fetches: DataFrame, root: str, folders: Sequence[str]) -> DataFrame:
     return fetches.join(ingest_curated(archives, root, [*BY_DATE, *folders]).ledger, list(SHARD_KEY))
 
 
@@ -74,11 +79,13 @@ def ingest_curated_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def resume_curated_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restart the curated ingest after a stop, fetching only the archives that the bucket listing lacks."""
-    answers = read_table(spark, data_dir, "shard_archives")
+    root, answers = output_folder(spark, output), read_table(spark, data_dir, "shard_archives")
     shards = requested_shards(read_table(spark, data_dir, "ingest_requests"))
     listed = read_table(spark, data_dir, "landed_files").select(*FILE_KEY).distinct()
     # The listing has no bytes, but a landed file is a copy of the publisher's answer of the same name.
-    bodies = with_content(listed.withColumn("file_name", F.substring_index("object_key", "/", -1)), answers)
-    landed = listed.join(bodies, list(FILE_KEY), "left")
-    ledger = curate_shards(shards, RecordedPublisher(answers), output_folder(spark, output), landed)
+    named = listed.withColumn("file_name", F.substring_index("object_key", "/", -1))
+    landed = named.join(answer_ids(answers), ["feed_id", "file_name"], "left")
+    archives, fetches = acquire_shards(shards, RecordedPublisher(answers), root, landed)
+    fetched = spread_files(archives.where(F.isnull("archive_id")).drop("archive_id"))
+    ledger = _curate_acquired(union_all([attach_content(archives, answers), fetched]), fetches, root, PER_FEED)
     return ledger.select(*SHARD_KEY, "action", "curated_rows", "rejected_lines")

@@ -4,7 +4,8 @@ Under its output folder it keeps `processed` (the table) and `exploded_ledger` (
 and its record count or its problem).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,13 @@ from shardmill.functions.naming import zone_key
 from shardmill.operators.clean import typed_records
 from shardmill.operators.discovery import discover_schema
 from shardmill.operators.records import trim_lines
-from shardmill.operators.reshape import explode_arrays
+from shardmill.operators.reshape import explode_arrays, leaf_columns, project_paths, refuse_clashes
 from shardmill.operators.snapshots import snapshot_dates
 from shardmill.plans.ingest.landing import PER_FEED, SHARD_KEY, acquire_shards, requested_shards
-from shardmill.schema import INTEGER_FIELDS, PUBLISHED_RECORD
-from shardmill.scratch import output_folder, stage
+from shardmill.schema import BIRTH_NAMES, DATE_FIELDS, INTEGER_FIELDS, PUBLISHED_RECORD, leaf_fields
+from shardmill.scratch import new_folder, output_folder, scratch_scope, stage, store
 from shardmill.sources.archives import origin_columns, spread_lines, unzip_lines
-from shardmill.sources.json_lines import nested_records
+from shardmill.sources.json_lines import RECORD, with_record, within_limits
 from shardmill.sources.partitioned import BY_DATE, read_processed, replace_rows, write_processed
 from shardmill.sources.publisher import Publisher, RecordedPublisher
 from shardmill.sources.tables import read_downloads, read_table
@@ -36,6 +37,16 @@ STABLE_COLUMNS = """
     appointment_verification_statement_due_on identity_verified_on appointment_verification_start_on
     appointment_verification_end_on anti_money_laundering_supervisory_bodies self statement record_count
 """.split()
+_TYPES_BESIDES_TEXT = {
+    **dict.fromkeys(["snapshot_date", *DATE_FIELDS], "date"),
+    **INTEGER_FIELDS,
+    "archive_id": "bigint",
+    "ceased": "boolean",
+    "birth_year_8bit": "tinyint",
+}
+
+# Columns that say where a row came from. A record field of such a name is stored under its whole path.
+_ORIGIN_NAMES = ("archive_id", "archive_uri", "file_name", "batch_id", *SHARD_KEY)
 
 
 class AcceptedLines(NamedTuple):
@@ -56,7 +67,7 @@ def checked_lines(archives: DataFrame) -> DataFrame:
     return lines.withColumns({"problem": F.coalesce("problem", malformed), "line_text": text})
 
 
-def accept_lines(archives: DataFrame) -> AcceptedLines:
+def accept_lines(archives: DataFrame, keep_ledger: Callable[[DataFrame], DataFrame] = stage) -> AcceptedLines:
     """The non-blank lines of the archives that hold nothing but JSON objects, and a ledger of all archives."""
     origin = origin_columns(archives)
     lines = stage(checked_lines(archives).select(*origin, "problem", "line_text"))
@@ -64,16 +75,28 @@ def accept_lines(archives: DataFrame) -> AcceptedLines:
     ledger = lines.groupBy(*origin).agg(
         problem.alias("problem"), F.when(problem.isNull(), F.count("line_text")).alias("record_count")
     )
-    ledger = stage(ledger)
+    ledger = keep_ledger(ledger)
     failed = ledger.where(F.col("problem").isNotNull())
     accepted = lines.where(F.col("line_text").isNotNull()).drop("problem")
     same_archive = [accepted[name].eqNullSafe(failed[name]) for name in origin]
     return AcceptedLines(accepted.join(failed, same_archive, "left_anti"), ledger)
 
 
-def explode_lines(lines: DataFrame, schema: StructType, integer_types: Mapping[str, str] = INTEGER_FIELDS) -> DataFrame:
-    """Parse, flatten, type and explode `line_text`. Values are typed before their rows multiply."""
-    return explode_arrays(typed_records(nested_records(lines, schema), integer_types))
+def explode_lines(
+    lines: DataFrame, schema: StructType, integer_types: Mapping[str, str] = INTEGER_FIELDS, keep_clashes: bool = False
+) -> DataFrame:
+    """Parse, flatten, type and explode `line_text`. Values are typed before their rows multiply.
+
+    Two fields with one leaf name are refused. With `keep_clashes`, the undocumented one is named by its path instead.
+    """
+    origin = {name: (name,) for name in lines.drop("line_text").columns}
+    parsed = with_record(within_limits(lines), schema)
+    record = parsed.schema[RECORD].dataType
+    if not keep_clashes:
+        refuse_clashes(record, BIRTH_NAMES)
+    fields = leaf_columns(record, BIRTH_NAMES, [*origin, *_ORIGIN_NAMES], dict(leaf_fields(PUBLISHED_RECORD)))
+    flat = project_paths(parsed, origin | {name: (RECORD, *path) for name, path in fields.items()})
+    return explode_arrays(typed_records(flat, integer_types))
 
 
 def ingest_exploded(
@@ -82,17 +105,22 @@ def ingest_exploded(
     schema: StructType | None = None,
     within_day: Sequence[str] = (),
     integer_types: Mapping[str, str] = INTEGER_FIELDS,
+    keep_clashes: bool = False,
 ) -> ExplodedIngest:
     """Explode the named member of each archive into the processed zone, and return those days and their ledger.
 
     Without `schema`, the fields are discovered from all lines. One malformed line fails its archive, and the others
-    go on. A rerun replaces the days it writes, or only their `within_day` divisions.
+    go on. A rerun replaces the days of its archives, or only their `within_day` divisions, even with no rows.
     """
-    lines, ledger = accept_lines(archives)
-    rows = explode_lines(lines, discover_schema(lines, PUBLISHED_RECORD) if schema is None else schema, integer_types)
-    write_processed(rows, output, within_day)
-    replace_rows(ledger, f"{output}/exploded_ledger", ledger.select(*BY_DATE, *within_day))
-    return ExplodedIngest(read_processed(archives.sparkSession, output, rows.schema, snapshot_dates(ledger)), ledger)
+    spark = archives.sparkSession
+    keep_ledger = partial(store, path=new_folder(spark, "ledger"))
+    with scratch_scope(spark):
+        lines, ledger = accept_lines(archives, keep_ledger)
+        schema = discover_schema(within_limits(lines), PUBLISHED_RECORD) if schema is None else schema
+        rows = explode_lines(lines, schema, integer_types, keep_clashes)
+        write_processed(rows, output, within_day, scope=ledger)
+        replace_rows(ledger, f"{output}/exploded_ledger", ledger.select(*BY_DATE, *within_day))
+    return ExplodedIngest(read_processed(spark, output, rows.schema, snapshot_dates(ledger)), ledger)
 
 
 def explode_shards(
@@ -105,10 +133,10 @@ def explode_shards(
     """The daily job: fetch, land, unzip, explode and write the shards, and return the outcome of each.
 
     Shards in `landed` are not fetched again. The rows of shards that earlier runs ingested stay; see
-    `acquire_shards`.
+    `acquire_shards`. A new field with the name of another stops no shard; it is stored under its whole path.
     """
     archives, fetches = acquire_shards(shards, publisher, root, landed, folders)
-    rows, ledger = ingest_exploded(archives, root, within_day=folders)
+    rows, ledger = ingest_exploded(archives, root, within_day=folders, keep_clashes=True)
     return fetches.join(with_outcome(ledger, rows, SHARD_KEY), list(SHARD_KEY))
 
 
@@ -127,7 +155,10 @@ def _status() -> Column:
 def ingest_exploded_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the downloaded archives into the exploded Parquet table, and return its stable columns."""
     rows = ingest_exploded(read_downloads(spark, data_dir), output_folder(spark, output)).rows
-    return rows.withColumn("birth_year_8bit", F.col("birth_year").try_cast("tinyint")).select(*STABLE_COLUMNS)
+    rows = rows.withColumns({name: F.lit(None) for name in STABLE_COLUMNS if name not in rows.columns})
+    # A field that has moved to another object takes its type from the data, which a reader should not notice.
+    typed = (f"try_cast({name} AS {_TYPES_BESIDES_TEXT.get(name, 'string')}) AS {name}" for name in STABLE_COLUMNS)
+    return rows.withColumn("birth_year_8bit", F.col("birth_year")).selectExpr(*typed)
 
 
 def ingest_requested_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -115,8 +115,8 @@ def acquire_shards(
 ) -> Acquired:
     """Fetch and land the shards.
 
-    `landed` lists files that need no fetching, once each, by `feed_id` and `object_key` and with their `path` or
-    `content`.
+    `landed` lists files that need no fetching, once each, by `feed_id` and `object_key` and with their `path`, or
+    with the `archive_id` of a recorded answer from which the caller takes their bytes.
 
     Rewriting an output folder must not lose what earlier runs put there. So a shard that cannot be fetched is reused
     if it was landed before, and the archives include the other landed shards of the same `folders`.
@@ -133,6 +133,7 @@ def acquire_shards(
             .withColumn("path", F.coalesce("path", "earlier_path"))
             .drop("earlier_path")
         )
+    found = stage(found)
     fetches = found.where(F.col("action").isNotNull()).select(*SHARD_KEY, "action", "fetch_error")
     return Acquired(found.drop("action", "fetch_error"), fetches)
 
@@ -140,10 +141,9 @@ def acquire_shards(
 def _fetch_or_reuse(shards: DataFrame, publisher: Publisher, root: str, landed: DataFrame | None) -> DataFrame:
     pending, parts = shards, []
     if landed is not None:
-        stored = landed.select(*FILE_KEY, *(name for name in ("path", "content") if name in landed.columns))
-        reused = stage(shards.join(stored, list(FILE_KEY)))
-        pending = not_landed(shards, reused)
-        parts.append(reused.withColumn("action", F.lit("reused")))
+        stored = landed.select(*FILE_KEY, *(name for name in ("path", "archive_id") if name in landed.columns))
+        pending = not_landed(shards, landed)
+        parts.append(shards.join(stored, list(FILE_KEY)).withColumn("action", F.lit("reused")))
     receipts = publisher.fetch(pending, root).select(*SHARD_KEY, "path", F.col("error").alias("fetch_error"))
     action = F.when(F.col("path").isNull(), "unavailable").otherwise("fetched")
     parts.append(pending.join(receipts, list(SHARD_KEY), "left").withColumn("action", action))

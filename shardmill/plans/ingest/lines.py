@@ -10,7 +10,7 @@ from shardmill.operators.records import is_valid, parse_records, rejected_lines,
 from shardmill.schema import CURATED_COLUMNS, LIST_COLUMNS, UNCURATED_COLUMNS
 from shardmill.scratch import output_folder, stage
 from shardmill.sources.csv_files import read_csv, write_csv
-from shardmill.sources.partitioned import BY_DATE, read_replaced_rows, replace_rows
+from shardmill.sources.partitioned import BY_DATE, read_partitions, replace_rows
 from shardmill.sources.tables import read_lines
 
 LINE_ORIGIN = ("line_id", "feed_id", "snapshot_date", "shard", "line_no")
@@ -25,7 +25,7 @@ def quarantine(
     """
     rejects, path = rejected_lines(parsed, origin), f"{output}/quarantine"
     replace_rows(rejects, path, parsed.select(*scope))
-    return read_replaced_rows(parsed.sparkSession, path, rejects.schema)
+    return read_partitions(parsed.sparkSession, path, rejects.schema)
 
 
 def admit_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -60,7 +60,7 @@ def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every line the strict reader refuses, with its origin, reason and text."""
-    return quarantine(parse_records(read_lines(spark, data_dir)), output_folder(spark, output))
+    return quarantine(parse_records(read_lines(spark, data_dir)), output_folder(spark, output)).drop("faulty_field")
 
 
 def recover_bad_date_lines(spark: SparkSession, data_dir: str) -> DataFrame:

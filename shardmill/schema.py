@@ -1,6 +1,6 @@
 """What the register publishes and what the ingest makes of it: schemas, column names and defaults."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql.types import (
@@ -31,6 +31,15 @@ def leaf_fields(schema: StructType) -> list[tuple[FieldPath, StructField]]:
     return [(path, field) for path, field in walk_fields(schema) if not isinstance(field.dataType, StructType)]
 
 
+def map_leaves(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:
+    """The type with `change` applied to every plain type in it, inside lists too, and with all fields nullable."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, map_leaves(field.dataType, change)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(map_leaves(data_type.elementType, change))
+    return change(data_type)
+
+
 def quoted(*path: str) -> str:
     """A column or nested field as Spark SQL, safe for names that hold dots, spaces or backticks."""
     return ".".join("`" + name.replace("`", "``") + "`" for name in path)

@@ -86,6 +86,11 @@ def unzip_lines(archives: DataFrame, members: Members) -> DataFrame:
     return _map_archives(archives, _LINE_FIELDS, lambda row: _line_batches(row, members))
 
 
+def spread_files(archives: DataFrame) -> DataFrame:
+    """A row that names a file is tiny, so Spark would give one task all of them, however large the files."""
+    return archives.repartition(_TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread_lines(lines: DataFrame, origin: Sequence[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Deal unzipped lines out in chunks. One task has to inflate an archive, but many can then parse it.
 
@@ -117,9 +122,8 @@ def _map_archives(
                     repeated = [pa.repeat(row[name][0], result.num_rows) for name in origin]
                     yield pa.record_batch([*repeated, *result.columns], names=[*origin, *fields.names])
 
-    if "path" in archives.columns:
-        # A row that names a file is tiny, so Spark would give one task all of them, however large the files.
-        archives = archives.repartition(_TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism)
+    if "content" not in archives.columns:
+        archives = spread_files(archives)
     schema = StructType([*archives.select(*origin).schema, *from_arrow_schema(fields)])
     return archives.mapInArrow(read_partition, schema)
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from shardmill.sources.partitioned import BY_DATE, partition_writer
+from shardmill.sources.partitioned import BY_DATE, write_partitions
 
 # Values may hold line feeds, so a reader cannot split a file. This keeps each one a reasonable task.
 _ROWS_PER_FILE = 500_000
@@ -20,11 +20,14 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str, by: Sequence[str] = BY_DATE) -> None:
-    """Write one folder per value of `by`, replacing those folders. Empty text is written as an empty field."""
+def write_csv(frame: DataFrame, path: str, by: Sequence[str] = BY_DATE, scope: DataFrame | None = None) -> None:
+    """Replace one folder per value of `by` in `frame` or `scope`. Empty text is written as an empty field."""
+    write_partitions(frame, path, by, scope, _save)
+
+
+def _save(writer: DataFrameWriter, path: str) -> None:
     # A first field that starts with the comment sign is quoted. With a comma for that sign, it would be anyway.
-    writer = partition_writer(frame, by).options(**_DIALECT, emptyValue="", comment=",")
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, emptyValue="", comment=",", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

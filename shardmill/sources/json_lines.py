@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StringType, StructField, StructType
 
-from shardmill.functions.json_text import STRICT_JSON, is_json_object
+from shardmill.functions.json_limits import with_deep_values_as_text
+from shardmill.functions.json_text import STRICT_JSON, is_json_object, with_quoted_doubles
 from shardmill.operators.discovery import discover_schema
 from shardmill.operators.records import drop_blank_lines
 from shardmill.operators.reshape import pin
-from shardmill.schema import walk_fields
+from shardmill.schema import FieldPath, leaf_fields, map_leaves, quoted, walk_fields
+
+RECORD = "_record"
+
+_MISFIT = "__misfit"
+_NOTING_MISFITS = STRICT_JSON | {"columnNameOfCorruptRecord": _MISFIT}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -17,14 +23,52 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_name"), F.validate_utf8("value").alias("raw_line"))
 
 
-def nested_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Replace `line_text` by the fields of its JSON object. Text fields take any value; other misfits are null.
+def within_limits(lines: DataFrame) -> DataFrame:
+    """Rewrite the rare valid `line_text` whose keys are too long, or whose values too deep, for Spark to read."""
+    return lines.withColumn("line_text", with_deep_values_as_text("line_text"))
+
 
-    JSON tells `name` from `Name` and Spark does not, so the second spelling becomes `Name_2`.
+def with_record(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace `line_text` by the struct `RECORD`, which holds its JSON object.
+
+    Text fields take any value, and a number with its own digits. A single value in place of a list is its one element.
+    Other misfits are null. JSON tells `name` from `Name` and Spark does not, so the second spelling becomes `Name_2`.
     """
-    origin = lines.drop("line_text").columns
-    parsed = lines.withColumn("_record", F.from_json("line_text", schema, STRICT_JSON).cast(_told_apart(schema, {})))
-    return pin(parsed, "_record").select(*origin, "_record.*")
+    as_read = map_leaves(schema, lambda leaf: StringType() if isinstance(leaf, FractionalType) else leaf)
+    wanted, misfit = _told_apart(schema, {}), StructField(_MISFIT, StringType())
+    first = F.from_json("line_text", StructType([*as_read, misfit]), _NOTING_MISFITS)
+    # Only a line with a misfit is read again, with single values in place of the lists.
+    again = F.from_json("line_text", _without_lists(as_read), STRICT_JSON).try_cast(_without_lists(wanted))
+    parsed = (
+        lines.withColumn("line_text", with_quoted_doubles("line_text"))
+        .withColumn(RECORD, first.try_cast(StructType([*wanted, misfit])))
+        .withColumn("_single", F.when(F.col(RECORD)[_MISFIT].isNotNull(), again))
+        .withColumn(RECORD, F.expr(_with_single_values(wanted)))
+    )
+    return pin(parsed.drop("line_text", "_single"), RECORD)
+
+
+def nested_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace `line_text` by the fields of its JSON object, as `with_record` reads them."""
+    return with_record(lines, schema).select(*lines.drop("line_text").columns, f"{RECORD}.*")
+
+
+def _with_single_values(data_type: DataType, path: FieldPath = ()) -> str:
+    """SQL for the record's value at `path`, in which a list that the first reading missed comes from the second."""
+    value, single = quoted(RECORD, *path), quoted("_single", *path)
+    if isinstance(data_type, ArrayType):
+        return f"coalesce({value}, if({single} IS NULL, NULL, array({single})))"
+    leaves = leaf_fields(data_type) if isinstance(data_type, StructType) else []
+    if path and not any(isinstance(leaf.dataType, ArrayType) for _, leaf in leaves):
+        return value
+    fields = (f"{_with_single_values(f.dataType, (*path, f.name))} AS {quoted(f.name)}" for f in data_type)
+    return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+
+
+def _without_lists(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _without_lists(field.dataType)) for field in data_type])
+    return data_type.elementType if isinstance(data_type, ArrayType) else data_type
 
 
 def _told_apart(data_type: DataType, spellings: dict[str, dict[str, str]]) -> DataType:
@@ -46,5 +90,5 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     lines = drop_blank_lines(read_text_lines(spark, path))
     refusal = F.raise_error(F.format_string("%s holds a line that is no JSON object: %s", "file_name", "line_text"))
     checked = F.when(is_json_object("line_text"), F.col("line_text")).otherwise(refusal)
-    objects = lines.select(checked.alias("line_text"))
+    objects = within_limits(lines.select(checked.alias("line_text")))
     return nested_records(objects, discover_schema(objects) if schema is None else schema)

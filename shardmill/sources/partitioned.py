@@ -1,6 +1,6 @@
-"""Parquet tables kept by date. A write replaces the folders it has rows for and leaves the others alone."""
+"""Parquet tables kept by date. A write replaces the folders that it covers and leaves the others alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,23 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shardmill.functions.naming import DAY_FOLDERS
-from shardmill.operators.joins import union_all
 from shardmill.operators.reshape import NameClashError
 from shardmill.schema import PROCESSED_ZONE
 from shardmill.scratch import stage
-from shardmill.storage import exists
+from shardmill.storage import child_names, exists
 
 BY_DATE = ("snapshot_date",)
 
 
-def partition_writer(frame: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+def write_partitions(
+    frame: DataFrame,
+    path: str,
+    by: Sequence[str] = BY_DATE,
+    scope: DataFrame | None = None,
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+) -> None:
+    """Replace the folders that `frame` has rows for, and those of the dates and numbers that `scope` lists for `by`.
+
+    Spark only replaces a folder that gets rows. One in `scope` that still has its old files afterwards is overwritten
+    with an empty table.
+    """
     if not by:
         raise ValueError("Name the columns to partition by; without any, the whole output folder would be replaced.")
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+    spark = frame.sparkSession
+    covered = _folders(scope.select(*by), path) if scope is not None and exists(spark, path) else []
+    old_files = {folder: child_names(spark, folder) for folder in covered}
+    save(frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by), path)
+    for folder, files in old_files.items():
+        if files and child_names(spark, folder) == files:
+            save(frame.drop(*by).limit(0).write.mode("overwrite"), folder)
 
 
-def write_partitions(frame: DataFrame, path: str, by: Sequence[str] = BY_DATE) -> None:
-    partition_writer(frame, by).parquet(path)
+def _folders(scope: DataFrame, path: str) -> list[str]:
+    levels = (F.concat(F.lit(f"/{name}="), F.url_encode(F.col(name).cast("string"))) for name in scope.columns)
+    return [path + folder for (folder,) in scope.dropna().distinct().select(F.concat(*levels)).collect()]
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] = ("",)) -> DataFrame:
@@ -35,17 +52,18 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, folders:
     return spark.read.schema(schema).option("basePath", path).parquet(*written).to(schema.toNullable())
 
 
-def write_processed(rows: DataFrame, root: str, within_day: Sequence[str] = ()) -> None:
+def write_processed(rows: DataFrame, root: str, within_day: Sequence[str] = (), scope: DataFrame | None = None) -> None:
     """Write rows under `processed/year=YYYY/month=MM/day=DD` by their `snapshot_date`.
 
-    With `within_day`, days are divided by those columns and only the divisions written are replaced. A column
-    named like a folder level is refused, because Spark would silently give it the folder's value.
+    With `within_day`, days are divided by those columns, and only the divisions written or in `scope` are replaced. A
+    column named like a folder level is refused, because Spark would silently give it the folder's value.
     """
     taken = [name for name in rows.columns if name.lower() in DAY_FOLDERS]
     if taken:
         raise NameClashError(f"Rename {', '.join(taken)}: the zone's folders are called {', '.join(DAY_FOLDERS)}.")
-    dated = rows.withColumns({name: F.date_format("snapshot_date", pattern) for name, pattern in DAY_FOLDERS.items()})
-    write_partitions(dated, f"{root}/{PROCESSED_ZONE}", [*DAY_FOLDERS, *within_day])
+    levels = {name: F.date_format("snapshot_date", pattern) for name, pattern in DAY_FOLDERS.items()}
+    covered = None if scope is None else scope.withColumns(levels)
+    write_partitions(rows.withColumns(levels), f"{root}/{PROCESSED_ZONE}", [*DAY_FOLDERS, *within_day], covered)
 
 
 def read_processed(
@@ -67,21 +85,11 @@ def read_processed(
 def replace_rows(frame: DataFrame, path: str, scope: DataFrame) -> None:
     """Make `frame` the stored rows for `scope` in a table kept by `snapshot_date`, and keep all other rows.
 
-    `scope` lists what the run covered: dates, or dates with further columns of the table, such as shards. A folder
-    is only replaced by writing to it, so a date that loses all its rows gets one row of nulls, which
-    `read_replaced_rows` leaves out.
+    `scope` lists what the run covered: dates, or dates with further columns of the table, such as shards.
     """
     spark = frame.sparkSession
-    if exists(spark, path):
+    if scope.columns != list(BY_DATE) and exists(spark, path):
         scope = stage(scope.distinct())
-        stored = read_replaced_rows(spark, path, frame.schema).join(scope, "snapshot_date", "left_semi")
-        rows = stage(frame.unionByName(stored.join(scope, scope.columns, "left_anti")))
-        emptied = stored.select(*BY_DATE).distinct().subtract(rows.select(*BY_DATE).distinct())
-        frame = union_all([rows, stage(emptied)])
-    write_partitions(frame, path)
-
-
-def read_replaced_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table written by `replace_rows`."""
-    values = [name for name in schema.names if name not in BY_DATE]
-    return read_partitions(spark, path, schema).dropna(how="all", subset=values)
+        stored = read_partitions(spark, path, frame.schema).join(scope, "snapshot_date", "left_semi")
+        frame = stage(frame.unionByName(stored.join(scope, scope.columns, "left_anti")))
+    write_partitions(frame, path, scope=scope)

@@ -1,5 +1,6 @@
 """Where archives come from: the publisher's download site, or a table of its recorded answers."""
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -9,14 +10,17 @@ from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardmill.scratch import stage
 from shardmill.sources.raw_zone import Receipt, Save, land_files, transfer_files
 from shardmill.sources.tables import HTTP_OK
+from shardmill.storage import task_filesystem
 
 _CHUNK_BYTES = 1 << 20
 _RETRIED_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+_STORAGE_URI = re.compile(r"(?!(?:https?|ftp|file):)[a-z][a-z0-9+.-]*:", re.IGNORECASE)
 
 
 def is_served() -> Column:
@@ -42,23 +46,34 @@ class RecordedPublisher:
         return land_files(with_content(shards, self.answers.where(is_served())), root)
 
 
+def answer_ids(answers: DataFrame) -> DataFrame:
+    """For each `feed_id` and `file_name` with a body, the `archive_id` that counts: that of the latest success."""
+    best = F.max(F.struct(is_served(), "served_at", "archive_id"))["archive_id"]
+    return answers.where(F.col("content").isNotNull()).groupBy("feed_id", "file_name").agg(best.alias("archive_id"))
+
+
+def attach_content(files: DataFrame, answers: DataFrame) -> DataFrame:
+    """Replace each file's `archive_id` by that answer's `content`.
+
+    `files` should be staged. Spark then sees when it is small enough to broadcast, and no body is shuffled.
+    """
+    return files.join(answers.select("archive_id", "content"), "archive_id").drop("archive_id")
+
+
 def with_content(files: DataFrame, answers: DataFrame) -> DataFrame:
-    """The files that have an answer with a body, and that `content`. Of several, the latest success counts."""
-    key = ["feed_id", "file_name"]
-    best = F.max_by("content", F.struct(is_served(), "served_at", "archive_id"))
-    bodies = answers.where(F.col("content").isNotNull()).groupBy(*key).agg(best.alias("content"))
-    # When the files are few, Spark runs this semi join ahead of the aggregate, and other bodies are never shuffled.
-    return files.join(bodies.join(files.select(*key), key, "left_semi"), key)
+    """The files that have an answer with a body, and that `content`."""
+    return attach_content(stage(files.join(answer_ids(answers), ["feed_id", "file_name"])), answers)
 
 
 @dataclass(frozen=True)
 class WebPublisher:
-    """Downloads each shard's `url`, streaming it straight to storage over at most `connections` connections.
+    """Downloads each shard's `url` straight to storage, over at most `connections_per_host` connections to each host.
 
-    Only a complete, successful answer is landed. A shard that cannot be had is reported and stops no other.
+    Only a complete, successful answer is landed. A shard that cannot be had is reported and stops no other. An
+    address may also name storage, such as `hdfs:` or `s3:`. One with a scheme that nothing can open fails the job.
     """
 
-    connections: int = 8
+    connections_per_host: int = 8
     attempts: int = 3
     timeout_seconds: float = 60
     backoff_seconds: float = 2
@@ -67,7 +82,17 @@ class WebPublisher:
     def fetch(self, shards: DataFrame, root: str) -> DataFrame:
         pauses = [self.backoff_seconds * 2**retry for retry in range(self.attempts - 1)]
         download = partial(_download, partial(self.open_url, timeout=self.timeout_seconds), pauses)
-        return transfer_files(shards.repartition(self.connections), root, "url", download)
+        return transfer_files(_in_lanes(shards, self.connections_per_host), root, "url", download)
+
+
+def _in_lanes(shards: DataFrame, lanes_per_host: int) -> DataFrame:
+    """The shards in one task per host and lane. The window is small, as a host has a row per shard, not per line."""
+    host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+    turn = F.row_number().over(Window.partitionBy("host").orderBy("url")) % lanes_per_host
+    queued = stage(shards.withColumn("host", host).withColumn("lane", F.struct("host", turn.alias("turn"))))
+    lanes = stage(queued.select("lane").distinct().coalesce(1).withColumn("task", F.monotonically_increasing_id()))
+    dealt = queued.join(lanes, "lane").repartitionById(max(lanes.count(), 1), F.col("task").cast("int"))
+    return dealt.select(*shards.columns)
 
 
 class _DownloadError(Exception):
@@ -78,7 +103,7 @@ class _DownloadError(Exception):
 
 def _download(open_url: Callable, pauses: Sequence[float], url: str, save: Save) -> Receipt:
     try:
-        return save(_chunks(open_url, url))
+        return save(_stored_chunks(url) if _STORAGE_URI.match(url) else _chunks(open_url, url))
     except _DownloadError as error:
         if not (pauses and error.worth_retrying):
             return {"error": str(error)}
@@ -86,6 +111,15 @@ def _download(open_url: Callable, pauses: Sequence[float], url: str, save: Save)
     return _download(open_url, pauses[1:], url, save)
 
 
+def _stored_chunks(uri: str) -> Iterator[bytes]:
+    filesystem, path = task_filesystem(uri)
+    try:
+        with filesystem.open_input_stream(path, compression=None) as source:
+            yield from iter(partial(source.read, _CHUNK_BYTES), b"")
+    except FileNotFoundError as error:
+        raise _DownloadError(str(error), worth_retrying=False) from error
+
+
 def _chunks(open_url: Callable, url: str) -> Iterator[bytes]:
     received = 0
     try:

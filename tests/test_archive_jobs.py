@@ -70,7 +70,8 @@ def test_curated_ingest_keeps_valid_lines_and_quarantines_the_rest(spark, data_d
         if plain.verdict(text) not in ("valid", "blank")
     ]
     assert_same_rows(ingest_curated_csv(spark, data_dir, str(tmp_path)), valid)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("feed_id", "file_name"), rejected)
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantined.drop("feed_id", "file_name", "faulty_field"), rejected)
 
 
 def test_exploded_ingest_gives_every_combination(spark, data_dir, downloads):

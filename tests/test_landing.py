@@ -4,10 +4,12 @@ import hashlib
 import os
 from datetime import timedelta
 from io import BytesIO
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
@@ -101,6 +103,38 @@ def test_only_complete_successful_answers_are_landed(spark, tmp_path):
     assert files_under(tmp_path) == {f"feed=1/{RAW_DAY}/{shard_name(2)}": b"body"}
 
 
+def test_each_host_gets_its_own_connections(spark, tmp_path):
+    def open_url(url, timeout):
+        return addinfourl(BytesIO(b"task %d" % TaskContext.get().partitionId()), {}, url, 200)
+
+    first, second = (make_requests(spark, f"https://host{feed}.example", [DAY], feed_id=feed) for feed in (1, 2))
+    WebPublisher(connections_per_host=5, open_url=open_url).fetch(requested_shards(first.union(second)), str(tmp_path))
+    tasks = [set(files_under(tmp_path / f"feed={feed}").values()) for feed in (1, 2)]
+    assert (len(tasks[0]), len(tasks[1]), len(tasks[0] | tasks[1])) == (5, 5, 10)
+
+
+def test_shards_are_fetched_from_a_bucket_into_a_bucket(spark, tmp_path, monkeypatch):
+    # Hadoop reaches the stand-in for the bucket through a mount table, and Arrow through a stub.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bucket.link./zone", (tmp_path / "zone").as_uri())
+    store = arrow_fs.SubTreeFileSystem(str(tmp_path.parent), arrow_fs.LocalFileSystem())
+    buckets = {"viewfs://bucket/": (store, tmp_path.name)}
+    monkeypatch.setattr("shardmill.storage.arrow_fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=buckets.get)))
+    content = answer(1, ["only line"])["content"]
+    (tmp_path / shard_name(1)).write_bytes(content)
+
+    shards = shards_at(spark, "viewfs://bucket", [1, 2])
+    receipts = WebPublisher().fetch(shards, "viewfs://bucket/zone")
+    assert files_under(tmp_path / "zone") == {f"feed=1/{RAW_DAY}/{shard_name(1)}": content}
+    assert [row.shard for row in not_landed(shards, list_landed(shards, "viewfs://bucket/zone")).collect()] == [2]
+    lines = unzip_lines(receipts.select("file_name", "path"), "named").orderBy("file_name").collect()
+    assert [(row.raw_line, row.problem) for row in lines] == [("only line", None), (None, "no_answer")]
+
+
+def test_an_address_that_nothing_can_open_fails_the_job(spark, tmp_path):
+    with pytest.raises(PythonException, match="nosuch"):
+        WebPublisher().fetch(shards_at(spark, "nosuch://files.example", [1]), str(tmp_path))
+
+
 def test_every_shard_is_pending_in_storage_that_does_not_exist_yet(spark, tmp_path):
     shards = requested_shards(make_requests(spark, "https://files.example"))
     assert not_landed(shards, list_landed(shards, str(tmp_path / "nowhere"))).count() == 31

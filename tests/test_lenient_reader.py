@@ -94,9 +94,13 @@ def test_a_declared_field_that_has_moved_is_not_kept_twice(spark):
     assert schema.simpleString() == "struct<absent:string,new:struct<due_on:string>>"
 
 
-def test_keys_used_as_data_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 5 different fields"):
-        discover_schema(texts_frame(spark, [json.dumps({f"id{number}": 1}) for number in range(9)]), max_fields=5)
+def test_escapes_signs_fractions_and_list_lengths_make_no_new_shapes(spark):
+    values = [
+        {"name": f'é"{n}', "debt": -n, "share": n / 7, "nanos": 2**63 - n, "huge": 2**63 + n, "seen": [n] * (1 + n % 9)}
+        | {"flags": [n % 2 == 0] * (2 + n % 5), "a b": [f"\\{n}"] * (1 + n % 3)}
+        for n in range(1, 5_001)
+    ]
+    assert texts_frame(spark, map(json.dumps, values)).select(json_shape("line_text")).distinct().count() == 1
 
 
 def test_a_field_on_one_late_line_is_found(spark, tmp_path):

@@ -63,7 +63,7 @@ def test_stops_change_nothing(spark, messy_dir, tmp_path, name):
 def test_each_line_is_curated_or_quarantined_once(spark, messy_dir, tmp_path):
     curated = run_with_stops(stream_curate_lines, spark, messy_dir, tmp_path)
     assert_same_rows(curated, statement_rows("stream_curate_lines", messy_dir))
-    rejects = spark.read.parquet(str(tmp_path / "output/rejected_lines")).drop("batch_id")
+    rejects = spark.read.parquet(str(tmp_path / "output/rejected_lines")).drop("batch_id", "faulty_field")
     assert_same_rows(rejects, statement_rows("quarantine_rejected_lines", messy_dir))
 
 

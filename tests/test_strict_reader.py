@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shardmill.operators.clean import curate
 from shardmill.operators.layout import usual_layout
 from shardmill.operators.records import drop_blank_lines, parse_records, valid_records
+from shardmill.plans.ingest.lines import quarantine
 from shardmill.schema import PUBLISHED_RECORD, STRICT_RECORD
 from shardmill.sources.tables import read_lines
 from tests.support import plain_python as plain
@@ -80,6 +81,13 @@ def test_each_line_gets_its_first_fault(spark):
     assert dict(zip(texts, verdicts_of(spark, texts), strict=True)) == dict(zip(texts, expected, strict=True))
 
 
+def test_the_quarantine_names_the_faulty_field(spark, tmp_path):
+    texts = [line(address={"locality": 5}, ceased_on="never"), '{"data":{}}', line(notified_on="x"), "[]", "{"]
+    rejects = quarantine(parse_records(lines_frame(spark, texts)), str(tmp_path)).orderBy("line_id").collect()
+    fields = ["data.address.locality", "company_number", "data.notified_on", None, None]
+    assert [row.faulty_field for row in rejects] == fields
+
+
 def test_only_unicode_white_space_is_trimmed(spark):
     spaces = " \t\r\x85\N{NO-BREAK SPACE}\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
     others = ["\N{ZERO WIDTH NO-BREAK SPACE}" + SOUND_LINE, "\x1c", "\N{ZERO WIDTH SPACE}"]
