@@ -2,95 +2,96 @@
 
 A version lasts while the entry appears with the same etag in snapshot after snapshot. `valid_to` is the first
 snapshot in which it no longer did.
+
+Records can be loaded long after their snapshot, and may then split a version or close a gap between two. So each
+load first goes into a narrow table of sightings, from which the history of any entry can be rebuilt. The upserts of
+both tables are numbered by the greatest `record_id` they cover.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardmill.operators.snapshots import entries, flat_records, next_snapshot, snapshot_dates
+from shardmill.operators.joins import union_all
+from shardmill.operators.snapshots import entries, flat_records, next_snapshot
 from shardmill.scratch import output_folder
 from shardmill.sources.keyed_table import KeyedTable
 from shardmill.sources.tables import read_records
 
 _VALUES = ("etag", "company_number", "name")
-_SCHEMA = (
-    "link string, version_no int, valid_from date, valid_to date, is_current boolean,"
-    " etag string, company_number string, name string"
-)
+_VALUE_FIELDS = "etag string, company_number string, name string"
+_VERSIONS = f"link string, version_no int, valid_from date, valid_to date, is_current boolean, {_VALUE_FIELDS}"
+_SIGHTINGS = f"link string, snapshot_date date, record_id bigint, {_VALUE_FIELDS}"
 
 
-def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored history. Its upserts are numbered by the last snapshot date they cover."""
-    return KeyedTable(spark, path, ["link", "version_no"], StructType.fromDDL(_SCHEMA))
+def history_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/entry_versions", ["link"], StructType.fromDDL(_VERSIONS))
 
 
-def build_history(records: DataFrame) -> DataFrame:
-    """All versions in the given snapshots. A link has one row per snapshot by then, so no window is large."""
-    in_time = Window.partitionBy("link").orderBy("snapshot_date")
-    follows = F.lag("following").over(in_time).eqNullSafe(F.col("snapshot_date"))
-    continues = follows & F.lag("etag").over(in_time).eqNullSafe(F.col("etag"))
-    return (
-        entries(flat_records(records), *_VALUES)
-        .withColumn("following", next_snapshot(snapshot_dates(records)))
-        .withColumn("opens", ~continues)
-        .withColumn("version_no", F.count_if("opens").over(in_time).cast("int"))
-        .groupBy("link", "version_no")
-        .agg(
-            F.min("snapshot_date").alias("valid_from"),
-            F.max_by("following", "snapshot_date").alias("valid_to"),
-            F.min_by(F.struct(*_VALUES), "snapshot_date").alias("first"),
-        )
-        .select("link", "version_no", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "first.*")
-    )
+def update_history(records: DataFrame, output: str) -> DataFrame:
+    """Merge the records loaded since the last run, and return the history. Earlier records may be given or not."""
+    spark, keys = records.sparkSession, ["link", "snapshot_date"]
+    sightings = KeyedTable(spark, f"{output}/entry_sightings", keys, StructType.fromDDL(_SIGHTINGS))
+    history = history_table(spark, output)
+    _add_sightings(sightings, records)
+    if history.version() != sightings.version():
+        history.upsert(_changed_histories(history, sightings.read()), sightings.version())
+    return history.read()
+
+
+def _add_sightings(table: KeyedTable, records: DataFrame) -> None:
+    """Store the record that counts for each link and date. Rows without a link note when each date was loaded."""
+    loaded = records if table.version() is None else records.where(F.col("record_id") > table.version())
+    (newest,) = loaded.agg(F.max("record_id")).first()
+    if newest is not None:
+        days = loaded.groupBy("snapshot_date").agg(F.min("record_id").alias("record_id"))
+        table.upsert(union_all([entries(flat_records(loaded), "record_id", *_VALUES), days]), newest)
 
 
-def merge_snapshot(table: KeyedTable, records: DataFrame, day: date) -> None:
-    """Close and open versions for the snapshot of `day`. Only those rows are written.
+def _changed_histories(history: KeyedTable, sightings: DataFrame) -> DataFrame:
+    """All versions of the links whose history changes.
 
-    Snapshots must be merged in date order: one that is not later than the stored history changes nothing.
+    Links with a late record are rebuilt. The others keep their stored versions up to the first new snapshot.
     """
-    stored = table.read()
-    last = stored.groupBy("link").agg(F.max_by(F.struct(*stored.columns), "version_no").alias("last"))
-    snapshot = entries(flat_records(records.where(F.col("snapshot_date") == day)), *_VALUES)
-
-    was_open, is_listed = F.col("last.is_current").eqNullSafe(True), F.col("snapshot_date").isNotNull()
-    closed = F.col("last").withField("valid_to", F.lit(day)).withField("is_current", F.lit(False))
-    opened = F.struct(
-        "link",
-        F.coalesce(F.col("last.version_no") + 1, F.lit(1)).alias("version_no"),
-        F.col("snapshot_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-        *_VALUES,
-    )
-    changes = (
-        last.join(snapshot, "link", "full")
-        .where(~(was_open & is_listed & F.col("last.etag").eqNullSafe(F.col("etag"))))
-        .select(F.inline(F.array_compact(F.array(F.when(was_open, closed), F.when(is_listed, opened)))))
-    )
-    table.upsert(changes, _date_number(day))
+    is_new = F.lit(True) if history.version() is None else F.col("record_id") > history.version()
+    days = sorted(sightings.where(F.isnull("link")).groupBy("snapshot_date").agg(F.every(is_new)).collect())
+    added = [day for day, is_added in days if is_added]
+    since = F.lit(min(added, default=None)).cast("date")
+
+    seen = _spells(sightings.where(F.col("link").isNotNull()), [day for day, _ in days])
+    is_late = is_new & F.col("valid_from").isin([day for day, is_added in days if not is_added])
+    late = seen.where(is_late).select("link").distinct()
+    stored = history.read().where(F.col("valid_from") < since).withColumn("valid_to", F.least("valid_to", since))
+    continued = _versions(union_all([stored, seen.where(F.col("valid_from") >= since)]).join(late, "link", "left_anti"))
+    is_touched = F.max(F.greatest("valid_from", "valid_to")).over(Window.partitionBy("link")) >= since
+    changed = continued.withColumn("is_touched", is_touched).where("is_touched").drop("is_touched")
+    return changed.unionByName(_versions(seen.join(late, "link", "left_semi")))
 
 
-def update_history(table: KeyedTable, records: DataFrame) -> None:
-    """Merge the snapshots that the table lacks. A new table first gets all but the newest in a single pass."""
-    dates = snapshot_dates(records)
-    if table.version() is None and len(dates) > 1:
-        table.upsert(build_history(records.where(F.col("snapshot_date") < dates[-1])), _date_number(dates[-2]))
-    merged = table.version() or 0
-    for day in dates:
-        if _date_number(day) > merged:
-            merge_snapshot(table, records, day)
+def _spells(sightings: DataFrame, dates: Sequence[date]) -> DataFrame:
+    return sightings.withColumn("valid_to", next_snapshot(dates)).withColumnRenamed("snapshot_date", "valid_from")
 
 
-def _date_number(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day
+def _versions(spells: DataFrame) -> DataFrame:
+    """Join the spells that touch and have the same etag. A link has at most one per snapshot, so no window is large."""
+    in_time = Window.partitionBy("link").orderBy("valid_from")
+    follows = F.lag("valid_to").over(in_time).eqNullSafe(F.col("valid_from"))
+    return (
+        spells.withColumn("opens", ~(follows & F.lag("etag").over(in_time).eqNullSafe(F.col("etag"))))
+        .withColumn("version_no", F.count_if("opens").over(in_time).cast("int"))
+        .groupBy("link", "version_no")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.min_by(F.struct(*_VALUES), "valid_from").alias("first"),
+        )
+        .select("link", "version_no", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "first.*")
+    )
 
 
 def record_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build or extend the history table of every entry, and return it."""
-    table = history_table(spark, f"{output_folder(spark, output)}/entry_versions")
-    update_history(table, read_records(spark, data_dir))
-    return table.read()
+    return update_history(read_records(spark, data_dir), output_folder(spark, output))

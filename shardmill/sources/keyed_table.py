@@ -1,82 +1,92 @@
 """Upserts on plain Parquet."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, count
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shardmill.storage import child_names, exists
+from shardmill.storage import child_names, create_empty_file, stored_bytes
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<content>full|changes)-[0-9a-f]{32}")
+_MARKER = re.compile(r"_upsert-(?P<number>-?\d+)(?:-above-(?P<below>layer-\d+))?")
 
 
-class _Version(NamedTuple):
+class _Layer(NamedTuple):
     number: int
-    is_full: bool
-    path: str
+    folder: str
+    below: str | None
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, for one writer at a time.
+    """A table in which an upsert replaces all rows of the non-null keys that it brings. One writer at a time.
+
+    An upsert is a layer on top of the earlier ones, and counts once its marker file exists, so a stop at any point
+    leaves the earlier table readable. A layer is merged into a new one only when those above it have together grown
+    as large. Small upserts therefore never rewrite a large table, and the number of layers stays logarithmic.
 
-    An upsert writes its rows to a new folder, which counts once Spark has marked it complete. Nothing is ever
-    overwritten, so a stop at any point leaves the earlier table readable. After `max_changes` folders of changes
-    the next one holds the full table again; folders before a full one serve only to read earlier versions.
+    The last `retained` versions can be read. Folders that none of them needs are used again, which bounds the storage.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
-    max_changes: int = 8
+    retained: int = 2
 
     def version(self) -> int | None:
         """The number of the latest complete upsert; None before the first."""
-        return next((version.number for version in self._newest_first()), None)
+        return next((layers[0].number for layers in self._versions()), None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as the upsert numbered `as_of` left it."""
-        layers = self._layers(as_of)
-        return self._newest_rows(layers) if layers else self.spark.createDataFrame([], self.schema)
+        versions = [layers for layers in self._versions() if as_of is None or layers[0].number <= as_of]
+        if versions:
+            return self._newest_rows([self._rows_of(layer) for layer in versions[0]])
+        if as_of is not None:
+            raise LookupError(f"{self.path} retains no version as old as {as_of}.")
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Insert or replace rows, at most one per key. Does nothing, and says so, if `number` was reached before."""
-        latest = self.version()
+        """Insert or replace rows. Does nothing, and says so, if `number` was reached before."""
+        versions = self._versions()
+        layers = versions[0] if versions else []
         if number is None:
-            number = 0 if latest is None else latest + 1
-        elif latest is not None and number <= latest:
+            number = layers[0].number + 1 if layers else 0
+        elif layers and number <= layers[0].number:
             return False
-        rows, layers = rows.select(*self.schema.names), self._layers()
-        is_full = not layers or len(layers) > self.max_changes
-        if is_full:
-            rows = self._newest_rows([rows, *layers])
-        folder = f"{self.path}/{number:012d}-{'full' if is_full else 'changes'}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        sizes = [stored_bytes(self.spark, f"{self.path}/{layer.folder}") for layer in layers]
+        merged = max((at + 1 for at, total in enumerate(accumulate(sizes)) if 2 * sizes[at] <= total), default=0)
+        in_use = {layer.folder for version in versions for layer in version}
+        folder = next(f"{self.path}/layer-{slot}" for slot in count() if f"layer-{slot}" not in in_use)
+        combined = self._newest_rows([rows.select(*self.schema.names), *map(self._rows_of, layers[:merged])])
+        combined.write.mode("overwrite").parquet(folder)
+        above = f"-above-{layers[merged].folder}" if layers[merged:] else ""
+        create_empty_file(self.spark, f"{folder}/_upsert-{number}{above}")
         return True
 
-    def _newest_first(self) -> Iterator[_Version]:
-        for name in reversed(child_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield _Version(int(match["number"]), match["content"] == "full", f"{self.path}/{name}")
-
-    def _layers(self, as_of: int | None = None) -> list[DataFrame]:
-        """The folders that make up a version: its changes, newest first, down to a full table."""
-        layers = []
-        for version in self._newest_first():
-            if as_of is None or version.number <= as_of:
-                layers.append(self.spark.read.schema(self.schema).parquet(version.path))
-                if version.is_full:
-                    break
-        return layers
+    def _versions(self) -> list[list[_Layer]]:
+        """The retained versions, newest first, each as its layers from the top down."""
+        layers = {
+            folder: _Layer(int(marker["number"]), folder, marker["below"])
+            for folder in child_names(self.spark, self.path)
+            for marker in map(_MARKER.fullmatch, child_names(self.spark, f"{self.path}/{folder}"))
+            if marker
+        }
+        versions = [[top] for top in sorted(layers.values(), reverse=True)[: self.retained]]
+        for version in versions:
+            while version[-1].below:
+                version.append(layers[version[-1].below])
+        return versions
+
+    def _rows_of(self, layer: _Layer) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{layer.folder}")
 
     def _newest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each layer without the keys of newer ones. While the changes are small, the full table is not shuffled."""
+        """Each layer without the keys of newer ones. While those are small, a large layer is not shuffled."""
         rows, newer_keys = layers[0], layers[0].select(*self.keys)
         for layer in layers[1:]:
             rows = rows.unionByName(layer.join(newer_keys, list(self.keys), "left_anti"))

@@ -39,6 +39,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _hadoop(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    filesystem, location = _hadoop(spark, path)
+    filesystem.createNewFile(location)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a uniquely named folder inside `parent` and remove that folder, and nothing else, afterwards."""

@@ -10,7 +10,7 @@ from shardmill.operators.records import valid_records
 from shardmill.operators.reshape import NameClashError
 from shardmill.plans.history.current import current_table, merge_records, seed_current, with_action
 from shardmill.plans.history.increments import load_increments
-from shardmill.plans.history.versions import build_history, history_table, merge_snapshot
+from shardmill.plans.history.versions import history_table, update_history
 from shardmill.plans.ingest.curated import curate_shards, ingest_curated
 from shardmill.plans.ingest.exploded import explode_shards, ingest_exploded
 from shardmill.plans.ingest.landing import PER_FEED, PER_SHARD, list_landed, make_requests, requested_shards
@@ -20,8 +20,19 @@ from shardmill.sources.partitioned import read_processed
 from shardmill.sources.publisher import RecordedPublisher
 from shardmill.sources.tables import read_lines, read_records
 from tests.support.compare import assert_same_rows, statement_rows
-from tests.support.messy_register import LINE_DATES, RECORD_DATES
-from tests.support.tables import DAY, answer, archives_frame, frame, line, shard_name
+from tests.support.messy_register import LINE_DATES
+from tests.support.tables import (
+    DAY,
+    answer,
+    archives_frame,
+    frame,
+    line,
+    lines_frame,
+    record,
+    records_frame,
+    shard_name,
+    table_rows,
+)
 
 EVE = date(2026, 1, 5)
 
@@ -52,7 +63,7 @@ def test_curated_rerun_replaces_its_date(spark, tmp_path):
 
     ingest_curated(archives_frame(spark, [answer(1, [line("new")])]), str(tmp_path))
     assert csv_companies(tmp_path) == ["eve", "new"]
-    assert spark.read.parquet(str(tmp_path / "quarantine")).where("reason IS NOT NULL").count() == 0
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 0
 
 
 def test_a_folder_of_archives_can_be_curated(spark, tmp_path):
@@ -100,6 +111,26 @@ def test_daily_job_can_be_run_shard_by_shard(spark, tmp_path, folders):
     assert len(list(tmp_path.rglob("*.zip"))) == 3
 
 
+def test_a_day_that_now_yields_nothing_loses_its_rows(spark, tmp_path):
+    root = str(tmp_path)
+    for answers in ([answer(1, [line("eve")], EVE), answer(1, [line("old")])], [answer(1, ["no record"])]):
+        ingest_curated(archives_frame(spark, answers), root)
+        rows = ingest_exploded(archives_frame(spark, answers), root).rows
+    assert rows.count() == 0
+    assert [row.company_number for row in spark.read.parquet(f"{root}/processed").collect()] == ["eve"]
+    assert csv_companies(tmp_path) == ["eve"]
+
+
+@pytest.mark.parametrize(("folders", "still_sound"), [(PER_FEED, []), (PER_SHARD, ["2"])])
+def test_a_shard_that_now_fails_loses_its_rows(spark, tmp_path, folders, still_sound):
+    root, second = str(tmp_path), answer(2, map(line, still_sound))
+    for first in (answer(1, [line("old")]), answer(1, [], content=b"no zip")):
+        for job in (explode_shards, curate_shards):
+            job(shards(spark, 1, 2), publisher(spark, first, second), root, folders=folders)
+    assert [row.company_number for row in spark.read.parquet(f"{root}/processed").collect()] == still_sound
+    assert csv_companies(tmp_path) == still_sound
+
+
 def test_a_shard_that_the_publisher_withdrew_keeps_its_rows(spark, tmp_path):
     root, wanted = str(tmp_path), shards(spark, 1, 2)
     curate_shards(wanted, publisher(spark, answer(1, [line("withdrawn")]), answer(2, [line("old")])), root)
@@ -118,13 +149,29 @@ def test_a_restart_reads_landed_archives_instead_of_fetching_them(spark, tmp_pat
         assert csv_companies(tmp_path) == ["landed", "late"]
 
 
-def test_history_is_the_same_in_one_pass_and_snapshot_by_snapshot(spark, messy_dir, tmp_path):
-    records, table = read_records(spark, messy_dir), history_table(spark, str(tmp_path))
-    for day in (*RECORD_DATES, RECORD_DATES[-1], RECORD_DATES[0]):
-        merge_snapshot(table, records, day)
-    expected = statement_rows("record_version_history", messy_dir)
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(build_history(records), expected)
+def test_history_is_the_same_when_records_are_loaded_in_slices(spark, messy_dir, tmp_path):
+    records = read_records(spark, messy_dir)
+    ids = sorted(row["record_id"] for row in table_rows(messy_dir, "control_records"))
+    quarters = [ids[(len(ids) - 1) * quarter // 4] for quarter in range(5)]
+    for first, last in ((0, 1), (1, 2), (0, 3), (3, 4), (1, 2)):
+        loaded = records.where(F.col("record_id").between(quarters[first], quarters[last]))
+        history = update_history(loaded, str(tmp_path))
+    assert_same_rows(history, statement_rows("record_version_history", messy_dir))
+    assert history_table(spark, str(tmp_path)).version() == quarters[-1]
+
+
+def test_late_records_and_late_snapshots_close_and_open_gaps(spark, tmp_path):
+    loaded = [("a", 1), ("b", 3), ("a", 5), ("a", 3), ("b", 2), ("a", 7)]
+    records = records_frame(spark, [record("1", link, date(2026, 1, day), etag="same") for link, day in loaded])
+    expected = {
+        3: [("a", 1, 3), ("a", 5, None), ("b", 3, 5)],
+        4: [("a", 1, None), ("b", 3, 5)],
+        5: [("a", 1, 2), ("a", 3, None), ("b", 2, 5)],
+        6: [("a", 1, 2), ("a", 3, None), ("b", 2, 5)],
+    }
+    for count, versions in expected.items():
+        rows = update_history(records.where(F.col("record_id") <= count), str(tmp_path)).collect()
+        assert [(row.link, row.valid_from.day, row.valid_to and row.valid_to.day) for row in sorted(rows)] == versions
 
 
 def test_merges_can_come_in_any_order_and_twice(spark, messy_dir, tmp_path):
@@ -139,3 +186,10 @@ def test_increments_can_be_loaded_day_by_day_and_twice(spark, messy_dir, tmp_pat
     for day in (*LINE_DATES, LINE_DATES[1]):
         table = load_increments(read_lines(spark, messy_dir), str(tmp_path / "increments"), [day])
     assert_same_rows(table, statement_rows("incremental_line_ingest", messy_dir))
+
+
+def test_a_day_that_is_no_longer_new_leaves_no_row_behind(spark, tmp_path):
+    today, path = lines_frame(spark, [line()]), str(tmp_path / "increments")
+    load_increments(today, path)
+    load_increments(today.union(lines_frame(spark, [line()], EVE, first_id=2)), path)
+    assert [(row.line_id, row.snapshot_date) for row in spark.read.parquet(path).collect()] == [(2, EVE)]

@@ -13,7 +13,7 @@ from shardmill.operators.reshape import NameClashError
 from shardmill.scratch import scratch_scope, shared_folder, stage
 from shardmill.sources.csv_files import read_csv, write_csv
 from shardmill.sources.keyed_table import KeyedTable
-from shardmill.sources.partitioned import read_processed, read_replaced_rows, replace_rows, write_processed
+from shardmill.sources.partitioned import read_processed, replace_rows, write_processed
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import DAY
 
@@ -73,7 +73,7 @@ def test_a_rerun_replaces_its_own_rows_even_by_none(spark, tmp_path):
 
     def run(rows, scope):
         replace_rows(spark.createDataFrame(rows, schema), path, spark.createDataFrame(scope, schema[:2]))
-        return sorted(map(tuple, read_replaced_rows(spark, path, schema).collect()))
+        return sorted(map(tuple, spark.read.parquet(path).select(*schema.names).collect()))
 
     run([(1, EVE, "a"), (1, DAY, "b"), (2, DAY, "c")], [(1, EVE), (1, DAY), (2, DAY)])
     assert run([(1, DAY, "again")], [(1, DAY)]) == [(1, EVE, "a"), (1, DAY, "again"), (2, DAY, "c")]
@@ -82,7 +82,7 @@ def test_a_rerun_replaces_its_own_rows_even_by_none(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["key"], StructType.fromDDL("key int, value int"), max_changes=2)
+    return KeyedTable(spark, str(tmp_path / "table"), ["key"], StructType.fromDDL("key int, value int"))
 
 
 def test_upserts_match_a_dictionary_across_compactions(spark, table):
@@ -93,8 +93,19 @@ def test_upserts_match_a_dictionary_across_compactions(spark, table):
         table.upsert(spark.createDataFrame(changes.items(), table.schema))
         expected |= changes
         assert dict(table.read().collect()) == expected
-    assert dict(table.read(as_of=1).collect()) == {0: -1, 1: 1}
-    assert len(list(Path(table.path).glob("*-full-*"))) == 2
+    assert dict(table.read(as_of=3).collect()) == {0: -3, 1: 1, 2: 2, 3: 3}
+    with pytest.raises(LookupError):
+        table.read(as_of=2)
+
+
+def test_small_upserts_leave_a_large_table_alone_and_take_bounded_storage(spark, table):
+    table.upsert(spark.range(100_000, numPartitions=1).selectExpr("int(id) AS key", "int(id) AS value"))
+    first_files = set(Path(table.path).rglob("*.parquet"))
+    for number in range(30):
+        table.upsert(spark.sql(f"SELECT {number} AS key, -1 AS value"))
+    assert first_files <= set(Path(table.path).rglob("*.parquet"))
+    assert len(list(Path(table.path).iterdir())) <= 8
+    assert tuple(table.read().selectExpr("count(*)", "count_if(value = -1)").first()) == (100_000, 30)
 
 
 def test_an_upsert_is_applied_once(spark, table):
