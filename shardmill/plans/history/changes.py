@@ -51,20 +51,25 @@ def find_changes(records: DataFrame) -> DataFrame:
 
 
 def find_changed_fields(records: DataFrame) -> DataFrame:
-    """The old and new text of each changed field. Natures of control compare as a set; other lists are left out."""
+    """The old and new text of each changed field. Natures of control compare as a set; other lists are left out.
+
+    Entries are first compared as fingerprints, and only the records of the changed ones are fetched.
+    """
     natures = F.array_sort(F.array_distinct(F.array_compact("natures_of_control")))
     flat = flatten_structs(records).withColumn(
         "natures_of_control", F.when(F.size(natures) > 0, F.array_join(natures, ","))
     )
     fields = flat.drop("record_id", "snapshot_date", "self", *list_columns(flat)).columns
     values = F.array(*(F.col(quoted(name)).cast("string") for name in fields))
-    pairs = successive_entries(flat.withColumnRenamed("self", "link"), values.alias("values"))
-    changed = pairs.where(F.col("old.values") != F.col("new.values")).select(
-        "snapshot_date",
-        "link",
-        F.lit(fields).alias("field"),
-        F.col("old.values").alias("old_value"),
-        F.col("new.values").alias("new_value"),
+    digest = fingerprint(F.to_json(values)).alias("digest")
+    pairs = successive_entries(flat.withColumnRenamed("self", "link"), "record_id", digest)
+    sides = F.stack(F.lit(2), "old.record_id", F.lit(False), "new.record_id", F.lit(True)).alias("record_id", "is_new")
+    wanted = stage(pairs.where(F.col("old.digest") != F.col("new.digest")).select("snapshot_date", "link", sides))
+    changed = (
+        wanted.join(flat.select("record_id", values.alias("values")), "record_id")
+        .groupBy("snapshot_date", "link")
+        .agg(F.min_by("values", "is_new").alias("old_value"), F.max_by("values", "is_new").alias("new_value"))
+        .withColumn("field", F.lit(fields))
     )
     cells = changed.select("snapshot_date", "link", F.inline(F.arrays_zip("field", "old_value", "new_value")))
     return cells.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

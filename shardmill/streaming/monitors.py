@@ -63,7 +63,9 @@ def start_fulfilment(requests: DataFrame, answers: DataFrame, output: str, every
     """
     # The requests for one file are spread over several tasks, and each answer goes to all of them.
     salt = F.pmod(F.hash("request_id"), _REQUEST_SALTS).alias("salt")
-    wanted = expand_requests(requests).select("request_id", "shard", "feed_id", "file_name", "requested_at", salt)
+    # Repeated requests are dropped first, or each would stay in the join's state once per shard.
+    shards = expand_requests(requests.dropDuplicates())
+    wanted = shards.select("request_id", "shard", "feed_id", "file_name", "requested_at", salt)
     served = answers.where(F.col("http_status") == HTTP_OK).select(
         "feed_id", "file_name", "archive_id", "served_at", F.explode(F.lit(list(range(_REQUEST_SALTS)))).alias("salt")
     )

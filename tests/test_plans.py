@@ -10,8 +10,12 @@ from shardmill.operators.clean import curate, typed_records
 from shardmill.operators.joins import lookup
 from shardmill.operators.records import valid_records
 from shardmill.operators.reshape import explode_arrays
+from shardmill.plans.history import changes
+from shardmill.plans.history.increments import new_line_ids
 from shardmill.plans.reports.companies import overallocated_shares
+from shardmill.sources.publisher import answer_ids, with_content
 from shardmill.sources.tables import read_records, read_table
+from tests.support.messy_register import LINE_DATES
 
 REPORTS = sorted(name for name, job in jobs().items() if ".reports." in job.__module__)
 
@@ -62,3 +66,34 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(large):
     joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.max(F.col("id") + F.col("count")))
     assert joined.collect()[0][0] == 299_997 + 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def shuffled_columns(frame):
+    """The names and types of all columns that go through an exchange."""
+    columns, nodes = set(), [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(child) for child in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            columns |= {(field.name(), field.dataType().catalogString()) for field in node.schema().fields()}
+    return columns
+
+
+def test_archive_bodies_are_neither_aggregated_nor_shuffled(spark, large, messy_dir):
+    chosen = shuffled_columns(answer_ids(read_table(large, messy_dir, "shard_archives")))
+    assert chosen and not any("binary" in data_type for _, data_type in chosen)
+    answers = read_table(spark, messy_dir, "shard_archives")
+    bodies = with_content(answers.select("feed_id", "file_name"), answers)
+    assert "Aggregate" not in plan_of(bodies) and not shuffled_columns(bodies)
+
+
+def test_one_day_of_lines_is_compared_as_digests_with_the_day_before(large, messy_dir):
+    ids = new_line_ids(read_table(large, messy_dir, "snapshot_lines"), [LINE_DATES[1]])
+    assert {data_type for _, data_type in shuffled_columns(ids)} == {"date", "binary", "bigint"}
+    assert sorted(re.findall(r"EqualTo\(snapshot_date,([\d-]+)\)", plan_of(ids))) == list(map(str, LINE_DATES[:2]))
+
+
+def test_changed_entries_are_found_from_digests(large, messy_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(changes, "stage", lambda frame: staged.append(frame) or frame)
+    changes.changed_fields(large, messy_dir)
+    assert [name for name, data_type in shuffled_columns(staged[0]) if "string" in data_type] == ["link"]
