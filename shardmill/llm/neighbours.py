@@ -53,7 +53,9 @@ def build_index(embeddings: DataFrame, recall: float = 0.97, sample_size: int =
     vectors = stage(usable_vectors(embeddings))
     rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     dimensions = math.ceil((longest or 1) / _COLUMNS_PER_BLOCK) * _COLUMNS_PER_BLOCK
-    drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding", F.lit(seed))).limit(sample_size)
+    ticket = F.xxhash64("embedding", F.lit(seed))
+    eligible = vectors.where(F.pmod(ticket, F.lit(max(rows, 1))) < 2 * sample_size).select("embedding").distinct()
+    drawn = eligible.orderBy(ticket).limit(sample_size)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
     sample = _rotated(_matrix(drawn.toArrow()["embedding"].combine_chunks(), dimensions), rotation)
     centroids = _train_centroids(sample[::2], max(1, min(rows // _ROWS_PER_LIST, len(sample) // 16)))
