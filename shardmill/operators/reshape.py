@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shardmill.schema import FieldPath, leaf_fields, quoted
 
+# Catalyst prunes nested fields in quadratic time. More than this many are read inside a lambda, where it does not look.
+MANY_FIELDS = 500
+
 
 class NameClashError(ValueError):
     """Two fields would become columns of the same name."""
@@ -25,7 +28,10 @@ def pin(frame: DataFrame, *columns: str) -> DataFrame:
 
 def project_paths(frame: DataFrame, paths: Mapping[str, Sequence[str]]) -> DataFrame:
     """Select nested fields under new names, in the mapping's order. A null struct gives null in all its fields."""
-    return frame.selectExpr(*(f"{quoted(*path)} AS {quoted(name)}" for name, path in paths.items()))
+    fields = [f"{quoted(*path)} AS {quoted(name)}" for name, path in paths.items()]
+    if len(fields) <= MANY_FIELDS:
+        return frame.selectExpr(*fields)
+    return frame.selectExpr(f"inline(transform(array(struct(*)), row -> struct(row.{', row.'.join(fields)})))")
 
 
 def flatten_structs(frame: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from shardmill.functions.json_limits import with_deep_values_as_text
 from shardmill.functions.json_text import STRICT_JSON, is_json_object, with_quoted_doubles
 from shardmill.operators.discovery import discover_schema
 from shardmill.operators.records import drop_blank_lines
-from shardmill.operators.reshape import pin
+from shardmill.operators.reshape import MANY_FIELDS, pin
 from shardmill.schema import FieldPath, leaf_fields, map_leaves, quoted, walk_fields
 
 RECORD = "_record"
@@ -39,11 +39,14 @@ def with_record(lines: DataFrame, schema: StructType) -> DataFrame:
     first = F.from_json("line_text", StructType([*as_read, misfit]), _NOTING_MISFITS)
     # Only a line with a misfit is read again, with single values in place of the lists.
     again = F.from_json("line_text", _without_lists(as_read), STRICT_JSON).try_cast(_without_lists(wanted))
+    merged = _with_single_values(wanted)
+    if len(leaf_fields(schema)) > MANY_FIELDS:
+        merged = f"transform(array({RECORD}), {RECORD} -> {merged})[0]"
     parsed = (
         lines.withColumn("line_text", with_quoted_doubles("line_text"))
         .withColumn(RECORD, first.try_cast(StructType([*wanted, misfit])))
         .withColumn("_single", F.when(F.col(RECORD)[_MISFIT].isNotNull(), again))
-        .withColumn(RECORD, F.expr(_with_single_values(wanted)))
+        .withColumn(RECORD, F.expr(merged))
     )
     return pin(parsed.drop("line_text", "_single"), RECORD)
 
