@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardmill.llm.documents import doc_id, join_decisions, settle, text_hash, whole_text
@@ -23,6 +23,8 @@ _CROWD = 32
 _MEMBERS_PER_TILE = 512
 # A larger set has too many subsets for one row to expand, so it is always heavy.
 _LARGEST_LIGHT_SET = 256
+# Up to this many keys, of three numbers each, go to the texts. Beyond that, the texts are shuffled to the keys.
+_MAX_BROADCAST_KEYS = 1_000_000
 _SUBSET, _LIGHT_SHINGLE, _HEAVY_SHINGLE = range(3)
 
 
@@ -60,7 +62,8 @@ def find_near_copies(
         starred = postings.join(stars.toDF("set_id", "star"), "set_id", "left")
         candidates = _candidates(starred.withColumn("star", F.coalesce("star", "set_id")), exact, boundary)
         components = connected_components(stars.unionByName(verifier.links(stage(candidates))))
-        return _label(lookup(rows, classes.join(components.toDF("set_id", "component"), "set_id", "left"), "fingerprint"))
+        grouped = classes.join(components.toDF("set_id", "component"), "set_id", "left")
+        return _label(lookup(rows, grouped, "fingerprint"))
 
     return settle(docs.sparkSession, compute)
 
@@ -95,6 +98,8 @@ class _Verifier:
         key = F.struct("doc_id", "text_hash").alias("key")
         ends = pairs.select(F.explode(F.array("source", "target")).alias("set_id")).distinct()
         wanted = stage(self._sets.join(ends, "set_id", "left_semi").select("set_id", key))
+        if wanted.count() <= _MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
         texts = self._texts.select(key, "text").join(wanted, "key").select("set_id", "text").dropDuplicates(["set_id"])
         sets = stage(with_sets(texts, self._width))
         loaded = pairs.join(sets.toDF("source", "one"), "source").join(sets.toDF("target", "other"), "target")
@@ -131,7 +136,7 @@ def _stars(postings: DataFrame, sets: DataFrame, verifier: _Verifier) -> DataFra
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The postings of the lists that span several stars, with their lists' length and how many are not in the largest."""
+    """The postings of the lists that span several stars, with each list's length and its sets outside the largest."""
     per_star = postings.groupBy("signature", "star").agg(F.count("*").alias("members"))
     lists = per_star.groupBy("signature").agg(
         F.sum("members").alias("listed"),
@@ -169,7 +174,8 @@ def _subsets(postings: DataFrame) -> DataFrame:
     latest_first = F.array_sort(F.collect_list(F.struct("rest", "signature"))).alias("shingles")
     sets = postings.groupBy("set_id", "size", "star").agg(latest_first)
     later = sets.select("*", F.posexplode("shingles").alias("place", "later"))
-    pairs = later.withColumn("earlier", F.explode(F.slice("shingles.signature", F.col("place") + 2, F.size("shingles"))))
+    earlier = F.slice("shingles.signature", F.col("place") + 2, F.size("shingles"))
+    pairs = later.withColumn("earlier", F.explode(earlier))
     signature = F.xxhash64("earlier", "later.signature")
     return pairs.select(signature.alias("signature"), "set_id", "size", "later.rest", "star")
 
