@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from shardmill.llm.tasks import binary_runs, flat_bytes
 
-# The cache has 2**22 slots of one word each, for words of up to 15 bytes and 7 ids.
-_CACHE_BITS, _KEY_BYTES, _CACHED_IDS = 22, 15, 7
+# The cache has 2**21 slots of one word each, for words of up to 15 bytes and 7 ids.
+_CACHE_BITS, _KEY_BYTES, _CACHED_IDS = 21, 15, 7
 _LOW_BYTES = np.array([(1 << 8 * min(count, 8)) - 1 for count in range(_KEY_BYTES + 2)], np.uint64)
 _HIGH_BYTES = np.append(np.zeros(8, np.uint64), _LOW_BYTES[[*range(8), 7]])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
