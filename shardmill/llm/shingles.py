@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import ceil
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shardmill.llm.tasks import distinct_values, text_slices
+from shardmill.scratch import stage
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTING_BYTES = 16 << 20
@@ -58,8 +59,12 @@ def frequent_shingles(texts: DataFrame, width: int, limit: int) -> tuple[np.ndar
             yield pa.record_batch({"shingle": shingles, "documents": repeats + 1})
 
     counts = texts.select("text").mapInArrow(count, "shingle bigint, documents bigint")
-    totals = counts.groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    top = totals.orderBy(F.desc("documents"), "shingle").limit(limit).toArrow().sort_by("shingle")
+    totals = stage(counts.groupBy("shingle").agg(F.sum("documents").alias("documents")))
+    # A cut-off from the histogram spares sending every partition's `limit` best rows to one task.
+    histogram = sorted(totals.groupBy("documents").count().collect(), reverse=True)
+    ranks = accumulate(shingles for _, shingles in histogram)
+    too_rare = next((row.documents for row, rank in zip(histogram, ranks, strict=True) if rank > limit), 0)
+    top = totals.where(F.col("documents") > too_rare).toArrow().sort_by("shingle")
     return top["shingle"].to_numpy(), top["documents"].to_numpy()
 
 

@@ -67,6 +67,7 @@ def test_a_large_family_takes_a_few_comparisons_per_member(spark, monkeypatch):
         return links(verifier, pairs)
 
     monkeypatch.setattr(near_copies._Verifier, "links", counting_links)
+    monkeypatch.setattr(near_copies, "_MAX_BROADCAST_KEYS", 0)
     chance, original = random.Random(1), prose(1, 150)
     rows = [(number, edited(original, number % 3, chance), "a") for number in range(3_000)]
     assert {row.component_id for row in find_near_copies(documents(spark, rows)).collect()} == {0}
