@@ -1,17 +1,17 @@
 """Upserts on plain Parquet."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate, count
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shardmill.storage import child_names, create_empty_file, stored_bytes
+from shardmill.storage import OwnFolders, child_names, create_empty_file, stored_bytes
 
-_MARKER = re.compile(r"_upsert-(?P<number>-?\d+)(?:-above-(?P<below>layer-\d+))?")
+_FOLDER = re.compile(r"(?P<sequence>\d{12})-[0-9a-f]{32}")
+_MARKER = re.compile(r"_upsert-(?P<number>-?\d+)(?:-above-(?P<below>.+))?")
 
 
 class _Layer(NamedTuple):
@@ -20,7 +20,6 @@ class _Layer(NamedTuple):
     below: str | None
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table in which an upsert replaces all rows of the non-null keys that it brings. One writer at a time.
 
@@ -28,14 +27,13 @@ class KeyedTable:
     leaves the earlier table readable. A layer is merged into a new one only when those above it have together grown
     as large. Small upserts therefore never rewrite a large table, and the number of layers stays logarithmic.
 
-    The last `retained` versions can be read. Folders that none of them needs are used again, which bounds the storage.
+    The last `retained` versions can be read. A writer removes its own layers once none of those needs them. What
+    earlier runs wrote it leaves alone, and lists under `superseded`.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    schema: StructType
-    retained: int = 2
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, retained: int = 2):
+        self.spark, self.path, self.keys, self.schema, self.retained = spark, path, keys, schema, max(retained, 1)
+        self._own = OwnFolders(spark)
 
     def version(self) -> int | None:
         """The number of the latest complete upsert; None before the first."""
@@ -52,35 +50,40 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
         """Insert or replace rows. Does nothing, and says so, if `number` was reached before."""
-        versions = self._versions()
-        layers = versions[0] if versions else []
+        layers = next(self._versions(), [])
         if number is None:
             number = layers[0].number + 1 if layers else 0
         elif layers and number <= layers[0].number:
             return False
         sizes = [stored_bytes(self.spark, f"{self.path}/{layer.folder}") for layer in layers]
         merged = max((at + 1 for at, total in enumerate(accumulate(sizes)) if 2 * sizes[at] <= total), default=0)
-        in_use = {layer.folder for version in versions for layer in version}
-        folder = next(f"{self.path}/layer-{slot}" for slot in count() if f"layer-{slot}" not in in_use)
-        combined = self._newest_rows([rows.select(*self.schema.names), *map(self._rows_of, layers[:merged])])
-        combined.write.mode("overwrite").parquet(folder)
+        sequence = int(_FOLDER.fullmatch(layers[0].folder)["sequence"]) + 1 if layers else 0
+        folder = self._own.new(self.path, f"{sequence:012d}")
+        self._newest_rows([rows.select(*self.schema.names), *map(self._rows_of, layers[:merged])]).write.parquet(folder)
         above = f"-above-{layers[merged].folder}" if layers[merged:] else ""
         create_empty_file(self.spark, f"{folder}/_upsert-{number}{above}")
+        self._own.remove_among(self.superseded())
         return True
 
-    def _versions(self) -> list[list[_Layer]]:
+    def superseded(self) -> list[str]:
+        """The folders that no retained version needs. They may be expired while no writer runs."""
+        needed = {layer.folder for layers in self._versions() for layer in layers}
+        return [f"{self.path}/{folder}" for folder in self._folders() if folder not in needed]
+
+    def _folders(self) -> list[str]:
+        return list(filter(_FOLDER.fullmatch, child_names(self.spark, self.path)))
+
+    def _layer(self, folder: str) -> _Layer | None:
+        markers = filter(None, map(_MARKER.fullmatch, child_names(self.spark, f"{self.path}/{folder}", "_upsert-*")))
+        return next((_Layer(int(marker["number"]), folder, marker["below"]) for marker in markers), None)
+
+    def _versions(self) -> Iterator[list[_Layer]]:
         """The retained versions, newest first, each as its layers from the top down."""
-        layers = {
-            folder: _Layer(int(marker["number"]), folder, marker["below"])
-            for folder in child_names(self.spark, self.path)
-            for marker in map(_MARKER.fullmatch, child_names(self.spark, f"{self.path}/{folder}"))
-            if marker
-        }
-        versions = [[top] for top in sorted(layers.values(), reverse=True)[: self.retained]]
-        for version in versions:
-            while version[-1].below:
-                version.append(layers[version[-1].below])
-        return versions
+        for top in islice(filter(None, map(self._layer, reversed(self._folders()))), self.retained):
+            layers = [top]
+            while layers[-1].below:
+                layers.append(self._layer(layers[-1].below))
+            yield layers
 
     def _rows_of(self, layer: _Layer) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{layer.folder}")

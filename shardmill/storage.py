@@ -1,6 +1,6 @@
 """File-system access. Jobs look at storage through Hadoop, as Spark does; Python tasks go through Arrow."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -31,12 +31,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isFile()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside `folder`; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside `folder` that match the glob `pattern`; none if it does not exist."""
     filesystem, location = _hadoop(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    matching = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
@@ -49,16 +50,35 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+class OwnFolders:
+    """Names new folders, and can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._named = spark, set()
+
+    def new(self, parent: str, label: str) -> str:
+        folder = f"{parent}/{label}-{uuid4().hex}"
+        self._named.add(folder)
+        return folder
+
+    def remove_among(self, folders: Iterable[str]) -> None:
+        for folder in self._named.intersection(folders):
+            filesystem, location = _hadoop(self._spark, folder)
+            filesystem.delete(location, True)
+            self._named.remove(folder)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a uniquely named folder inside `parent` and remove that folder, and nothing else, afterwards."""
-    folder = f"{parent}/{label}-{uuid4().hex}"
+    own = OwnFolders(spark)
+    folder = own.new(parent, label)
     filesystem, location = _hadoop(spark, folder)
     filesystem.mkdirs(location)
     try:
         yield folder
     finally:
-        filesystem.delete(location, True)
+        own.remove_among([folder])
 
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -104,10 +104,20 @@ def test_small_upserts_leave_a_large_table_alone_and_take_bounded_storage(spark,
     for number in range(30):
         table.upsert(spark.sql(f"SELECT {number} AS key, -1 AS value"))
     assert first_files <= set(Path(table.path).rglob("*.parquet"))
-    assert len(list(Path(table.path).iterdir())) <= 8
+    assert len(list(Path(table.path).iterdir())) <= 8 and table.superseded() == []
     assert tuple(table.read().selectExpr("count(*)", "count_if(value = -1)").first()) == (100_000, 30)
 
 
+def test_the_layers_of_an_earlier_run_are_listed_and_not_removed(spark, table):
+    rows = spark.sql("SELECT 1 AS key, 1 AS value")
+    table.upsert(rows)
+    (first,) = Path(table.path).iterdir()
+    later_run = KeyedTable(spark, table.path, table.keys, table.schema)
+    for _ in range(3):
+        later_run.upsert(rows)
+    assert later_run.superseded() == [str(first)]
+
+
 def test_an_upsert_is_applied_once(spark, table):
     assert table.upsert(spark.createDataFrame([(1, 1)], table.schema), number=7)
     assert not table.upsert(spark.createDataFrame([(1, 2)], table.schema), number=7)
