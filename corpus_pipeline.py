@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns they were given.
+Each stage takes the documents that the one before it kept. All but the last return the columns they were given,
+whatever their names. Texts of any length are read whole, null ids and sources are carried along, and an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,8 @@ from shardmill.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects, which includes null and empty ones."""
-    return keep_good_documents(docs, fit_quality(docs, sf_dir), MIN_QUALITY)
+    """Drop what the classifier learnt from the folder's labelled documents rejects, null and empty texts included."""
+    return keep_good_documents(docs, fit_quality(spark, sf_dir), MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,9 +40,10 @@ def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
 
     Every step ends in a stored table, so its shuffle files are freed at once instead of at some garbage collection.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
+    if spark.conf.get(_FREE_SHUFFLES).lower() == "true":
+        return stage_result(spark, compute)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         return stage_result(spark, compute)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, "false")

@@ -64,6 +64,7 @@ def find_exact_copies(
     Of a group, the row with the most code points stays, then the one with the smallest `doc_id`, null last. Null,
     empty and blank texts are one group, and of a repeated row exactly one occurrence is kept. The index is left in
     `index_folder` if one is given. `bucket_bytes` and `key_bits` affect the work, never the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Returns per document `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` of the bytes compared, and
     `text_hash`.

@@ -34,9 +34,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_every_core(docs, docs.rdd.getNumPartitions(), "doc_id")
 
 
-def fit_quality(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality model of `docs`, learnt from the folder's labels without the quarter that is held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out())
+def fit_quality(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of the folder's labelled documents, learnt without the quarter that is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     return train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
 
 
@@ -87,9 +88,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, and mark those whose labels the model was not shown."""
-    docs = read_documents(spark, data_dir)
-    score = quality_score(fit_quality(docs, data_dir))
-    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    score = quality_score(fit_quality(spark, data_dir))
+    scored = read_documents(spark, data_dir).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 

@@ -40,6 +40,7 @@ def plan_mix(docs: DataFrame, weights: Weights, volume: float = 1.0, max_epochs:
 
     Returns per document `doc_id`, `size` in words, `source_size`, `target`, `taken`, `source` and `text_hash`. Null is
     a source like any other. A null or blank text has no words, and a repeated row is a document of its own.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(f"[^{_SPACE}]+")).cast("bigint")
     sized = stage(docs.select(doc_id(), text_hash(), "source", size.alias("size")))

@@ -41,6 +41,7 @@ def find_near_copies(
     shorter text is one shingle. A null or blank text has the empty set and links with nothing, not even its repeats.
     `boundary` overrides the size up to which sets are light, and `ranked_shingles` bounds the broadcast table of
     frequent shingles. Both affect the work, never the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest `doc_id` of its group that is not null),
     `kept` (true for one row of each group, which has that id) and `text_hash`.

@@ -82,7 +82,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
 
     The nearest list is scanned first, and its results bound the scans of the others. Equal vectors are searched once.
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the cosine of the original vectors in double precision.
-    Ties go to the smaller `vec_id`. Different vectors with one id are ranked separately.
+    Ties go to the smaller `vec_id`. Different vectors with one id are ranked separately. A repeated row counts once,
+    other columns are ignored, and an empty table or index gives no rows.
     """
     asked = stage(usable_vectors(queries).withColumn("row", F.monotonically_increasing_id()))
     distinct = asked.groupBy("embedding").agg(F.min("row").alias("query"))

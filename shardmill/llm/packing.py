@@ -67,6 +67,7 @@ def pack_documents(
     Returns a row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`, its `sequence_id`
     and `offset` there, the sequence's `tier`, `step_id` and `rank`, and its `ids` as little-endian 32-bit integers.
     A null or empty text is its `end_id` alone, and a repeated row is packed once per occurrence.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     tiers = sorted(tiers)
     if any(tier < 1 or tiers[-1] % tier for tier in tiers):

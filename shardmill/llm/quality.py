@@ -54,7 +54,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 8
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The probability that a row's `text` is good. Null and empty texts, which nothing can be learnt from, score 0."""
+    """The probability that a row's whole `text` is good, so equal texts score alike and no other column matters.
+
+    Null and empty texts, which nothing can be learnt from, score 0.
+    """
     constant, per_saving, per_size = model.calibration
     features = _features(model.good_dictionary, model.bad_dictionary)
     log_odds = constant + per_saving * features[0] + per_size * features[1]
@@ -62,7 +65,7 @@ def quality_score(model: QualityModel) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows that score at least `threshold`, each judged by itself. Nothing is shuffled."""
+    """The rows that score at least `threshold`, each occurrence judged by itself. An empty table stays empty."""
     return docs.where(quality_score(model) >= threshold)
 
 

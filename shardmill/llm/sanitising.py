@@ -47,6 +47,7 @@ def sanitise(
 
     Documents without a match, which includes null and empty ones, have no spans and a null `sanitised`. A repeated
     row counts as a document of its own. An entity that is in all documents holds no information for a term to disclose.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = stage(_flag(docs))
     flagged = rows.where(F.col("text").isNotNull())

@@ -24,6 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     The tokenizer must be a lower-casing byte-level BPE with word ends. It is compiled into transducers once per
     worker, and nothing is shuffled. No special token is added, and one that a text spells out counts as one token.
     A null, empty or blank text has no tokens, and a repeated row is counted once per occurrence.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     _check_kind(json.loads(tokenizer))
     counter = PerWorker(docs.sparkSession, TokenCounter, tokenizer)

@@ -43,6 +43,7 @@ def write_token_files(
 
     Returns the manifest: `file`, `documents`, `n_tokens`, `n_bytes` and `start`, the ids in all earlier files. A null
     or empty text is its `end_id` alone. Null ids come first, and rows with one id are ordered by a hash of their text.
+    A text of any length lies in one file, other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     folder = qualify(spark, folder)

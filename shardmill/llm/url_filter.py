@@ -56,7 +56,8 @@ def judge_urls(
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`. A null URL, or one without `://`, has
     an empty host and path. Of equally long rules, blocking wins. A repeated row counts once per occurrence. Without
-    labels the templates block nothing.
+    labels the templates block nothing. Paths may be of any depth, columns that `is_bad` does not use are ignored, and
+    an empty table gives no rows.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _URL, part) for part in (1, 2))
     parsed = pages.select(

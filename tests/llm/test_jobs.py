@@ -56,6 +56,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     labels = [(number, int(number < 200)) for number in range(100, 300)]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     docs, kept = documents(spark, [*ODD_DOCUMENTS, *good, *junk, *copies]), {}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     for name, step in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, []).dtypes
         docs = stage(step(spark, docs, str(tmp_path)))

@@ -30,8 +30,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, test_data, tmp_path):
     folder = str(test_data / "sf0.001")
     flipped = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, 1 - F.col("quality")).otherwise(F.col("quality"))
     read_table(spark, folder, "labels").withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    docs = read_table(spark, folder, "documents")
-    assert fit_quality(docs, folder) == fit_quality(docs.repartition(3), str(tmp_path))
+    read_table(spark, folder, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert fit_quality(spark, folder) == fit_quality(spark, str(tmp_path))
 
 
 def test_odd_documents_are_judged_and_keep_their_columns(spark):
