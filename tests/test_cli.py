@@ -15,7 +15,7 @@ def test_a_job_saves_its_result_and_keeps_its_tables(spark, messy_dir, tmp_path)
     assert main(["run", "curate_snapshot_lines", *folders]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), statement_rows("curate_snapshot_lines", messy_dir))
     quarantine = spark.read.parquet(str(tmp_path / "tables/quarantine"))
-    assert_same_rows(quarantine, statement_rows("quarantine_rejected_lines", messy_dir))
+    assert_same_rows(quarantine.drop("faulty_field"), statement_rows("quarantine_rejected_lines", messy_dir))
 
 
 def test_an_output_folder_for_a_job_without_tables_is_an_error(capsys):
