@@ -1,5 +1,8 @@
-"""The jobs and the pipeline, from tables to results. The junk texts here are made up for the tests."""
+"""The jobs and the pipeline, from tables to results. The junk texts and addresses here are made up for the tests."""
 
+import hashlib
+import struct
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -49,6 +52,25 @@ def test_job_matches_its_statement(spark, test_data, job):
     assert_same_rows(job(spark, folder), statement_rows(job.__name__, folder))
 
 
+def test_checksums_and_listings_describe_the_real_outputs(spark, tmp_path):
+    text = "😀 10.0.0.1 a@b.example"
+    documents(spark, [(1, None, "a"), (2, text, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def rows_of(job, columns):
+        return sorted(row[:columns] for row in job(spark, str(tmp_path)).collect())
+
+    def described(name, end_id):
+        encoded = [[*ids, end_id] for ids in library_ids(name, [None, text])]
+        return [(len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for ids in encoded]
+
+    empty, full = described(jobs.WORD_TOKENIZER, 1)
+    assert rows_of(jobs.packed_sequences, 4) == [(1, 0, *empty), (2, 0, *full)]
+    empty, full = described(jobs.BYTE_TOKENIZER, 2)
+    assert rows_of(jobs.token_id_files, 4) == [(1, 0, *empty), (2, 1, *full)]
+    none, two = ((hashlib.sha256(spans.encode()).hexdigest(), spans) for spans in ("", "email:11:22,ip:2:10"))
+    assert rows_of(jobs.personal_data, 7) == [(1, 0, 0, 0, 0, *none), (2, 1, 1, 0, 0, *two)]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good = [(number, prose(number, 150), f"source {number % 4}") for number in range(100, 200)]
     junk = [(number, prose(number, 80).upper().replace(" ", "!! "), "junk") for number in range(200, 300)]
