@@ -21,11 +21,11 @@ _HEADER, _HEADER_BYTES = "<5I", 20
 _TOTAL_BITS, _WORD_BITS = 24, 32
 _FULL_RANGE = 1 << 62
 _LOW_RANGE = _FULL_RANGE >> _WORD_BITS
-# At every position a weight loses a 32nd of itself. It gains an allowance, and of the reward the share that it added
-# to the symbol's probability. The two weights thus stay above zero, and together below 99% of all probability.
-_INERTIA, _ALLOWANCE, _REWARD = 5, 4_000, 510_000
-_ORDER_2_SLOTS, _PAIR_MULTIPLIER = 1024, 633
-_RECOUNTS = frozenset({64, 128, 256, 512, 1024, 2048})
+# At every third position a weight loses a 32nd of itself. It gains an allowance, and of the reward the share that it
+# added to the symbol's probability. The two weights thus stay above zero, and together below 99% of all probability.
+_LEARNING_STRIDE, _INERTIA, _ALLOWANCE, _REWARD = 3, 5, 4_000, 510_000
+_ORDER_2_SLOTS, _PAIR_MULTIPLIER = 512, 313
+_RECOUNTS = frozenset({96, 384, 1024, 2048})
 
 
 class CorruptBlockError(ValueError):
@@ -38,78 +38,82 @@ class _Mixture:
     A symbol's probability is a weighted sum of three predictions. Orders 2 and 1 bet on the symbol that last followed
     the previous two or one, and learn their weights by online expectation maximization. Order 0 shares out the rest
     by the symbols' counts, which are brought up to date at `_RECOUNTS`.
+
+    A bet names its symbol by the sum of the counts below it, which spares a lookup to find where its weight lies.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
         blocks = len(alphabet_sizes)
         self._sizes, self._first = alphabet_sizes, np.cumsum(alphabet_sizes) - alphabet_sizes
-        # Per symbol, in one cache line: its count, the counts below it, and its last successor.
-        self._symbols = np.ones((alphabet_sizes.sum(), 4), np.int16)
-        self._symbols[:, 2] = 0
+        # Per symbol, in one word: its count, the counts below it, the order-1 bet after it, and the symbol itself.
+        self._symbols = np.zeros((alphabet_sizes.sum(), 4), np.int16)
+        self._counts, self._below, self._after_symbol, self._numbers = self._symbols.T
+        self._counts[:] = 1
+        self._below[:] = self._numbers[:] = np.arange(len(self._symbols)) - np.repeat(self._first, alphabet_sizes)
         self._after_pair = np.zeros(blocks * _ORDER_2_SLOTS, np.int16)
         self._pair = self._first_pair = np.arange(blocks) * _ORDER_2_SLOTS
         self._previous, self._carried = self._first, np.zeros(blocks, np.int16)
         # Row 0 is order 2 and row 1 is order 1.
-        self._predicted = np.zeros((2, blocks), np.int16)
-        self._weights = np.full((2, blocks), _ALLOWANCE << _INERTIA, np.int32)
-        self._recent, self._position = [], 0
-        self._sum_counts()
+        self._bets = np.zeros((2, blocks), np.int32)
+        self._weights = np.full((2, blocks), 1 << _TOTAL_BITS - 5, np.int32)
+        self._recent, self._position, self._owners = [], 0, None
+        self._totals = alphabet_sizes.astype(float)
         self._share_rest()
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds `point`: take out the bets below it, and see whose count it lands on."""
         if self._owners is None:
-            symbols = (np.arange(len(self._symbols)) - np.repeat(self._first, self._sizes)).astype(np.int16)
-            self._owners = np.repeat(symbols, self._symbols[:, 0])
-        below = self._symbols.take(4 * (self._first + self._predicted) + 1)
-        beyond = point - below * self._per_count
-        order_2_first = self._predicted[0] <= self._predicted[1]
+            self._owners = np.repeat(self._numbers, self._counts)
+            self._bases = np.cumsum(self._totals) - self._totals
+        beyond = point - self._bets * self._per_count
+        order_2_first = self._bets[0] <= self._bets[1]
         beyond[0] -= self._weights[1] * ~order_2_first
         beyond[1] -= self._weights[0] * order_2_first
-        bets = np.minimum(np.maximum(beyond, 0), self._weights)
-        count = ((point - bets[0] - bets[1]) / self._per_count).astype(np.intp)
-        return self._owners.take(np.minimum(count + self._bases, self._tops))
+        passed = np.minimum(np.maximum(beyond, 0), self._weights)
+        return self._owners.take(((point - passed[0] - passed[1]) / self._per_count + self._bases).astype(np.intp))
 
     def consume(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the symbol's interval. The model then learns from it."""
-        self._symbols[:, 2][self._previous] = symbol
-        self._after_pair[self._pair] = symbol
-        self._previous = self._first + symbol
-        count, below, successor, _ = self._symbols.take(self._previous, axis=0).T
-        won, lower = self._weights * (self._predicted == symbol), self._weights * (self._predicted < symbol)
+        current = self._first + symbol
+        count, below, next_bet = self._symbols.take(current, axis=0).T[:3].astype(np.int32, order="C")
+        won, lower = self._weights * (self._bets == below), self._weights * (self._bets < below)
         start, width = below * self._per_count + lower[0] + lower[1], count * self._per_count + won[0] + won[1]
 
-        self._weights += (won * (_REWARD / width)).astype(np.int32) + (_ALLOWANCE - (self._weights >> _INERTIA))
-        self._pair = self._first_pair + (self._carried + symbol & _ORDER_2_SLOTS - 1)
-        self._predicted[0], self._predicted[1] = self._after_pair.take(self._pair), successor
+        self._after_symbol[self._previous] = self._after_pair[self._pair] = below.astype(np.int16)
+        np.putmask(next_bet, current == self._previous, below)
+        self._previous, self._pair = current, self._first_pair + (self._carried + symbol & _ORDER_2_SLOTS - 1)
         self._carried = symbol * _PAIR_MULTIPLIER
         self._recent.append(symbol)
         self._position += 1
         if self._position in _RECOUNTS:
-            self._count_recent()
-            self._sum_counts()
-        self._share_rest()
+            self._recount()
+            next_bet = self._after_symbol[current]
+        if self._position % _LEARNING_STRIDE == 0:
+            self._weights += (won * (_REWARD / width)).astype(np.int32) + (_ALLOWANCE - (self._weights >> _INERTIA))
+            self._share_rest()
+        self._bets[0], self._bets[1] = self._after_pair.take(self._pair), next_bet
         return start, width
 
     def _share_rest(self) -> None:
         self._per_count = (((1 << _TOTAL_BITS) - self._weights[0] - self._weights[1]) / self._totals).astype(np.int32)
 
-    def _count_recent(self) -> None:
-        recent = zip(np.ascontiguousarray(np.array(self._recent).T), self._sizes, strict=True)
-        self._symbols[:, 0] += np.concatenate([np.bincount(symbols, minlength=size) for symbols, size in recent])
-
-    def _sum_counts(self) -> None:
-        below = np.cumsum(self._symbols[:, 0]) - self._symbols[:, 0]
-        self._bases, self._totals = below[self._first], (self._sizes + self._position).astype(float)
-        self._symbols[:, 1] = below - np.repeat(self._bases, self._sizes)
-        self._tops = self._bases + self._sizes + self._position - 1
+    def _recount(self) -> None:
+        tables = np.split(self._symbols, self._first[1:]), self._after_pair.reshape(-1, _ORDER_2_SLOTS)
+        for recent, symbols, after_pair in zip(np.array(self._recent).T, *tables, strict=True):
+            counts, below, after_symbol, _ = symbols.T
+            grown = counts + np.bincount(recent, minlength=len(counts))
+            below[:] = grown.cumsum() - grown
+            renamed = below.repeat(counts)
+            counts[:], after_symbol[:], after_pair[:] = grown, renamed.take(after_symbol), renamed.take(after_pair)
+        self._totals += len(self._recent)
         self._recent, self._owners = [], None
+        self._share_rest()
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """The stored form of every `BLOCK_IDS` of the little-endian 32-bit `ids`, of which there is at least one."""
     blocks = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
-    symbols, alphabets = np.zeros((len(blocks), len(blocks[0])), np.int16), []
+    symbols, alphabets = np.zeros((len(blocks), BLOCK_IDS), np.int16), []
     places = np.zeros(int(ids.max()) + 1, np.int16)
     for row, block in zip(symbols, blocks, strict=True):
         ordered = np.sort(block)
@@ -119,8 +123,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     codes = _encode(_Mixture(np.array([len(alphabet) for alphabet in alphabets])), np.ascontiguousarray(symbols.T))
     stored, compress = [], zstandard.ZstdCompressor(level=1).compress
     for block, alphabet, code in zip(blocks, alphabets, codes, strict=True):
-        gaps = np.diff(alphabet, prepend=alphabet.dtype.type(0)).view(np.uint8).reshape(-1, 4)
-        listed = compress(gaps.T.tobytes())
+        alphabet[1:] -= alphabet[:-1]
+        listed = compress(alphabet.view(np.uint8).reshape(-1, 4).T.tobytes())
         body = struct.pack("<4I", len(block), len(listed), len(code), zlib.crc32(block)) + listed + code
         stored.append(struct.pack("<I", zlib.crc32(body)) + body)
     return stored
@@ -166,9 +170,8 @@ def _encode(model: _Mixture, symbols: np.ndarray) -> Iterator[bytes]:
         added += unit * start
         ranges = unit * width
         (low,) = (ranges < _LOW_RANGE).nonzero()
-        addends[slots[low]] = added[low]
-        added[low] = 0
-        slots[low] += blocks
+        used = slots[low]
+        addends[used], added[low], slots[low] = added[low], 0, used + blocks
         ranges[low] <<= _WORD_BITS
     addends[slots] = added
     for block, last in enumerate(slots):
@@ -179,8 +182,8 @@ def _encode(model: _Mixture, symbols: np.ndarray) -> Iterator[bytes]:
 
 
 def _decode(model: _Mixture, codes: Sequence[bytes | memoryview], length: int) -> np.ndarray:
-    """A block shorter than `length` goes on to decode whatever follows it, which is harmless and is discarded."""
-    words = np.frombuffer(b"".join(codes) + bytes(4 * length), ">u4").astype(np.uint32)
+    """The first `length` symbols of each block. A short block was coded with padding, so none runs out."""
+    words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     slots = np.cumsum([0, *(len(code) // 4 for code in codes[:-1])]) + 2
     values = words[slots - 2].astype(np.int64) << _WORD_BITS | words[slots - 1]
     ranges, symbols = np.full(len(codes), _FULL_RANGE), np.empty((length, len(codes)), np.int16)
@@ -189,9 +192,9 @@ def _decode(model: _Mixture, codes: Sequence[bytes | memoryview], length: int) -
         position[:] = model.symbol_at((values.view(np.uint64) // unit.view(np.uint64)).astype(np.int32))
         start, width = model.consume(position)
         ranges = unit * width
-        values = np.minimum(values - unit * start, ranges - 1)
+        values -= unit * start
         (low,) = (ranges < _LOW_RANGE).nonzero()
-        values[low] = values[low] << _WORD_BITS | words[slots[low]]
-        slots[low] += 1
+        used = slots[low]
+        values[low], slots[low] = values[low] << _WORD_BITS | words[used], used + 1
         ranges[low] <<= _WORD_BITS
     return symbols
