@@ -33,6 +33,11 @@ def next_snapshot(dates: Sequence[date]) -> Column:
     return F.expr(f"try_element_at(map({pairs}), snapshot_date)" if pairs else "CAST(NULL AS date)")
 
 
+def previous_snapshot(dates: Sequence[date]) -> Column:
+    """The date that precedes a row's `snapshot_date` among `dates`; null for the first."""
+    return next_snapshot(dates[::-1])
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The flat records of the latest snapshot."""
     newest = records.select(F.max("snapshot_date")).scalar()

@@ -244,3 +244,22 @@ def test_an_empty_file_can_be_right_and_a_stored_error_page_is_stray(check, tmp_
     write_table(tmp_path, "landed_files", ({"feed_id": 1, "object_key": key, "size_bytes": n} for key, n in stored))
     findings = [("ok", 0, 0), ("wrong_size", 1, 0), ("missing", 2, None), ("stray", None, 3)]
     check("raw_zone_audit", [], [(1, key, *finding) for key, finding in zip(keys, findings, strict=True)])
+
+
+def test_a_filing_is_dated_by_its_first_sighting_and_never_negative(check):
+    first, second, third = date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)
+    records = [
+        spell("known", "2020-01-01", day=first),
+        spell("known", "2020-01-01", "soon", day=second),
+        spell("known", "2020-01-01", "2025-1-31", company="2", day=third),
+        spell("ended before", "2020-01-01", "2021-01-01", day=first),
+        spell("future", "2024-01-01", day=second),
+        spell("future", "2025-02-02", day=second),
+        spell("unreadable at first", "2025", day=second),
+        spell("unreadable at first", "2025-01-05", day=third),
+    ]
+    expected = [
+        ("known", "end", "2", "2025-01-31", "2025-03-01", 1, 29),
+        ("future", "start", "1", "2025-02-02", "2025-02-01", 0, 0),
+    ]
+    check("filing_delays", records, expected)
