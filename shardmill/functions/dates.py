@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardmill.functions.text import as_column
 
 _SECONDS_PER_DAY = 86_400
+_YEAR_MONTH_DAY = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def date_literal(day: date) -> Column:
@@ -21,7 +22,12 @@ def readable_date(text: Column | str) -> Column:
     Month and day may be unpadded. A plain cast would also take `2016`, timestamps and padded text.
     """
     text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+
+
+def readable_date_sql(text: str) -> str:
+    """`readable_date` of an SQL expression, as SQL."""
+    return f"if({text} RLIKE r'{_YEAR_MONTH_DAY}', try_cast({text} AS date), NULL)"
 
 
 def utc_date(timestamp: Column | str) -> Column:

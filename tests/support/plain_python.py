@@ -16,6 +16,7 @@ from shardmill.schema import COLUMN_NAMES, CURATED_COLUMNS, DATE_FIELDS, STRICT_
 
 _OUTER_SPACE = re.compile(r"\A[^\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z")
 _DEFAULTS = {"string": "No data provided", "date": date(1970, 1, 1), "int": 0, "boolean": False}
+_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
 
 class Unreadable(Exception):
@@ -78,6 +79,31 @@ def verdict(text: str) -> str:
     return "valid" if all(map(as_date, dates)) else "bad_date"
 
 
+def faults(text: str) -> list[tuple[str, str, str | None]]:
+    """The path, fault and found type of all that is wrong with a line."""
+    if verdict(text) in ("blank", "valid"):
+        return []
+    if verdict(text) == "malformed":
+        return [("$", "malformed", None)]
+    return list(_faults_at("$", json.loads(trimmed(text)), STRICT_RECORD))
+
+
+def _faults_at(path: str, value: Any, data_type: DataType) -> Iterator[tuple[str, str, str]]:
+    if isinstance(data_type, StructType) and type(value) is dict:
+        for field in data_type:
+            if value.get(field.name) is not None:
+                yield from _faults_at(f"{path}.{field.name}", value[field.name], field.dataType)
+            elif not field.nullable:
+                yield f"{path}.{field.name}", "missing_required", "null" if field.name in value else "absent"
+    elif data_type.typeName() == "array" and type(value) is list:
+        for index, element in enumerate(value):
+            yield from _faults_at(f"{path}[{index}]", element, data_type.elementType)
+    elif value is None or not _fits(value, data_type):
+        yield path, "wrong_type", _JSON_TYPES.get(type(value), "null")
+    elif data_type.typeName() == "date" and not as_date(value):
+        yield path, "bad_date", "string"
+
+
 def curated_row(text: str) -> dict[str, Any]:
     return {
         name: _DEFAULTS[kind] if value is None else as_date(value) if kind == "date" else value
