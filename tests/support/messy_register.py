@@ -171,6 +171,9 @@ def _lines(random: Random, entries: list[dict[str, Any]]) -> list[dict[str, Any]
     ]
     rows.append({**rows[0], "feed_id": 3, "raw_line": " "})
     random.shuffle(rows)
+    complete = ('{"company_number":"4","data":{}}', "", "{", '{"data":{"kind":"summary","record_count":2}}')
+    for day, texts in ((LINE_DATES[0], complete), (LINE_DATES[2], complete[1:])):
+        rows += [{**rows[0], "feed_id": 4, "snapshot_date": day, "raw_line": text} for text in texts]
     return [{"line_id": number, "line_no": number, **row} for number, row in enumerate(rows, 1)]
 
 
