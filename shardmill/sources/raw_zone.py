@@ -47,7 +47,7 @@ def transfer_files(files: DataFrame, root: str, source: str, transfer: Callable[
     """
     spark = files.sparkSession
     root = qualify(spark, root)
-    targets = files.withColumn("path", F.concat(_bucket(root), "object_key"))
+    targets = files.withColumn("path", F.concat(feed_bucket(root), "object_key"))
     kept = targets.drop(source).schema
 
     with temporary_folder(spark, root, "_incoming") as incoming:
@@ -75,12 +75,13 @@ def list_files(prefixes: DataFrame, root: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(_listing(**row)), schema=_LISTING_FIELDS)
 
     spark = prefixes.sparkSession
-    folders = prefixes.select("feed_id", _bucket(qualify(spark, root)).alias("bucket"), "prefix").distinct()
+    folders = prefixes.select("feed_id", feed_bucket(qualify(spark, root)).alias("bucket"), "prefix").distinct()
     spread = folders.repartition(spark.sparkContext.defaultParallelism)
     return stage(spread.mapInArrow(list_partition, from_arrow_schema(_LISTING_FIELDS)))
 
 
-def _bucket(root: str) -> Column:
+def feed_bucket(root: str) -> Column:
+    """The address of the storage of a row's `feed_id`, ending in a slash."""
     return F.concat(F.lit(f"{root}/feed="), F.col("feed_id").cast("string"), F.lit("/"))
 
 
