@@ -20,6 +20,7 @@ from shardmill.sources.tables import on_every_core, read_table
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 CONTEXT_TIERS = (512, 1024, 2048)
 MIN_QUALITY = 0.7
+MAX_EPOCHS = 2
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -43,12 +44,12 @@ def fit_quality(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none taken more than twice."""
-    return plan_mix(docs, cycled_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+    return plan_mix(docs, cycled_weights([5, 2, 1]), volume=1.5, max_epochs=MAX_EPOCHS)
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, epochs: int = 1) -> DataFrame:
     """The pieces of the training sequences, each with a checksum in place of its ids."""
-    pieces = pack_documents(docs, tokenizer_definition(WORD_TOKENIZER), end_id=1, tiers=CONTEXT_TIERS)
+    pieces = pack_documents(docs, tokenizer_definition(WORD_TOKENIZER), end_id=1, tiers=CONTEXT_TIERS, epochs=epochs)
     placement = ["doc_tokens", "sequence_id", "offset", "tier", "step_id", "rank"]
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placement)
 

@@ -53,6 +53,7 @@ def pack_documents(
     ranks: int = 8,
     max_padding: int = 8,
     pool_bytes: int = 4 << 20,
+    epochs: int = 1,
 ) -> DataFrame:
     """Encode every text with the `tokenizer` definition, append `end_id`, and place all ids in sequences.
 
@@ -62,7 +63,8 @@ def pack_documents(
     one, except that the longest tier leaves up to `max_padding` ids empty. Only a pool's last sequence can be shorter.
 
     Sequences of one tier and similar attention cost form a step, in which each of the `ranks` trains on one longest
-    tier's worth of ids. A pool's last step of each tier can be incomplete.
+    tier's worth of ids. A pool's last step of each tier can be incomplete. For a mix that repeats documents, each pool
+    is divided into `epochs` smaller ones, so that up to that many copies of a piece never share a sequence or a step.
 
     Returns a row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`, its `sequence_id`
     and `offset` there, the sequence's `tier`, `step_id` and `rank`, and its `ids` as little-endian 32-bit integers.
@@ -72,6 +74,8 @@ def pack_documents(
     tiers = sorted(tiers)
     if any(tier < 1 or tiers[-1] % tier for tier in tiers):
         raise ValueError(f"Every tier must divide the longest: {tiers}")
+    if epochs < 1:
+        raise ValueError(f"There must be at least one epoch: {epochs}")
     texts = docs.select(doc_id(), whole_text())
     encoder = PerWorker(docs.sparkSession, Encoder, tokenizer)
     narrow = narrowest_id_type(tokenizer, end_id)
@@ -83,7 +87,7 @@ def pack_documents(
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_ids, step_ids = count(key[0].as_py() << 32), count(key[0].as_py() << 32)
-        for stock in _bounded_stocks(batches, 2 * pool_bytes):
+        for stock in _with_copies_apart(_bounded_stocks(batches, 2 * pool_bytes), epochs):
             steps = _balanced_steps(_fill_windows(stock, tiers, max_padding), tiers[-1], ranks)
             rows = [row for step in steps for row in _step_rows(step, next(step_ids), sequence_ids, narrow)]
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_PIECES)
@@ -131,8 +135,13 @@ def _bounded_stocks(batches: Iterable[pa.RecordBatch], max_ids: int) -> Iterator
         yield stock
 
 
+def _with_copies_apart(stocks: Iterable[list[_Piece]], epochs: int) -> Iterator[list[_Piece]]:
+    """Sorted parts of each stock. Copies sort next to each other, so dealing the pieces out in turn separates them."""
+    for stock in map(sorted, stocks):
+        yield from (stock[epoch::epochs] for epoch in range(min(epochs, len(stock))))
+
+
 def _fill_windows(stock: list[_Piece], tiers: Sequence[int], max_padding: int) -> Iterator[_Window]:
-    stock.sort()
     while stock:
         tier = tiers[bisect_left(tiers, stock[-1].length)]
         pieces, gap = [], tier
