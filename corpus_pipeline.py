@@ -8,7 +8,14 @@ stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from shardmill.llm.exact_copies import drop_exact_copies
-from shardmill.llm.jobs import MIN_QUALITY, fit_quality, pack_for_training, plan_training_mix, read_documents
+from shardmill.llm.jobs import (
+    MAX_EPOCHS,
+    MIN_QUALITY,
+    fit_quality,
+    pack_for_training,
+    plan_training_mix,
+    read_documents,
+)
 from shardmill.llm.mixing import apply_mix
 from shardmill.llm.near_copies import drop_near_copies
 from shardmill.llm.quality import keep_good_documents
@@ -36,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, each repeat included, and return where its pieces lie."""
-    return pack_for_training(docs)
+    """Pack every row, with the mix's repeats in different training steps, and return where the pieces lie."""
+    return pack_for_training(docs, MAX_EPOCHS)
 
 
 STAGES = [
