@@ -28,10 +28,13 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, *also_on: str) -> Data
 
     Nulls match each other, and rows that `docs` repeats do not multiply the decisions.
     """
-    wrapped = docs.select(F.struct(doc_id(), text_hash(), *also_on).alias("key"), F.struct("*").alias("document"))
+    # Both keys get the very same type. If they differed even in nullability, the join would shuffle the texts again.
+    key_type = decisions.select("doc_id", "text_hash", *also_on).schema.toNullable()
+    own_key = F.struct(doc_id(), text_hash(), *also_on).cast(key_type)
+    wrapped = docs.select(own_key.alias("key"), F.struct("*").alias("document"))
     occurrence = F.row_number().over(Window.partitionBy("key").orderBy(F.col("document.text").isNull()))
     once = wrapped.withColumn("occurrence", occurrence).where(F.col("occurrence") == 1)
-    keyed = decisions.withColumn("key", F.struct("doc_id", "text_hash", *also_on))
+    keyed = decisions.withColumn("key", F.struct(*key_type.names).cast(key_type))
     return keyed.join(once, "key").drop("key", "occurrence")
 
 

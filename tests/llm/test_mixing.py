@@ -73,3 +73,10 @@ def test_a_source_without_weight_gives_nothing_even_if_the_others_are_used_up(sp
 def test_running_totals_carry_across_ranges(spark):
     rows = with_total_before(spark.range(5_000), "before", F.col("id"), [F.desc("id")]).orderBy(F.desc("id")).collect()
     assert [row.before for row in rows] == list(accumulate(range(4_999, 0, -1), initial=0))
+
+
+def test_applying_a_plan_shuffles_the_texts_once(spark, plan):
+    docs = stage(documents(spark, ROWS))
+    physical = apply_mix(docs, plan.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    # One exchange is for the plan's own narrow rows.
+    assert physical.count("Exchange") == 2
