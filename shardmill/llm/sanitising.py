@@ -1,7 +1,7 @@
 """Finding personal data and the terms that give it away, with Spark's own functions only.
 
-Patterns find the protected entities. Masking those is not enough if a word beside one, such as a surname, hardly
-occurs anywhere else. Following Sánchez and Batet (2016), a term discloses the share
+Patterns find the protected entities. Masking those is not enough if a word in the same document, such as a surname,
+hardly occurs anywhere else. Following Sánchez and Batet (2016), a term discloses the share
 
     PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
@@ -29,19 +29,14 @@ KINDS = (*PATTERNS, "generalised", "removed")
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPAN = ("kind", "start", "end")
 _BLOCK = 1024
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
-def sanitise(
-    docs: DataFrame,
-    generalise_at: float = 0.9,
-    remove_at: float = 0.99,
-    context_terms: int = 8,
-    min_documents: int = 2,
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_documents: int = 2) -> DataFrame:
     """Each document's `doc_id`, its `spans` of personal data, and its `sanitised` text if it has any spans.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. Spans are ordered as `KINDS`, then by start.
-    An entity is the text of a match. A term occurs with it if at most `context_terms` terms away, and that counts once
+    An entity is the text of a match. A term occurs with it if it is anywhere in the same document, and that counts once
     it happens in `min_documents` documents. In every document that holds the entity, a term that discloses at least
     `generalise_at` of it is replaced by its class, and from `remove_at` on it is removed.
 
@@ -51,10 +46,12 @@ def sanitise(
     """
     rows = stage(_flag(docs))
     flagged = rows.where(F.col("text").isNotNull())
-    mentions = stage(_mentions(flagged, context_terms))
-    disclosures = _disclosures(docs, rows.count(), mentions, min_documents).where(F.col("disclosure") >= generalise_at)
+    mentions = stage(_mentions(flagged))
+    holders = stage(_holders(mentions, rows.count(), min_documents))
+    pairs = stage(_candidate_pairs(docs, flagged, holders, generalise_at, min_documents))
+    disclosures = _disclosures(pairs, min_documents).where(F.col("disclosure") >= generalise_at)
     risky = stage(
-        lookup(mentions.select("row", "entity").distinct(), disclosures, "entity", "inner")
+        lookup(pairs, disclosures, ["entity", "term"], "inner")
         .groupBy("row", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -98,10 +95,9 @@ def _flag(docs: DataFrame) -> DataFrame:
 
 
 def _cut_at_matches(texts: DataFrame, pattern: str) -> DataFrame:
-    """A row per `match` and its `place`, with the text `before` and `after` it up to the neighbouring matches."""
+    """A row per `match` and its `place`, with the text `before` it back to the previous match."""
     parts = texts.select("row", F.split("text", pattern).alias("before"), _matches(pattern).alias("match"))
-    after = F.slice("before", 2, F.size("match")).alias("after")
-    cut = parts.select("row", F.posexplode(F.arrays_zip("before", "match", after)).alias("place", "part"))
+    cut = parts.select("row", F.posexplode(F.arrays_zip("before", "match")).alias("place", "part"))
     matched = cut.select("row", "place", "part.*").where(F.col("match").isNotNull())
     return matched.withColumn("advance", F.length("before") + F.length("match"))
 
@@ -111,31 +107,58 @@ def _with_offsets(matches: DataFrame, *series: str) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
-def _mentions(flagged: DataFrame, context_terms: int) -> DataFrame:
-    before, after = (F.regexp_extract_all(side, F.lit(_TERM), 0) for side in ("before", "after"))
-    context = F.array_union(F.slice(F.reverse(before), 1, context_terms), F.slice(after, 1, context_terms))
+def _mentions(flagged: DataFrame) -> DataFrame:
     matches = union_all(
         _cut_at_matches(flagged.where(F.col(kind)), pattern)
-        .withColumns({"kind": F.lit(kind), "context": F.when(_is_valid(kind)(F.col("match")), context)})
-        .drop("before", "after")
+        .withColumns({"kind": F.lit(kind), "is_valid": _is_valid(kind)(F.col("match"))})
+        .drop("before")
         for kind, pattern in PATTERNS.items()
     )
-    valid = _with_offsets(matches, "kind").where(F.col("context").isNotNull())
-    return valid.select("row", "kind", "start", "end", F.xxhash64("kind", "match").alias("entity"), "context")
+    valid = _with_offsets(matches, "kind").where("is_valid")
+    return valid.select("row", "kind", "start", "end", F.xxhash64("kind", "match").alias("entity"))
+
+
+def _holders(mentions: DataFrame, corpus_size: int, min_documents: int) -> DataFrame:
+    """Each `row` that holds an `entity` which a term could disclose, with its `entity_documents` and `prior`.
 
+    A term discloses as much of all entities that are in the very same documents, so one of them stands for the others.
+    Copies of a long list of contacts would otherwise pair every address with every name.
+    """
+    held = mentions.select("row", "entity").distinct()
+    per_entity = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("entity_documents"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"))
+        .where(F.col("entity_documents").between(min_documents, corpus_size - 1))
+        .groupBy("entity_documents", "rows_hash")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "entity_documents", (F.col("entity_documents") / corpus_size).alias("prior"))
+    )
+    return lookup(held, per_entity, "entity", "inner")
 
-def _disclosures(docs: DataFrame, corpus_size: int, mentions: DataFrame, min_documents: int) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that occurs with it."""
-    together = (
-        mentions.select("row", "entity", F.explode("context").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"))
+
+def _candidate_pairs(
+    docs: DataFrame, flagged: DataFrame, holders: DataFrame, threshold: float, min_documents: int
+) -> DataFrame:
+    """Each row's entities, paired with all its distinct terms that are rare enough to disclose `threshold` of them.
+
+    That takes `with_term <= with_both * prior ** (threshold - 1)`, and `with_both` is at most `entity_documents`.
+    """
+    term = F.explode(F.array_distinct(_matches(_TERM))).alias("term")
+    per_term = docs.select(whole_text()).select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = flagged.join(holders, "row", "left_semi").select("row", term)
+    counted = lookup(terms, per_term.where(F.col("with_term") >= min_documents), "term", "inner")
+    bound = F.col("entity_documents") * F.pow("prior", threshold - 1) * _ROUNDING_MARGIN
+    pairs = counted.join(holders.withColumn("bound", bound), "row").where(F.col("with_term") <= F.col("bound"))
+    return pairs.select("row", "entity", "term", "with_term", "prior")
+
+
+def _disclosures(pairs: DataFrame, min_documents: int) -> DataFrame:
+    """The `disclosure` of each `entity` by each `term` that it is paired with."""
+    counts = (
+        pairs.groupBy("entity", "term", "with_term", "prior")
+        .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= min_documents)
     )
-    terms = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(_TERM), 0))
-    per_term = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    per_entity = mentions.groupBy("entity").agg((F.count_distinct("row") / corpus_size).alias("prior"))
-    counts = lookup(lookup(together, per_term, "term", "inner"), per_entity, "entity", "inner")
     mutual_information = F.log(F.col("with_both") / F.col("with_term") / F.col("prior"))
     return counts.select("entity", "term", F.try_divide(mutual_information, -F.log("prior")).alias("disclosure"))
 

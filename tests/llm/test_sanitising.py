@@ -1,5 +1,6 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -87,3 +88,53 @@ def test_masks_fall_in_place_in_wide_long_and_overlapping_text(by_id):
 def test_an_entity_in_every_document_is_masked_and_nothing_else(spark):
     rows = sanitise(documents(spark, [(1, "ask a@b.example", "a")] * 2)).collect()
     assert [row.sanitised for row in rows] == ["ask [email]"] * 2
+
+
+def sanitised_texts(spark, texts, **settings):
+    docs = documents(spark, [(number, text, "a") for number, text in enumerate(texts)])
+    return [row.sanitised for row in sanitise(docs, **settings).orderBy("doc_id").collect()]
+
+
+def test_a_term_discloses_an_entity_from_any_distance(spark):
+    body = "and so on " * 200
+    letters = [f"Quillon {body}q@mail.example", f"q@mail.example {body}Quillon"]
+    letters += ["Vexley v@mail.example"] * 2 + [f"Vexley {body}v@mail.example"] * 8
+    expected = [f" {body}[email]", f"[email] {body}", *[" [email]"] * 2, *[f" {body}[email]"] * 8]
+    assert sanitised_texts(spark, letters + [body] * 50) == expected + [None] * 50
+
+
+@pytest.mark.parametrize("generalise_at", [0.55, 0.9])
+def test_masked_terms_are_those_that_counting_every_pair_gives(spark, generalise_at):
+    chance, texts = random.Random(2), []
+    for _ in range(300):
+        hosts = chance.sample(range(25), chance.choice([0, 0, 1, 2]))
+        words = [f"w{int(chance.paretovariate(0.4))}" for _ in range(30)]
+        words += [f"n{host}" for host in range(25) if chance.random() < (0.8 if host in hosts else 0.003)]
+        words += [f"10.0.{net}.{host}" for host in hosts for net in range(1 + host % 3)]
+        texts.append(" ".join(chance.sample(words, len(words))))
+    holders = {}
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holders.setdefault(word, set()).add(number)
+
+    def disclosure(entity, term):
+        prior = len(holders[entity]) / len(texts)
+        both = len(holders[entity] & holders[term])
+        return math.log(both / len(holders[term]) / prior) / -math.log(prior) if both >= 2 else 0
+
+    def masked(word, entities):
+        most = max(disclosure(entity, word) for entity in entities)
+        return "[ip]" if word in entities else "" if most >= 0.99 else "[word]" if most >= generalise_at else word
+
+    def rewritten(words):
+        entities = [word for word in words if "." in word]
+        return " ".join(masked(word, entities) for word in words) if entities else None
+
+    expected = [rewritten(text.split()) for text in texts]
+    assert any("[word]" in text for text in expected if text)
+    assert sanitised_texts(spark, texts, generalise_at=generalise_at) == expected
+
+
+def test_copies_of_a_long_list_of_contacts_lose_every_name(spark):
+    contacts = " ".join(f"Name{number} u{number}@mail.example" for number in range(5_000))
+    assert sanitised_texts(spark, [contacts, contacts, "other"]) == [" ".join([" [email]"] * 5_000)] * 2 + [None]
