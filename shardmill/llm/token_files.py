@@ -2,7 +2,7 @@
 
 A folder holds `*.tok` files and a Parquet `manifest` that gives each file's place in the corpus. A file is
 
-    "TOK1" | documents | crc32 of the table | table of (doc_id, has an id, ids) | range-coded blocks
+    "TOK2" | documents | crc32 of the table | table of (doc_id, has an id, ids) | range-coded blocks
 
 in little-endian. Files end between documents, while blocks run on across them.
 """
@@ -26,7 +26,8 @@ from shardmill.llm.tokenizing import Encoder
 from shardmill.scratch import stage, store
 from shardmill.storage import exists, qualify, task_filesystem, temporary_folder
 
-_MAGIC = b"TOK1"
+# Blocks decode only under the model that coded them, so the number changes with the model.
+_MAGIC = b"TOK2"
 _HEADER, _HEADER_BYTES = "<4s2I", 12
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _BLOCKS_AT_ONCE = 2048
@@ -130,7 +131,9 @@ def _read_file(uri: str) -> tuple[np.ndarray, np.ndarray]:
         data = memoryview(source.read())
     magic, documents, checksum = struct.unpack(_HEADER, bytes(data[:_HEADER_BYTES]).ljust(_HEADER_BYTES))
     table_end = _HEADER_BYTES + documents * _DOCUMENT.itemsize
-    if magic != _MAGIC or zlib.crc32(data[_HEADER_BYTES:table_end]) != checksum:
+    if magic != _MAGIC:
+        raise CorruptBlockError(f"{uri} is damaged or in another format than {_MAGIC.decode()}.")
+    if zlib.crc32(data[_HEADER_BYTES:table_end]) != checksum:
         raise CorruptBlockError(f"The document table of {uri} is damaged.")
     table, blocks = np.frombuffer(data[_HEADER_BYTES:table_end], _DOCUMENT), list(split_blocks(data[table_end:]))
     ids = np.empty(table["n_tokens"].sum(dtype=np.int64), "<u4")

@@ -11,9 +11,9 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from shardmill.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from shardmill.llm.range_coder import BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks, split_blocks
+from shardmill.llm.range_coder import BLOCK_IDS, CorruptBlockError, _Mixture, decode_blocks, encode_blocks, split_blocks
 from shardmill.llm.token_counts import TokenCounter, count_tokens
-from shardmill.llm.token_files import read_token_files, write_token_files
+from shardmill.llm.token_files import _read_file, read_token_files, write_token_files
 from shardmill.llm.tokenizing import Encoder, tokenizer_definition
 from shardmill.llm.transducers import Merger
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, library_ids, prose, unpacked
@@ -109,6 +109,28 @@ def test_each_order_of_context_saves_bits(ids):
     assert 8 * len(block) / BLOCK_IDS < 0.45
 
 
+def test_the_mixture_learns_from_every_id():
+    model = _Mixture(np.array([50]))
+    widths = [model.consume(np.zeros(1, np.int16))[1].item() for _ in range(30)]
+    assert all(earlier < later for earlier, later in pairwise(widths))
+
+
+def test_counts_are_refreshed_whenever_the_ids_seen_have_doubled():
+    model, counts = _Mixture(np.array([2])), set()
+    for _ in range(BLOCK_IDS):
+        model.consume(np.zeros(1, np.int16))
+        counts.add(int(model._counts[0]) - 1)
+    assert sorted(counts) == [0, 64, 128, 256, 512, 1024, 2048]
+
+
+def test_order_2_tells_apart_contexts_in_a_large_alphabet():
+    def stored_bytes(other):
+        ids = np.concatenate([np.arange(600), np.tile([0, 1, 2, other, 1, 3], 580)])
+        return len(encode_blocks(ids.astype("<u4"))[0])
+
+    assert stored_bytes(512) < 1.05 * stored_bytes(511)
+
+
 def test_any_damage_to_a_block_is_noticed():
     (block,) = encode_blocks(np.arange(50, dtype="<u4"))
     flipped = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in range(len(block))]
@@ -137,3 +159,9 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     files[0].write_bytes(files[0].read_bytes()[:-1])
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_a_file_of_an_earlier_model_is_refused(tmp_path):
+    (tmp_path / "old.tok").write_bytes(b"TOK1" + bytes(8))
+    with pytest.raises(CorruptBlockError, match="another format"):
+        _read_file(f"file:{tmp_path}/old.tok")
